@@ -30,6 +30,7 @@ from ledgerloom.operators.profile import workbook_profile
 from ledgerloom.operators.rates import latest_rates as latest_rates_op
 from ledgerloom.operators.rates import rate_company_check as rate_company_check_op
 from ledgerloom.plans import analytics, reports
+from ledgerloom.plans.materialize import materialize
 from ledgerloom.plans.mod_load import ModLoad
 from ledgerloom.plans.rate_load import RateLoad
 from ledgerloom.session import new_run_folder
@@ -189,14 +190,16 @@ def level_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Labor:
-    """The labor sheet of every workbook, priced, without regard to load status."""
+    """The labor sheet of every workbook, priced, without regard to load status. The
+    per-workbook profile and the long-form hours are written once and reused."""
 
     def __init__(self, spark, folder):
         cells = _tables(spark, folder).cells
-        profile = workbook_profile(cells)
+        profile = materialize(workbook_profile(cells))
         self.roster = roster_op(cells, profile)
         self.items = work_items_op(labor_rows(cells, profile))
-        self.hours = staff_hours_op(labor_hour_cells(cells, self.items, self.roster))
+        self.hours = materialize(
+            staff_hours_op(labor_hour_cells(cells, self.items, self.roster)))
         self.staff_cost = staff_cost_op(self.hours)
         self.company_cost = company_cost_op(self.staff_cost)
 

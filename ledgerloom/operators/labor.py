@@ -71,8 +71,7 @@ def _hours_cells(cells: DataFrame) -> DataFrame:
     """Each staff-area cell of the labor sheet once."""
     area = sheet_cells(cells, L.LABOR_SHEET, L.LABOR_FIRST_ROW).filter(
         F.col("col_no").between(L.LABOR_FIRST_STAFF_COL, L.LABOR_LAST_COL - 1))
-    return area.groupBy("workbook_id", "row_no", "col_no").agg(
-        F.max("num").alias("num"), F.max("text").alias("text"))
+    return area.groupBy("workbook_id", "row_no", "col_no").agg(F.max("num").alias("num"))
 
 
 def labor_hour_cells(cells: DataFrame, items: DataFrame, roster: DataFrame) -> DataFrame:

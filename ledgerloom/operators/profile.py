@@ -29,7 +29,7 @@ def workbook_profile(cells: DataFrame) -> DataFrame:
                 & (F.col("text") == L.LABOR_END_MARK))
     dot = (labor & (F.col("col_no") == 3) & (F.col("row_no") >= L.LABOR_FIRST_ROW)
            & (F.col("text") == L.SEPARATOR))
-    return cells.groupBy("workbook_id").agg(
+    flags = cells.groupBy("workbook_id").agg(
         F.max(sheet == L.SETUP_SHEET).alias("has_setup"),
         F.max(labor).alias("has_labor"),
         F.max(sheet == L.TRAVEL_SHEET).alias("has_travel"),
@@ -37,11 +37,19 @@ def workbook_profile(cells: DataFrame) -> DataFrame:
         F.max(sheet == L.RATES_SHEET).alias("has_rates"),
         F.min(F.when(end_mark, F.col("col_no"))).alias("end_col"),
         F.min(F.when(dot, F.col("row_no"))).alias("dot_row"),
-        F.max(F.when(_at(L.SETUP_SHEET, 1, L.SETUP_TEXT_COL), F.col("text"))).alias("c1"),
-        F.max(F.when(_at(L.SETUP_SHEET, 2, L.SETUP_TEXT_COL), F.col("text"))).alias("c2"),
-        F.max(F.when(_at(L.SETUP_SHEET, 3, L.SETUP_TEXT_COL), F.col("text"))).alias("c3"),
-        F.max(F.when(_at(L.RATES_SHEET, L.RATE_COMPANY_ROW, L.RATE_HEADER_COL),
-                     F.col("text"))).alias("b4"),
-        F.max(F.when(_at(L.RATES_SHEET, L.RATE_DATE_ROW, L.RATE_HEADER_COL),
-                     F.col("text"))).alias("b5"),
     )
+    # Header texts come from five fixed cells, so only those few rows reach the string
+    # aggregate; the pass over all cells above stays a hash aggregate of flags and numbers.
+    spots = {
+        "c1": _at(L.SETUP_SHEET, 1, L.SETUP_TEXT_COL),
+        "c2": _at(L.SETUP_SHEET, 2, L.SETUP_TEXT_COL),
+        "c3": _at(L.SETUP_SHEET, 3, L.SETUP_TEXT_COL),
+        "b4": _at(L.RATES_SHEET, L.RATE_COMPANY_ROW, L.RATE_HEADER_COL),
+        "b5": _at(L.RATES_SHEET, L.RATE_DATE_ROW, L.RATE_HEADER_COL),
+    }
+    any_spot = None
+    for cond in spots.values():
+        any_spot = cond if any_spot is None else any_spot | cond
+    texts = cells.filter(any_spot).groupBy("workbook_id").agg(
+        *[F.max(F.when(cond, F.col("text"))).alias(name) for name, cond in spots.items()])
+    return flags.join(texts, "workbook_id", "left")

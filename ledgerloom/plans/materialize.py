@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.session import checkpoint_root
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint of ``df`` in the session's shared checkpoint folder.
+    """``df`` written once as a Parquet table in the session's shared checkpoint folder and
+    read back.
 
     Used for results that later writes must not change (a load's decisions are taken
     against the store as it was before the load wrote anything) and for results that feed
-    many outputs.
+    many outputs. Unlike an eager ``checkpoint()``, which computes its input twice, this
+    computes it once; unlike a cache, it survives the loss of executors.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/ledgerloom-stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -191,7 +191,7 @@ class ModLoad:
     @cached_property
     def hour_cells(self) -> DataFrame:
         items = self.work_lines.select("workbook_id", "row_no")
-        return labor_hour_cells(self.tables.cells, items, self.roster)
+        return materialize(labor_hour_cells(self.tables.cells, items, self.roster))
 
     @cached_property
     def staff_hours(self) -> DataFrame:
@@ -285,7 +285,7 @@ class ModLoad:
         items = self.work_lines.select("workbook_id", "row_no", *EVENT_KEY, "event_id",
                                        "sub_no", "work_no", "found")
         lines = self.company_cost.join(items, ["workbook_id", "row_no"])
-        return self._with_company(lines)
+        return materialize(self._with_company(lines))
 
     @cached_property
     def labor(self) -> DataFrame:
