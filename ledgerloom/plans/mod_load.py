@@ -155,10 +155,10 @@ class ModLoad:
     @cached_property
     def subtasks(self) -> DataFrame:
         first = self.subtask_rows.groupBy(*SUB_KEY).agg(_first("name").alias("f"))
-        return first.select(
+        return materialize(first.select(
             stable_id("subtask", *SUB_KEY).alias("sub_id"),
             stable_id("task", *TASK_KEY).alias("task_id"), *SUB_KEY,
-            F.col("f.name").alias("name"), F.lit(True).alias("active"))
+            F.col("f.name").alias("name"), F.lit(True).alias("active")))
 
     @cached_property
     def known_subtasks(self) -> DataFrame:
@@ -205,13 +205,25 @@ class ModLoad:
     def company_cost(self) -> DataFrame:
         return labor_company_cost(self.staff_cost)
 
+    @cached_property
+    def _cost_lines(self) -> DataFrame:
+        """Travel and expense lines of admitted mods, resolved together in one pass."""
+        cells = self.tables.cells
+        both = (travel_lines(cells).withColumnRenamed("travel_no", "number")
+                .withColumn("line_type", F.lit("travel"))
+                .unionByName(expense_lines(cells).withColumnRenamed("expense_no", "number")
+                             .withColumn("line_type", F.lit("expense"))))
+        return materialize(self._resolve(both))
+
     @cached_property
     def travel_lines(self) -> DataFrame:
-        return materialize(self._resolve(travel_lines(self.tables.cells)))
+        return self._cost_lines.filter(F.col("line_type") == "travel").drop(
+            "line_type").withColumnRenamed("number", "travel_no")
 
     @cached_property
     def expense_lines(self) -> DataFrame:
-        return materialize(self._resolve(expense_lines(self.tables.cells)))
+        return self._cost_lines.filter(F.col("line_type") == "expense").drop(
+            "line_type").withColumnRenamed("number", "expense_no")
 
     def subtask_lookup(self) -> DataFrame:
         cols = ["workbook_id", "line_type", "row_no", "proj_no", "task_no", "sub_no", "found"]

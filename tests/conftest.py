@@ -16,8 +16,8 @@ def folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (SparkSession.builder.master("local[4]").appName("ledgerloom-tests")
-               .config("spark.sql.shuffle.partitions", "8")
+    builder = (SparkSession.builder.master("local[2]").appName("ledgerloom-tests")
+               .config("spark.sql.shuffle.partitions", "2")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     session = builder.getOrCreate()
