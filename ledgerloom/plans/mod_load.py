@@ -14,6 +14,7 @@ counts as already loaded only once its event is stored.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -78,15 +79,53 @@ def duplicate_mods(header: DataFrame, registered: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class StagedMods:
+    """What admitted mods contribute, located by workbook, before any cross-workbook rule.
+
+    Every frame carries ``workbook_id`` and the event keys of its mod. ``work`` holds work
+    items, ``company_cost`` the labor cost per work row and company text, ``cost_lines``
+    travel and expense lines (``line_type``, ``number``), ``bad_rows`` work rows holding
+    text where a number belongs.
+    """
+
+    admitted: DataFrame
+    subtask_rows: DataFrame
+    work: DataFrame
+    company_cost: DataFrame
+    cost_lines: DataFrame
+    bad_rows: DataFrame
+
+
+def _reject(df: DataFrame, sheet: str | None, reason, company=None, cost=None,
+            detail=None) -> DataFrame:
+    """Reject rows for ``df``: workbook-level when ``sheet`` is None, else per sheet row."""
+    company = company if company is not None else F.lit(None).cast("string")
+    cost = cost if cost is not None else F.lit(None).cast("decimal(38,10)")
+    detail = detail if detail is not None else F.lit(None).cast("string")
+    sheet_col = F.lit(sheet).cast("string")
+    row = F.col("row_no") if sheet else F.lit(None).cast("int")
+    return df.select(
+        stable_id("reject", "workbook_id", sheet_col, row, reason, detail).alias("reject_id"),
+        "workbook_id", sheet_col.alias("sheet"), row.alias("row_no"), company.alias("company"),
+        reason.alias("reason"), cost.alias("cost"))
+
+
 class ModLoad:
-    """The load of every mod workbook in ``tables.cells`` against ``store``."""
+    """The load of every mod workbook in ``tables.cells`` against ``store``.
+
+    With ``staged`` given, classification and extraction are skipped and the stored tables
+    are derived from those staged lines alone (as a stream does for the tasks it touched).
+    """
 
     def __init__(self, tables: ProjectTables, store: TableStore,
-                 profile: DataFrame | None = None, master: CompanyMaster | None = None):
+                 profile: DataFrame | None = None, master: CompanyMaster | None = None,
+                 staged: StagedMods | None = None):
         self.tables = tables
         self.store = store
         self.master = master or validate_master(tables.companies)
         self._profile = profile
+        self._staged = staged
 
     # -- classification ------------------------------------------------------------------
 
@@ -125,6 +164,8 @@ class ModLoad:
 
     @cached_property
     def admitted(self) -> DataFrame:
+        if self._staged is not None:
+            return self._staged.admitted
         adm = self.status.filter(F.col("status") == "loaded")
         return adm.select(
             "workbook_id", "proj_no", "task_no", "event_no", "event_num", "name",
@@ -150,6 +191,8 @@ class ModLoad:
 
     @cached_property
     def subtask_rows(self) -> DataFrame:
+        if self._staged is not None:
+            return self._staged.subtask_rows
         return subtask_lines(self.tables.cells).join(self._event_keys(), "workbook_id")
 
     @cached_property
@@ -163,12 +206,12 @@ class ModLoad:
     @cached_property
     def known_subtasks(self) -> DataFrame:
         """Subtasks declared by this batch or stored by earlier loads."""
-        stored = self.store.read("subtasks").select(*SUB_KEY)
-        return (self.subtasks.select(*SUB_KEY).unionByName(stored).distinct()
-                .withColumn("found", F.lit(True)))
+        known = self.subtasks.select(*SUB_KEY)
+        if self._staged is None:
+            known = known.unionByName(self.store.read("subtasks").select(*SUB_KEY))
+        return known.distinct().withColumn("found", F.lit(True))
 
-    def _resolve(self, lines: DataFrame) -> DataFrame:
-        located = lines.join(self._event_keys(), "workbook_id")
+    def _resolve(self, located: DataFrame) -> DataFrame:
         resolved = located.join(self.known_subtasks, SUB_KEY, "left")
         return resolved.withColumn("found", F.coalesce("found", F.lit(False)))
 
@@ -183,10 +226,17 @@ class ModLoad:
         rows = labor_rows(self.tables.cells, self.profile)
         return rows.join(self.admitted.select("workbook_id"), "workbook_id", "left_semi")
 
+    @cached_property
+    def located_work(self) -> DataFrame:
+        """Work items of admitted mods with their event keys."""
+        if self._staged is not None:
+            return self._staged.work
+        return labor_work_items(self.labor_rows).join(self._event_keys(), "workbook_id")
+
     @cached_property
     def work_lines(self) -> DataFrame:
-        """Work items of admitted mods with their event and subtask resolution."""
-        return materialize(self._resolve(labor_work_items(self.labor_rows)))
+        """Work items of admitted mods with their subtask resolution."""
+        return materialize(self._resolve(self.located_work))
 
     @cached_property
     def hour_cells(self) -> DataFrame:
@@ -203,17 +253,46 @@ class ModLoad:
 
     @cached_property
     def company_cost(self) -> DataFrame:
+        """Labor cost per work row and company text of admitted mods."""
+        if self._staged is not None:
+            return self._staged.company_cost
         return labor_company_cost(self.staff_cost)
 
     @cached_property
-    def _cost_lines(self) -> DataFrame:
-        """Travel and expense lines of admitted mods, resolved together in one pass."""
+    def bad_rows(self) -> DataFrame:
+        """Work rows of admitted mods whose outline number or hours hold text."""
+        if self._staged is not None:
+            return self._staged.bad_rows
+        text_b = self.labor_rows.filter(F.col("b_num").isNull()).select("workbook_id", "row_no")
+        text_hours = self.hour_cells.filter(F.col("num").isNull()).select(
+            "workbook_id", "row_no")
+        return text_b.unionByName(text_hours).distinct()
+
+    def staged(self) -> StagedMods:
+        """This batch's admitted mods as staged lines."""
+        keys = self._event_keys()
+        cc = self.company_cost.join(keys, "workbook_id")
+        return StagedMods(
+            admitted=self.admitted, subtask_rows=self.subtask_rows, work=self.located_work,
+            company_cost=cc, cost_lines=self.located_cost_lines,
+            bad_rows=self.bad_rows.join(keys, "workbook_id"))
+
+    @cached_property
+    def located_cost_lines(self) -> DataFrame:
+        """Travel and expense lines of admitted mods with their event keys."""
+        if self._staged is not None:
+            return self._staged.cost_lines
         cells = self.tables.cells
         both = (travel_lines(cells).withColumnRenamed("travel_no", "number")
                 .withColumn("line_type", F.lit("travel"))
                 .unionByName(expense_lines(cells).withColumnRenamed("expense_no", "number")
                              .withColumn("line_type", F.lit("expense"))))
-        return materialize(self._resolve(both))
+        return both.join(self._event_keys(), "workbook_id")
+
+    @cached_property
+    def _cost_lines(self) -> DataFrame:
+        """Travel and expense lines, resolved together in one pass."""
+        return materialize(self._resolve(self.located_cost_lines))
 
     @cached_property
     def travel_lines(self) -> DataFrame:
@@ -296,7 +375,8 @@ class ModLoad:
         resolution."""
         items = self.work_lines.select("workbook_id", "row_no", *EVENT_KEY, "event_id",
                                        "sub_no", "work_no", "found")
-        lines = self.company_cost.join(items, ["workbook_id", "row_no"])
+        lines = self.company_cost.select("workbook_id", "row_no", "company", "cost").join(
+            items, ["workbook_id", "row_no"])
         return materialize(self._with_company(lines))
 
     @cached_property
@@ -344,27 +424,20 @@ class ModLoad:
     @cached_property
     def rejects(self) -> DataFrame:
         """Refused workbooks and lines, one row each, with the cost they carried."""
-        def reject(df, sheet, reason, company=None, cost=None, detail=None):
-            company = company if company is not None else F.lit(None).cast("string")
-            cost = cost if cost is not None else F.lit(None).cast("decimal(38,10)")
-            detail = detail if detail is not None else F.lit(None).cast("string")
-            sheet_col = F.lit(sheet).cast("string")
-            row = F.col("row_no") if sheet else F.lit(None).cast("int")
-            return df.select(
-                stable_id("reject", "workbook_id", sheet_col, row, reason, detail).alias(
-                    "reject_id"),
-                "workbook_id", sheet_col.alias("sheet"), row.alias("row_no"),
-                company.alias("company"), reason.alias("reason"), cost.alias("cost"))
+        return self.workbook_rejects.unionByName(self.line_rejects)
 
+    @cached_property
+    def workbook_rejects(self) -> DataFrame:
+        """Refused mod workbooks. A mod refused only because it loaded itself earlier is
+        not refused again."""
         refused = self.status.filter((F.col("status") != "loaded") & ~(
             (F.col("status") == "duplicate_mod") & F.coalesce("self_loaded", F.lit(False))))
-        parts = [reject(refused, None, F.col("status"))]
+        return _reject(refused, None, F.col("status"))
 
-        text_b = self.labor_rows.filter(F.col("b_num").isNull()).select("workbook_id", "row_no")
-        text_hours = self.hour_cells.filter(F.col("num").isNull()).select(
-            "workbook_id", "row_no")
-        bad_rows = text_b.unionByName(text_hours).distinct()
-        parts.append(reject(bad_rows, L.LABOR_SHEET, F.lit("bad_number")))
+    @cached_property
+    def line_rejects(self) -> DataFrame:
+        """Refused lines of admitted mods."""
+        parts = [_reject(self.bad_rows, L.LABOR_SHEET, F.lit("bad_number"))]
 
         def line_reason(with_cost_check):
             r = (F.when(F.col("company_id").isNull(), F.lit("unknown_company"))
@@ -376,13 +449,13 @@ class ModLoad:
         unknown_co = F.when(F.col("reason") == "unknown_company", F.col("company"))
         labor = self.labor_lines.withColumn("reason", line_reason(False)).filter(
             F.col("reason").isNotNull())
-        parts.append(reject(labor, L.LABOR_SHEET, F.col("reason"), unknown_co, F.col("cost"),
+        parts.append(_reject(labor, L.LABOR_SHEET, F.col("reason"), unknown_co, F.col("cost"),
                             F.col("company")))
         for lines, sheet in ((self.travel_lines, L.TRAVEL_SHEET),
                              (self.expense_lines, L.EXPENSES_SHEET)):
             bad = self._with_company(lines).withColumn("reason", line_reason(True)).filter(
                 F.col("reason").isNotNull())
-            parts.append(reject(bad, sheet, F.col("reason"), unknown_co, F.col("cost")))
+            parts.append(_reject(bad, sheet, F.col("reason"), unknown_co, F.col("cost")))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

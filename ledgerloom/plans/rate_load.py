@@ -25,7 +25,7 @@ from ledgerloom.sinks.store import TableStore
 from ledgerloom.sources.tables import ProjectTables
 
 STATUS_COLUMNS = ["workbook_id", "status", "company", "effective_date", "staff_lines"]
-WRITE_ORDER = ["staff", "files", "rejects"]
+WRITE_ORDER = ["staff", "rejects", "files"]
 
 
 def registered_rate_sheets(register: DataFrame, store: TableStore) -> DataFrame:
@@ -168,7 +168,8 @@ class RateLoad:
         return getattr(self, name)
 
     def write(self, tables: list[str] | None = None) -> None:
-        """Append staff rows, then the file register, then rejects."""
+        """Append staff rows and rejects, then register the files, which marks the
+        workbooks loaded."""
         self.status  # decided before anything is written
         for name in tables or WRITE_ORDER:
             self.store.append_new(name, self.table(name))
