@@ -197,7 +197,7 @@ class _Labor:
         cells = _tables(spark, folder).cells
         profile = materialize(workbook_profile(cells))
         self.roster = roster_op(cells, profile)
-        self.items = work_items_op(labor_rows(cells, profile))
+        self.items = materialize(work_items_op(labor_rows(cells, profile)))
         self.hours = materialize(
             staff_hours_op(labor_hour_cells(cells, self.items, self.roster)))
         self.staff_cost = staff_cost_op(self.hours)
@@ -226,7 +226,7 @@ def labor_company_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def labor_summary(spark: SparkSession, folder: str) -> DataFrame:
     lab = _Labor(spark, folder)
-    return summary_op(lab.items, lab.hours, lab.staff_cost, lab.company_cost)
+    return summary_op(lab.items, lab.hours, lab.company_cost)
 
 
 def unpriced_hours(spark: SparkSession, folder: str) -> DataFrame:

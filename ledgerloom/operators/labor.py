@@ -105,25 +105,27 @@ def labor_company_cost(staff_cost: DataFrame) -> DataFrame:
         F.sum("cost").cast(COST).alias("cost"))
 
 
-def _staff_map(df: DataFrame, value: str, dtype: T.DataType) -> DataFrame:
-    """staff -> value per work row; for a repeated name the rightmost column wins."""
-    named = df.filter(F.col("staff").isNotNull() & F.col(value).isNotNull())
-    last = named.groupBy("workbook_id", "row_no", "staff").agg(
-        F.max_by(value, "col_no").alias(value))
-    return last.groupBy("workbook_id", "row_no").agg(
-        F.map_from_entries(F.collect_list(F.struct("staff", value))).cast(
-            T.MapType(T.StringType(), dtype)).alias(f"staff_{value}"))
-
-
-def labor_summary(items: DataFrame, hours: DataFrame, staff_cost: DataFrame,
-                  company_cost: DataFrame) -> DataFrame:
+def labor_summary(items: DataFrame, hours: DataFrame, company_cost: DataFrame) -> DataFrame:
     """One row per work item with the maps staff_hours, staff_cost and company_cost.
-    A work row with nothing priced gets empty maps, never nulls."""
-    hours_t = T.DecimalType(12, 4)
-    staff_cost_t = T.DecimalType(31, 10)
-    cost_t = T.DecimalType(38, 10)
-    h = _staff_map(hours, "hours", hours_t)
-    c = _staff_map(staff_cost, "cost", staff_cost_t)
+
+    ``hours`` is the long-form hours with the column's rate. Columns with a null staff name
+    stay out of the staff maps; for a repeated name the rightmost column with a value wins.
+    A work row with nothing priced gets empty maps, never nulls.
+    """
+    hours_t, staff_cost_t, cost_t = (T.DecimalType(12, 4), T.DecimalType(31, 10),
+                                     T.DecimalType(38, 10))
+    cost = F.col("hours") * F.col("rate")
+    named = hours.filter(F.col("staff").isNotNull()).withColumn("cost", cost)
+    per_staff = named.groupBy("workbook_id", "row_no", "staff").agg(
+        F.max_by("hours", "col_no").alias("hours"),
+        F.max_by("cost", F.when(F.col("cost").isNotNull(), F.col("col_no"))).alias("cost"))
+
+    def entries(value):
+        return F.map_from_entries(F.collect_list(
+            F.when(F.col(value).isNotNull(), F.struct("staff", value))))
+
+    staff_maps = per_staff.groupBy("workbook_id", "row_no").agg(
+        entries("hours").alias("staff_hours"), entries("cost").alias("staff_cost"))
     comp = company_cost.groupBy("workbook_id", "row_no").agg(
         F.map_from_entries(F.collect_list(F.struct("company", "cost"))).alias("company_cost"))
     key = ["workbook_id", "row_no"]
@@ -131,11 +133,13 @@ def labor_summary(items: DataFrame, hours: DataFrame, staff_cost: DataFrame,
     def empty(dtype):
         return F.create_map().cast(T.MapType(T.StringType(), dtype))
 
-    out = items.join(h, key, "left").join(c, key, "left").join(comp, key, "left")
+    def typed(name, dtype):
+        return F.coalesce(F.col(name).cast(T.MapType(T.StringType(), dtype)), empty(dtype))
+
+    out = items.join(staff_maps, key, "left").join(comp, key, "left")
     return out.select(
         "workbook_id", "row_no", "sub_no", "work_no", "work_name", "deliv_name", "active",
-        F.coalesce("staff_hours", empty(hours_t)).alias("staff_hours"),
-        F.coalesce("staff_cost", empty(staff_cost_t)).alias("staff_cost"),
-        F.coalesce(F.col("company_cost").cast(T.MapType(T.StringType(), cost_t)),
-                   empty(cost_t)).alias("company_cost"),
+        typed("staff_hours", hours_t).alias("staff_hours"),
+        typed("staff_cost", staff_cost_t).alias("staff_cost"),
+        typed("company_cost", cost_t).alias("company_cost"),
     )

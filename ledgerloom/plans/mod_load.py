@@ -31,7 +31,7 @@ from ledgerloom.operators.lines import expense_lines, subtask_lines, travel_line
 from ledgerloom.operators.master import CompanyMaster, validate_master
 from ledgerloom.operators.profile import workbook_profile
 from ledgerloom.plans.materialize import materialize
-from ledgerloom.sinks.store import TableStore
+from ledgerloom.sinks.store import TableStore, append_all
 from ledgerloom.sources.tables import ProjectTables
 
 STATUS_COLUMNS = ["workbook_id", "status", "proj_no", "task_no", "event_no"]
@@ -467,7 +467,10 @@ class ModLoad:
         return getattr(self, name)
 
     def write(self, tables: list[str] | None = None) -> None:
-        """Append every table's new rows to the store, events last."""
-        self.status  # decided before anything is written
-        for name in tables or WRITE_ORDER:
-            self.store.append_new(name, self.table(name))
+        """Append every table's new rows to the store, events last.
+
+        The load's decisions (statuses and resolved lines) are written as stages before the
+        first append, so the appends cannot change them.
+        """
+        frames = {name: self.table(name) for name in (tables or WRITE_ORDER)}
+        append_all(self.store, frames, last="events")

@@ -21,7 +21,7 @@ from ledgerloom.operators.master import CompanyMaster, validate_master
 from ledgerloom.operators.profile import workbook_profile
 from ledgerloom.operators.rates import rate_company_check
 from ledgerloom.plans.materialize import materialize
-from ledgerloom.sinks.store import TableStore
+from ledgerloom.sinks.store import TableStore, append_all
 from ledgerloom.sources.tables import ProjectTables
 
 STATUS_COLUMNS = ["workbook_id", "status", "company", "effective_date", "staff_lines"]
@@ -169,7 +169,6 @@ class RateLoad:
 
     def write(self, tables: list[str] | None = None) -> None:
         """Append staff rows and rejects, then register the files, which marks the
-        workbooks loaded."""
-        self.status  # decided before anything is written
-        for name in tables or WRITE_ORDER:
-            self.store.append_new(name, self.table(name))
+        workbooks loaded. Statuses are written as a stage before the first append."""
+        frames = {name: self.table(name) for name in (tables or WRITE_ORDER)}
+        append_all(self.store, frames, last="files")

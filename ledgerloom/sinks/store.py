@@ -40,3 +40,20 @@ class TableStore:
         stored = self.read(name).select(id_col)
         fresh = rows.select(*[c.name for c in schema.fields]).join(stored, id_col, "left_anti")
         fresh.write.mode("append").parquet(self.path(name))
+
+
+def append_all(store: TableStore, frames: dict[str, DataFrame], last: str | None = None,
+               parallel: int = 4) -> None:
+    """Append every table of ``frames``; ``last`` only after all others have finished.
+
+    The other tables do not depend on one another, so their writes run as concurrent
+    Spark jobs submitted from a small thread pool.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    first = [name for name in frames if name != last]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(store.append_new, name, frames[name]) for name in first]:
+            future.result()
+    if last in frames:
+        store.append_new(last, frames[last])

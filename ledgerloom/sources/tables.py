@@ -6,13 +6,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("workbook_cells", "workbook_files", "companies", "company_classes",
-               "staff_rate_log", "file_register")
+# The input tables and their schemas. Declaring them spares a schema-inference job per
+# table on every read.
+SCHEMAS = {
+    "workbook_cells": "workbook_id string, sheet string, row_no int, col_no int, text string, "
+                      "num double",
+    "workbook_files": "workbook_id string, file_name string, modification_time timestamp_ntz, "
+                      "length bigint, received_at timestamp_ntz",
+    "companies": "company_id bigint, name string, abrv string, class_id bigint",
+    "company_classes": "class_id bigint, abrv string",
+    "staff_rate_log": "staff_id bigint, name string, level string, rate decimal(18,6), "
+                      "company_id bigint, effective_date date, file_id bigint",
+    "file_register": "file_id bigint, file_type_id int, file_name string, path string",
+}
+TABLE_NAMES = tuple(SCHEMAS)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``folder/name.parquet`` as a DataFrame."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """``folder/name.parquet`` as a DataFrame with the table's declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 @dataclass

@@ -152,7 +152,7 @@ def test_outline_collision_repeated_staff_and_text_cells(spark):
     hours = labor_staff_hours(labor_hour_cells(t.cells, items, roster))
     cost = labor_staff_cost(hours)
     comp = labor_company_cost(cost)
-    s = {r.row_no: r for r in labor_summary(items, hours, cost, comp).collect()}
+    s = {r.row_no: r for r in labor_summary(items, hours, comp).collect()}
     assert s[10].staff_hours == {"Staff A": Decimal("2.0000")}
     assert s[10].staff_cost == {"Staff A": Decimal("400.0000000000")}
     assert s[10].company_cost == {"Acme": Decimal("500.0000000000")}
