@@ -469,3 +469,10 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     rejects = mods.store.read("rejects")
     return rejects.groupBy("reason", "sheet").agg(
         F.count(F.lit(1)).alias("rejects"), F.count_distinct("workbook_id").alias("workbooks"))
+
+
+def subtask_cost_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost per subtask and company across all mods of each task."""
+    load, store = _stored_mod_load(spark, folder)
+    return analytics.subtask_cost_by_company(store.read("labor"), store.read("trips"),
+                                             store.read("purchases"), load.master)
