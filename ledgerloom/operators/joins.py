@@ -1,0 +1,26 @@
+"""Joining row-level data to per-workbook or per-task facts without one task per key.
+
+One workbook may hold a large share of all cells. Joining its rows to a fact keyed by
+workbook alone would send them all to one task, so the row side is salted by its own row
+position and the fact side (one row per workbook, or per workbook column) is replicated
+over the salts. Each workbook's rows then spread over ``SALTS`` tasks. The same holds for
+lines joined to the subtasks of a task that carries most of the lines.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 16
+
+
+def salted_join(rows: DataFrame, facts: DataFrame, on: Sequence[str],
+                        how: str = "inner", spread_by: Sequence[str] = ("row_no",)) -> DataFrame:
+    """``rows`` joined to ``facts`` on ``on``; rows of one key spread by ``spread_by``."""
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int")
+    salted = rows.withColumn("_salt", salt)
+    replicated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(replicated, [*on, "_salt"], how).drop("_salt")

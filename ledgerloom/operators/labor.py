@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ledgerloom import layouts as L
 from ledgerloom.functions import print_number, to_decimal, truncate_toward_zero
 from ledgerloom.functions.numbers import COST, HOURS, RATE
+from ledgerloom.operators.joins import salted_join
 from ledgerloom.sources.cells import region, sheet_cells
 
 
@@ -48,7 +49,7 @@ def labor_rows(cells: DataFrame, profile: DataFrame) -> DataFrame:
                             & F.col("dot_row").isNotNull()).select("workbook_id", "dot_row")
     rows = region(cells, L.LABOR_SHEET, L.LABOR_FIRST_ROW, L.LABOR_ROW_COLS,
                   numeric=["b", "e"])
-    rows = rows.join(bounds, "workbook_id")
+    rows = salted_join(rows, bounds, ["workbook_id"])
     keep = ((F.col("row_no") < F.col("dot_row") - L.LABOR_TAIL_ROWS)
             & F.col("b").isNotNull() & ~F.col("e_num").eqNullSafe(F.lit(0.0)))
     return rows.filter(keep).drop("dot_row")
@@ -78,7 +79,7 @@ def labor_hour_cells(cells: DataFrame, items: DataFrame, roster: DataFrame) -> D
     """Every non-empty cell where a work row meets a staff column, numeric or not."""
     area = _hours_cells(cells)
     on_rows = area.join(items.select("workbook_id", "row_no"), ["workbook_id", "row_no"])
-    return on_rows.join(roster, ["workbook_id", "col_no"])
+    return salted_join(on_rows, roster, ["workbook_id", "col_no"])
 
 
 def labor_staff_hours(hour_cells: DataFrame) -> DataFrame:

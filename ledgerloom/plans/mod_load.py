@@ -28,6 +28,7 @@ from ledgerloom.operators.labor import (
     labor_staff_hours, labor_work_items,
 )
 from ledgerloom.operators.lines import expense_lines, subtask_lines, travel_lines
+from ledgerloom.operators.joins import salted_join
 from ledgerloom.operators.master import CompanyMaster, validate_master
 from ledgerloom.operators.profile import workbook_profile
 from ledgerloom.plans.materialize import materialize
@@ -193,7 +194,8 @@ class ModLoad:
     def subtask_rows(self) -> DataFrame:
         if self._staged is not None:
             return self._staged.subtask_rows
-        return subtask_lines(self.tables.cells).join(self._event_keys(), "workbook_id")
+        return salted_join(subtask_lines(self.tables.cells), self._event_keys(),
+                                   ["workbook_id"])
 
     @cached_property
     def subtasks(self) -> DataFrame:
@@ -212,7 +214,7 @@ class ModLoad:
         return known.distinct().withColumn("found", F.lit(True))
 
     def _resolve(self, located: DataFrame) -> DataFrame:
-        resolved = located.join(self.known_subtasks, SUB_KEY, "left")
+        resolved = salted_join(located, self.known_subtasks, SUB_KEY, "left")
         return resolved.withColumn("found", F.coalesce("found", F.lit(False)))
 
     # -- lines ---------------------------------------------------------------------------
@@ -224,14 +226,16 @@ class ModLoad:
     @cached_property
     def labor_rows(self) -> DataFrame:
         rows = labor_rows(self.tables.cells, self.profile)
-        return rows.join(self.admitted.select("workbook_id"), "workbook_id", "left_semi")
+        return salted_join(rows, self.admitted.select("workbook_id"), ["workbook_id"],
+                                   "left_semi")
 
     @cached_property
     def located_work(self) -> DataFrame:
         """Work items of admitted mods with their event keys."""
         if self._staged is not None:
             return self._staged.work
-        return labor_work_items(self.labor_rows).join(self._event_keys(), "workbook_id")
+        return salted_join(labor_work_items(self.labor_rows), self._event_keys(),
+                                   ["workbook_id"])
 
     @cached_property
     def work_lines(self) -> DataFrame:
@@ -271,11 +275,11 @@ class ModLoad:
     def staged(self) -> StagedMods:
         """This batch's admitted mods as staged lines."""
         keys = self._event_keys()
-        cc = self.company_cost.join(keys, "workbook_id")
+        cc = salted_join(self.company_cost, keys, ["workbook_id"])
         return StagedMods(
             admitted=self.admitted, subtask_rows=self.subtask_rows, work=self.located_work,
             company_cost=cc, cost_lines=self.located_cost_lines,
-            bad_rows=self.bad_rows.join(keys, "workbook_id"))
+            bad_rows=salted_join(self.bad_rows, keys, ["workbook_id"]))
 
     @cached_property
     def located_cost_lines(self) -> DataFrame:
@@ -287,7 +291,7 @@ class ModLoad:
                 .withColumn("line_type", F.lit("travel"))
                 .unionByName(expense_lines(cells).withColumnRenamed("expense_no", "number")
                              .withColumn("line_type", F.lit("expense"))))
-        return both.join(self._event_keys(), "workbook_id")
+        return salted_join(both, self._event_keys(), ["workbook_id"])
 
     @cached_property
     def _cost_lines(self) -> DataFrame:

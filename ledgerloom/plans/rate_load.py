@@ -17,6 +17,7 @@ from ledgerloom import layouts as L
 from ledgerloom.functions import stable_id
 from ledgerloom.operators.headers import rate_header
 from ledgerloom.operators.lines import staff_rate_rows, staff_rates
+from ledgerloom.operators.joins import salted_join
 from ledgerloom.operators.master import CompanyMaster, validate_master
 from ledgerloom.operators.profile import workbook_profile
 from ledgerloom.operators.rates import rate_company_check
@@ -110,7 +111,7 @@ class RateLoad:
         """Staff rate lines of loaded workbooks stamped with company, date and sheet."""
         heads = self.loaded.select("workbook_id", "company_id", "effective_date", "file_name",
                                    "file_id")
-        lines = staff_rates(self.tables.cells).join(heads, "workbook_id")
+        lines = salted_join(staff_rates(self.tables.cells), heads, ["workbook_id"])
         return lines.select(
             stable_id("staff", "workbook_id", "row_no").alias("staff_id"), "workbook_id",
             "row_no", "name", "level", "rate", "company_id", "effective_date", "file_name",
