@@ -52,7 +52,8 @@ def test_csv_report_keeps_text_exactly(spark):
     df = spark.createDataFrame(rows, schema)
     path = f"{tempfile.mkdtemp(prefix='csv-')}/sheet.csv"
     write_csv_report(df, RATE_SHEET_LABELS, path)
-    write_csv_report(df, RATE_SHEET_LABELS, path)
+    with pytest.raises(Exception):
+        write_csv_report(df, RATE_SHEET_LABELS, path)
     back = read_csv_report(spark, path, RATE_SHEET_COLUMNS).collect()
     assert sorted(map(tuple, back), key=repr) == sorted([
         ("Ann, Jr.", "Lead \"A\"", "  Acme  ", "100.123450", "Prime", "ACM-1"),
