@@ -476,5 +476,25 @@ class ModLoad:
         The load's decisions (statuses and resolved lines) are written as stages before the
         first append, so the appends cannot change them.
         """
+        self.prepare()
         frames = {name: self.table(name) for name in (tables or WRITE_ORDER)}
         append_all(self.store, frames, last="events")
+
+    def prepare(self) -> None:
+        """Write the load's stages: statuses and subtasks first, then the work-row chain
+        and the travel and expense lines as concurrent jobs."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        if self._staged is None:
+            _ = self.status
+        _ = self.known_subtasks
+
+        def work_chain():
+            return self.labor_lines
+
+        def cost_lines():
+            return self._cost_lines
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for future in [pool.submit(work_chain), pool.submit(cost_lines)]:
+                future.result()
