@@ -476,3 +476,8 @@ def subtask_cost_by_company(spark: SparkSession, folder: str) -> DataFrame:
     load, store = _stored_mod_load(spark, folder)
     return analytics.subtask_cost_by_company(store.read("labor"), store.read("trips"),
                                              store.read("purchases"), load.master)
+
+
+def rate_sheet_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each mod's pricing the stored rate history can confirm."""
+    return lookups.rate_sheet_coverage(labor_rate_drift(spark, folder))

@@ -89,3 +89,14 @@ def unpriced_hours(hours: DataFrame) -> DataFrame:
     out = hours.filter((no_rate | no_company) & (F.col("hours") != 0))
     return out.select("workbook_id", "row_no", "col_no", "staff", "company", "hours",
                       problem.alias("problem"))
+
+
+def rate_sheet_coverage(drift: DataFrame) -> DataFrame:
+    """Per mod workbook: priced staff columns, how many have a stored rate effective at the
+    mod's start for the same name and company, and that share."""
+    out = drift.groupBy("workbook_id").agg(
+        F.count(F.lit(1)).alias("columns"),
+        F.count("stored_rate").alias("covered"),
+        F.sum(F.when(F.col("status") == "match", 1).otherwise(0)).cast("bigint").alias(
+            "matching"))
+    return out.withColumn("coverage", F.col("covered") / F.col("columns"))

@@ -87,3 +87,15 @@ def test_rate_log_upsert_twice_is_once(spark):
     RateLoad(t, store).write()
     assert store.read("staff").count() == once == 1
     assert spark.createDataFrame(stored, STAFF).count() == 1
+
+
+def test_rate_sheet_coverage_counts_brute_force(spark):
+    drift = jobs.labor_rate_drift(spark, folder("sf0.01")).collect()
+    got = {r.workbook_id: r for r in jobs.rate_sheet_coverage(spark, folder("sf0.01")).collect()}
+    books = {r.workbook_id for r in drift}
+    assert set(got) == books
+    for wb in books:
+        rows = [r for r in drift if r.workbook_id == wb]
+        assert got[wb].columns == len(rows)
+        assert got[wb].covered == sum(1 for r in rows if r.stored_rate is not None)
+        assert got[wb].matching == sum(1 for r in rows if r.status == "match")
