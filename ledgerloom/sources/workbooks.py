@@ -150,8 +150,9 @@ def workbook_cells(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB)
     matches ``glob``. ``workbook_id`` is the file's URI."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(folder))
-    # One file per Arrow batch keeps a task's memory to one workbook at a time.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    # Files are packed into read partitions of at most spark.sql.files.maxPartitionBytes
+    # (a larger file is a partition of its own), which bounds each Arrow batch handed to
+    # the decoder.
     return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
 
 
