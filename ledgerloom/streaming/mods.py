@@ -20,7 +20,7 @@ from ledgerloom.plans.mod_load import STATUS_COLUMNS, ModLoad, StagedMods
 from ledgerloom.schemas import ID_COLUMN
 from ledgerloom.sinks.store import TableStore
 from ledgerloom.sources.tables import ProjectTables
-from ledgerloom.streaming.staging import StageArea, latest_versions
+from ledgerloom.streaming.staging import StageArea, latest_versions, task_bucket
 
 TASK = ["proj_no", "task_no"]
 STAGES = {
@@ -60,8 +60,12 @@ class ModStream:
     def statuses(self) -> DataFrame:
         return self.store.read("mod_status").select(*STATUS_COLUMNS)
 
-    def staged_for(self, tasks: DataFrame) -> StagedMods:
-        frames = {n: self.stage.read(n).join(tasks, TASK, "left_semi") for n in STAGES}
+    def staged_for(self, tasks: DataFrame, schemas: dict) -> StagedMods:
+        """Staged lines of ``tasks``; only their buckets are read."""
+        keys = tasks.withColumn("task_bucket", task_bucket())
+        frames = {n: self.stage.read(n, schemas[n]).join(keys, ["task_bucket", *TASK],
+                                                         "left_semi").drop("task_bucket")
+                  for n in STAGES}
         return StagedMods(**frames)
 
     def load_batch(self, tables: ProjectTables, master, batch_id: int) -> None:
@@ -69,12 +73,15 @@ class ModStream:
         self.store.append_new("mod_status", load.statuses().withColumn(
             "batch", F.lit(batch_id).cast("bigint")))
         staged = load.staged()
+        schemas = {}
         for name, key in STAGES.items():
-            self.stage.append_new(name, getattr(staged, name), key)
+            rows = getattr(staged, name).withColumn("task_bucket", task_bucket())
+            schemas[name] = rows.schema
+            self.stage.append_new(name, rows, key, partition="task_bucket")
         self.store.append_new("files", load.files)
         self.store.append_new("rejects", load.workbook_rejects)
         touched = materialize(load.admitted.select(*TASK).distinct())
-        derive = ModLoad(tables, self.store, master=master, staged=self.staged_for(touched))
+        derive = ModLoad(tables, self.store, master=master, staged=self.staged_for(touched, schemas))
         version = F.lit(batch_id).cast("bigint")
         for name in DERIVED:
             rows = _with_task(name, derive.table(name), derive.admitted).withColumn(

@@ -6,6 +6,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Staged rows are partitioned by a hash bucket of their task, so a micro-batch reads only
+# the buckets of the tasks it touches.
+TASK_BUCKETS = 64
+
+
+def task_bucket(proj_no: str = "proj_no", task_no: str = "task_no"):
+    return F.pmod(F.xxhash64(proj_no, task_no), F.lit(TASK_BUCKETS)).cast("int")
+
 
 class StageArea:
     """Parquet tables under ``root`` that only ever gain rows they do not hold yet."""
@@ -24,10 +32,19 @@ class StageArea:
         except AnalysisException:
             return None
 
-    def append_new(self, name: str, rows: DataFrame, key: list[str]) -> None:
+    def append_new(self, name: str, rows: DataFrame, key: list[str],
+                   partition: str | None = None) -> None:
+        """Append rows whose ``key`` is not stored yet. With ``partition``, the table is
+        partitioned by that column and only the partitions the new rows fall in are read
+        to find stored keys."""
         stored = self.read(name, rows.schema)
+        if stored is not None and partition is not None:
+            stored = stored.join(rows.select(partition).distinct(), partition, "left_semi")
         fresh = rows if stored is None else rows.join(stored.select(*key), key, "left_anti")
-        fresh.write.mode("append").parquet(self.path(name))
+        writer = fresh.write.mode("append")
+        if partition is not None:
+            writer = writer.partitionBy(partition)
+        writer.parquet(self.path(name))
 
 
 def latest_versions(rows: DataFrame, versions: DataFrame, key: list[str]) -> DataFrame:
