@@ -329,43 +329,47 @@ def staff_hours_by_company(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.staff_hours_by_company(_mod_load(spark, folder, "mods").staff_hours)
 
 
-def _stored_mod_load(spark, folder) -> tuple[ModLoad, TableStore]:
+COSTS = ["labor", "trips", "purchases"]
+
+
+def _stored_mod_load(spark, folder, tables: list[str]) -> tuple[ModLoad, TableStore]:
+    """A mod load that stores the given tables, for analyses over them."""
     load = _mod_load(spark, folder, "mods")
-    load.write()
+    load.write(tables)
     return load, load.store
 
 
 def mod_cost_by_company(spark: SparkSession, folder: str) -> DataFrame:
-    load, store = _stored_mod_load(spark, folder)
+    load, store = _stored_mod_load(spark, folder, COSTS)
     return analytics.mod_cost_by_company(store.read("labor"), store.read("trips"),
                                          store.read("purchases"), load.master)
 
 
 def class_cost_share(spark: SparkSession, folder: str) -> DataFrame:
-    load, store = _stored_mod_load(spark, folder)
+    load, store = _stored_mod_load(spark, folder, COSTS)
     by_company = analytics.mod_cost_by_company(store.read("labor"), store.read("trips"),
                                                store.read("purchases"), load.master)
     return analytics.class_cost_share(by_company, load.master, load.tables.company_classes)
 
 
 def task_cost_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    _, store = _stored_mod_load(spark, folder)
+    _, store = _stored_mod_load(spark, folder, COSTS)
     return analytics.task_cost_rollup(store.read("labor"), store.read("trips"),
                                       store.read("purchases"))
 
 
 def task_schedule(spark: SparkSession, folder: str) -> DataFrame:
-    _, store = _stored_mod_load(spark, folder)
+    _, store = _stored_mod_load(spark, folder, ["files", "events"])
     return analytics.task_schedule(store.read("events"))
 
 
 def work_item_cost_history(spark: SparkSession, folder: str) -> DataFrame:
-    _, store = _stored_mod_load(spark, folder)
+    _, store = _stored_mod_load(spark, folder, ["labor"])
     return analytics.work_item_cost_history(store.read("labor"))
 
 
 def cost_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    load, store = _stored_mod_load(spark, folder)
+    load, store = _stored_mod_load(spark, folder, COSTS + ["rejects"])
     return analytics.cost_reconciliation(
         load.status, load.labor_lines, load.travel_lines, load.expense_lines,
         store.read("labor"), store.read("trips"), store.read("purchases"),
@@ -373,7 +377,8 @@ def cost_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deliverable_register(spark: SparkSession, folder: str) -> DataFrame:
-    _, s = _stored_mod_load(spark, folder)
+    _, s = _stored_mod_load(spark, folder, ["tasks", "subtasks", "work", "travel", "expenses",
+                                            "deliverables"])
     return analytics.deliverable_register(s.read("deliverables"), s.read("work"),
                                           s.read("travel"), s.read("expenses"),
                                           s.read("subtasks"), s.read("tasks"))
@@ -473,7 +478,7 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def subtask_cost_by_company(spark: SparkSession, folder: str) -> DataFrame:
     """Cost per subtask and company across all mods of each task."""
-    load, store = _stored_mod_load(spark, folder)
+    load, store = _stored_mod_load(spark, folder, COSTS)
     return analytics.subtask_cost_by_company(store.read("labor"), store.read("trips"),
                                              store.read("purchases"), load.master)
 
