@@ -447,30 +447,31 @@ def level_rate_exceptions(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- both loads --------------------------------------------------------------------------
 
-def _both_loads(spark, folder) -> tuple[ModLoad, RateLoad]:
+def _both_loads(spark, folder, tables: list[str]) -> tuple[ModLoad, RateLoad]:
+    """The mod and the rate load of one batch into one store, storing ``tables``."""
     t = _tables(spark, folder)
     store = _store(spark, "loads")
     master = validate_master(t.companies)
     mods = ModLoad(t, store, master=master)
     rates = RateLoad(t, store, profile=mods.profile, master=master)
-    mods.write()
-    rates.write()
+    mods.write(tables)
+    rates.write(tables)
     return mods, rates
 
 
 def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    mods, rates = _both_loads(spark, folder)
+    mods, rates = _both_loads(spark, folder, ["files"])
     return mods.files.unionByName(rates.files)
 
 
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    mods, rates = _both_loads(spark, folder)
+    mods, rates = _both_loads(spark, folder, ["rejects"])
     return mods.store.read("rejects").select("workbook_id", "sheet", "row_no", "company",
                                              "reason")
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
-    mods, _ = _both_loads(spark, folder)
+    mods, _ = _both_loads(spark, folder, ["rejects"])
     rejects = mods.store.read("rejects")
     return rejects.groupBy("reason", "sheet").agg(
         F.count(F.lit(1)).alias("rejects"), F.count_distinct("workbook_id").alias("workbooks"))
