@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Pieces whose ids a Python worker remembers, and the longest piece it remembers.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 300_000
 REMEMBERED_LENGTH = 64
 
 DOUBLE_SPACE = re.compile(r"\s\s")
@@ -55,6 +55,7 @@ class Vocabulary:
             self.merges[ids[left] << 20 | ids[right]] = rank << 20 | ids[left + right]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of = [b""] * (1 + max([*ids.values(), *self.added.values()]))
+        self.ids = list(range(len(self.bytes_of)))  # one int object for each id, shared by all pieces
         for token, i in ids.items():
             self.bytes_of[i] = bytes(letters[c] for c in token)
         for token, i in self.added.items():
@@ -123,7 +124,7 @@ class Pieces(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(merge_piece(piece.encode(), self.vocabulary))
+        ids = tuple(map(self.vocabulary.ids.__getitem__, merge_piece(piece.encode(), self.vocabulary)))
         if len(piece) <= REMEMBERED_LENGTH:
             self[piece] = ids
         return ids

@@ -29,7 +29,7 @@ from ledgerloom.plans.materialize import materialize
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 # Words whose hashes a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 class Likeness(NamedTuple):

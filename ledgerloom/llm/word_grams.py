@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 WORDS = re.compile(r"[^\W\d_]+")
 
 # Words whose scores a Python worker remembers between groups of texts, and texts in a group.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 TEXTS_AT_ONCE = 64
 
 
