@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,13 +22,17 @@ from pyspark.sql import functions as F
 # How byte-level vocabularies cut a text into pieces before merging.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Pieces whose ids a Python worker remembers, and the longest piece it remembers.
-REMEMBERED_PIECES = 300_000
-REMEMBERED_LENGTH = 64
+# Words whose ids a Python worker remembers between groups of texts, and texts in a group.
+REMEMBERED_WORDS = 600_000
+TEXTS_AT_ONCE = 200
+
+# Pieces of at most this many bytes are merged side by side; a power of two.
+SHORT = 16
 
 DOUBLE_SPACE = re.compile(r"\s\s")
 
 _NO_PAIR = 1 << 100
+NO_RANK = 1 << 40
 
 
 def byte_letters() -> dict[str, int]:
@@ -53,15 +57,71 @@ class Vocabulary:
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[ids[left] << 20 | ids[right]] = rank << 20 | ids[left + right]
+        found = sorted(self.merges.items())
+        self.pairs = np.array([pair for pair, _ in found] + [1 << 62])
+        self.ranks = np.array([merge >> 20 for _, merge in found] + [NO_RANK])
+        self.merged = np.zeros(len(found), np.int64)
+        self.merged[self.ranks[:-1]] = [merge & 0xFFFFF for _, merge in found]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of = [b""] * (1 + max([*ids.values(), *self.added.values()]))
-        self.ids = list(range(len(self.bytes_of)))  # one int object for each id, shared by all pieces
         for token, i in ids.items():
             self.bytes_of[i] = bytes(letters[c] for c in token)
         for token, i in self.added.items():
             self.bytes_of[i] = token.encode()
 
 
+def merge_short_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> Iterator[bytes]:
+    """The ids (as bytes of 32-bit integers) of many pieces of at most ``SHORT`` bytes, all merged side by side: row i of each
+    array belongs to piece i, and ``tree`` holds a segment tree in each row."""
+    count = len(pieces)
+    letters = np.frombuffer(b"".join(p.ljust(SHORT, b"\0") for p in pieces), np.uint8).reshape(count, SHORT)
+    lengths = np.array([len(p) for p in pieces])
+    # One more column, always -1, stands for what lies before the first and after the last symbol.
+    symbols = np.full((count, SHORT + 1), -1)
+    inside = np.arange(SHORT) < lengths[:, None]
+    symbols[:, :SHORT][inside] = np.array(vocabulary.byte_ids)[letters[inside]]
+    before = np.tile(np.arange(-1, SHORT), (count, 1))
+    after = np.tile(np.arange(1, SHORT + 1), (count, 1))
+    after[after >= lengths[:, None]] = SHORT
+
+    def leaf(left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        pair = np.where((left < 0) | (right < 0), -1, left << 20 | right)
+        at = np.searchsorted(vocabulary.pairs, pair)
+        return np.where(vocabulary.pairs[at] == pair, vocabulary.ranks[at] * SHORT + place, NO_RANK * SHORT)
+
+    tree = np.full((count, 2 * SHORT), NO_RANK * SHORT)
+    tree[:, SHORT:] = leaf(symbols[:, :-1], symbols[:, 1:], np.arange(SHORT))
+    node = SHORT
+    while node > 1:
+        tree[:, node // 2:node] = np.minimum(tree[:, node:2 * node:2], tree[:, node + 1:2 * node:2])
+        node //= 2
+    rows = np.arange(count)
+
+    def put(rows: np.ndarray, place: np.ndarray, value: np.ndarray | int) -> None:
+        node = SHORT + place
+        tree[rows, node] = value
+        for _ in range(SHORT.bit_length() - 1):
+            node = node >> 1
+            tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+
+    while len(rows := rows[tree[rows, 1] < NO_RANK * SHORT]):
+        rank, i = np.divmod(tree[rows, 1], SHORT)
+        gone = after[rows, i]
+        following, start = after[rows, gone], before[rows, i]
+        merged = symbols[rows, i] = vocabulary.merged[rank]
+        symbols[rows, gone] = -1
+        after[rows, i] = following
+        before[rows, following] = i
+        put(rows, gone, NO_RANK * SHORT)
+        put(rows, i, leaf(merged, symbols[rows, following], i))
+        has = start >= 0
+        put(rows[has], start[has], leaf(symbols[rows[has], start[has]], merged[has], start[has]))
+    left = symbols >= 0
+    ends = (4 * left.sum(axis=1).cumsum()).tolist()
+    ids = symbols[left].astype(np.int32).tobytes()
+    return (ids[a:b] for a, b in zip([0, *ends], ends))
+
+
 def merge_piece(piece: bytes, vocabulary: Vocabulary) -> list[int]:
     """The ids of one piece: merge the leftmost pair of lowest rank until none is left.
 
@@ -116,61 +176,60 @@ def merge_piece(piece: bytes, vocabulary: Vocabulary) -> list[int]:
     return [s for s in symbols if s >= 0]
 
 
-class Pieces(dict):
-    """Ids of a piece, computed when first asked for."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(map(self.vocabulary.ids.__getitem__, merge_piece(piece.encode(), self.vocabulary)))
-        if len(piece) <= REMEMBERED_LENGTH:
-            self[piece] = ids
-        return ids
-
-
 class Encoder(dict):
-    """Ids of whole texts; as a dict, the ids of what follows a single space.
+    """Ids of whole texts; as a dict, the ids (as bytes of 32-bit integers) of what follows a single space.
 
     A single space between two other characters always begins a piece. So a text without
     double white space is cut at its spaces, and the ids of most words with their signs are
-    remembered.
+    remembered. Words that a group of texts brings in are merged together.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
-        self.ids_of = Pieces(vocabulary)
         self.pieces = regex.compile(PIECES)
         added = "|".join(regex.escape(t) for t in sorted(vocabulary.added, key=len, reverse=True))
         self.added = regex.compile(f"({added})") if added else None
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple(self.merged(" " + word))
-        if len(word) <= REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
-
-    def merged(self, part: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.ids_of.__getitem__, self.pieces.findall(part)))
-
-    def encode(self, text: str) -> np.ndarray:
-        if len(self) + len(self.ids_of) > REMEMBERED_PIECES:
-            self.clear()
-            self.ids_of.clear()
-        parts = self.added.split(text) if self.added else [text]
-        ids: list[int] = []
-        for i, part in enumerate(parts):
-            if i % 2:
-                ids.append(self.vocabulary.added[part])
-            elif DOUBLE_SPACE.search(part):
-                ids.extend(self.merged(part))
-            else:
-                start, *words = part.split(" ")
-                ids.extend(self.merged(start))
-                ids.extend(chain.from_iterable(map(self.__getitem__, words)))
-        return np.array(ids, dtype=np.int32)
+    def merged(self, parts: list[str]) -> Iterator[bytes]:
+        """The ids of parts of texts, as bytes of 32-bit integers."""
+        # An ASCII word after a space is one piece, which spares the pattern.
+        cut = {p: self.pieces.findall(p) for p in parts if not (p[:1] == " " and p.isascii() and p[1:].isalpha())}
+        pieces = {p for p in parts if p not in cut}.union(*cut.values())
+        encoded = {p: p.encode() for p in pieces}
+        short = [p for p, b in encoded.items() if len(b) <= SHORT]
+        ids = {p: np.array(merge_piece(b, self.vocabulary), np.int32).tobytes()
+               for p, b in encoded.items() if len(b) > SHORT}
+        for i in range(0, len(short), 10_000):
+            some = short[i:i + 10_000]
+            ids.update(zip(some, merge_short_pieces([encoded[p] for p in some], self.vocabulary)))
+        return (b"".join(map(ids.__getitem__, cut[p])) if p in cut else ids[p] for p in parts)
+
+    def encode_all(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            if len(self) > REMEMBERED_WORDS:
+                self.clear()
+            # Each text as parts: added tokens at odd places, other text between them.
+            split = [self.added.split(t or "") if self.added else [t or ""]
+                     for t in texts[start:start + TEXTS_AT_ONCE]]
+            words = [[None if i % 2 or DOUBLE_SPACE.search(part) else part.split(" ") for i, part in enumerate(own)]
+                     for own in split]
+            unknown = {w for own in words for part in own if part for w in part[1:] if w not in self}
+            self.update(zip(unknown, self.merged([" " + w for w in unknown])))
+            whole = {part[0] if part else text: () for own, parts in zip(words, split)
+                     for i, (part, text) in enumerate(zip(own, parts)) if not i % 2}
+            whole = dict(zip(whole, self.merged(list(whole))))
+            for own, parts in zip(words, split):
+                ids: list[bytes] = []
+                for i, (part, text) in enumerate(zip(own, parts)):
+                    if i % 2:
+                        ids.append(np.int32(self.vocabulary.added[text]).tobytes())
+                    elif part is None:
+                        ids.append(whole[text])
+                    else:
+                        ids.append(whole[part[0]])
+                        ids.extend(map(self.__getitem__, part[1:]))
+                yield np.frombuffer(b"".join(ids), np.int32)
 
 
 _ENCODERS: dict[int, Encoder] = {}
@@ -185,6 +244,11 @@ def _encoder(source: str) -> Encoder:
     return _ENCODERS[key]
 
 
+@cache
+def _token_bytes(source: str) -> list[bytes]:
+    return Vocabulary(source).bytes_of
+
+
 def read_vocabulary(path: str) -> str:
     """The text of a tokenizer's JSON file, read once where the job is planned."""
     with open(path, encoding="utf-8") as file:
@@ -202,7 +266,7 @@ def token_ids(text: Column, vocabulary: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(vocabulary)
         for texts in batches:
-            yield pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
+            yield pd.Series(list(encoder.encode_all(list(texts))), dtype=object)
 
     return encode(text)
 
@@ -216,7 +280,7 @@ def decoded_text(ids: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = _encoder(vocabulary).vocabulary.bytes_of
+        table = _token_bytes(vocabulary)
         known = range(len(table))
 
         def one(row) -> str:

@@ -17,7 +17,7 @@ TEXTS = ["", " ", "a", "Two  spaces\n\n and\tmore ", "naïve 東京 😀", "<|en
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from([*TEXTS[:7], "the", " ", "'s", "é", "\n", " ", "ing", "7"]), max_size=12).map("".join))
 def test_ids_equal_those_of_the_library(text):
-    assert ENCODER.encode(text).tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+    assert next(ENCODER.encode_all([text])).tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
 def test_round_trip_with_odd_rows(spark):
