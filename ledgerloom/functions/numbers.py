@@ -21,6 +21,13 @@ def truncate_toward_zero(num: Column) -> Column:
     return num.try_cast("int")
 
 
+def text_number(text: Column) -> Column:
+    """What a text says if all of it is a decimal number, else null. A plain cast would also
+    take '1.1d' and 'NaN'."""
+    is_number = text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    return F.when(is_number, F.trim(text).try_cast("double"))
+
+
 def print_number(num: Column) -> Column:
     """A number printed shortest: 1.10 gives '1.1' and 2.0 gives '2'."""
     whole = (num == F.floor(num)) & (F.abs(num) < F.lit(1e15))

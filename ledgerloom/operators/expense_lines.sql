@@ -1,8 +1,7 @@
--- Complete expense lines from row 19: A (numeric), B, D and G present.
+-- Complete expense lines from row 19: A (a number, or a text that is one), B, D and G present.
 WITH r AS (
   SELECT workbook_id, row_no,
          max(CASE WHEN col_no = 1 THEN text END) AS a,
-         max(CASE WHEN col_no = 1 THEN num END) AS a_num,
          max(CASE WHEN col_no = 2 THEN text END) AS b,
          max(CASE WHEN col_no = 4 THEN text END) AS d,
          max(CASE WHEN col_no = 7 THEN text END) AS u,
@@ -11,6 +10,6 @@ WITH r AS (
   GROUP BY workbook_id, row_no
 )
 SELECT workbook_id, row_no, a AS expense_no, b AS company, d AS name,
-       CAST(u_num AS DECIMAL(38,10)) AS cost, CAST(trunc(a_num) AS INTEGER) AS sub_no
+       CAST(u_num AS DECIMAL(38,10)) AS cost, CAST(trunc(TRY_CAST(a AS DOUBLE)) AS INTEGER) AS sub_no
 FROM r WHERE a IS NOT NULL AND b IS NOT NULL AND d IS NOT NULL AND u IS NOT NULL
-  AND a_num IS NOT NULL
+  AND regexp_full_match(a, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import layouts as L
 from ledgerloom.functions import truncate_toward_zero, to_decimal
-from ledgerloom.functions.numbers import COST, RATE
+from ledgerloom.functions.numbers import COST, RATE, text_number
 from ledgerloom.sources.cells import region
 
 
@@ -27,27 +27,30 @@ def subtask_lines(cells: DataFrame) -> DataFrame:
 
 def _cost_lines(cells: DataFrame, sheet: str, first_row: int, cols: dict,
                 number: str) -> DataFrame:
-    rows = region(cells, sheet, first_row, cols, numeric=["a", "cost"])
+    rows = region(cells, sheet, first_row, cols, numeric=["cost"])
+    outline = text_number(F.col("a"))
     complete = (F.col("a").isNotNull() & F.col("b").isNotNull() & F.col("d").isNotNull()
-                & F.col("cost").isNotNull() & F.col("a_num").isNotNull())
+                & F.col("cost").isNotNull() & outline.isNotNull())
     return rows.filter(complete).select(
         "workbook_id", "row_no",
         F.col("a").alias(number),
         F.col("b").alias("company"),
         F.col("d").alias("name"),
         to_decimal(F.col("cost_num"), COST).alias("cost"),
-        truncate_toward_zero(F.col("a_num")).alias("sub_no"),
+        truncate_toward_zero(outline).alias("sub_no"),
     )
 
 
 def travel_lines(cells: DataFrame) -> DataFrame:
-    """Complete travel lines (A, B, D and U present, A a number). cost is null when U
+    """Complete travel lines (A, B, D and U present, A a number or a text
+    that is one). cost is null when U
     holds text."""
     return _cost_lines(cells, L.TRAVEL_SHEET, L.TRAVEL_FIRST_ROW, L.TRAVEL_COLS, "travel_no")
 
 
 def expense_lines(cells: DataFrame) -> DataFrame:
-    """Complete expense lines (A, B, D and G present, A a number). cost is null when G
+    """Complete expense lines (A, B, D and G present, A a number or a text
+    that is one). cost is null when G
     holds text."""
     return _cost_lines(cells, L.EXPENSES_SHEET, L.EXPENSES_FIRST_ROW, L.EXPENSES_COLS,
                        "expense_no")

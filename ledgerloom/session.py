@@ -29,19 +29,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Checkpoints and run folders live there so that every executor can reach them. When the
-    setting is absent and the session runs in local mode, a fresh local folder is used;
-    on a cluster the setting is required.
+    setting is absent and the session runs in local mode, the session's checkpoint folder is
+    used, or a fresh local one; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="ledgerloom-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="ledgerloom-"))
+    return (root or sc.getCheckpointDir()).rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:

@@ -3,8 +3,8 @@
 The files are listed and read by Spark (``binaryFile``); each file is decoded inside a
 task by ``mapInPandas``, so files spread over the cluster and a file never passes through
 the driver. A workbook is a zip archive of XML parts: the sheet list, the shared strings
-and one XML part per sheet. Cells are streamed out of each sheet part without building
-the sheet in memory.
+and one XML part per sheet. Cells are streamed out of each sheet part, whatever its size,
+without building the sheet in memory.
 """
 
 from __future__ import annotations
@@ -12,11 +12,15 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import islice
+from typing import IO
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CELL_SCHEMA = T.StructType([
@@ -24,16 +28,20 @@ CELL_SCHEMA = T.StructType([
     T.StructField("row_no", T.IntegerType()), T.StructField("col_no", T.IntegerType()),
     T.StructField("text", T.StringType()), T.StructField("num", T.DoubleType()),
 ])
-# Largest decompressed size of one workbook part that is decoded; larger parts are
-# skipped so that a malformed or hostile archive cannot exhaust a task's memory.
-MAX_PART_BYTES = 1 << 30
-WORKBOOK_GLOB = "*.xls[xm]"
+WORKBOOK_GLOB = "*.[xX][lL][sS][xXmM]"
+
+# Cells handed on at a time, so that a large workbook is never held whole.
+CELLS_AT_ONCE = 50_000
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
 
+# What the decoder raises for files that are damaged or no workbooks.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, NotImplementedError, RuntimeError,
+              ValueError)
+
 
 def column_number(letters: str) -> int:
     """Excel column letters as a number from 1 (A = 1, Z = 26, AA = 27)."""
@@ -50,23 +58,24 @@ def print_number(value: float) -> str:
     return repr(value)
 
 
+def _text(node: ET.Element) -> str:
+    """The text of a string, without the reading aids (phonetic runs) beside it."""
+    aids = {t for aid in node.iter(f"{_MAIN}rPh") for t in aid.iter(f"{_MAIN}t")}
+    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t") if t not in aids)
+
+
 def _read(zf: zipfile.ZipFile, name: str) -> bytes | None:
-    try:
-        info = zf.getinfo(name)
-    except KeyError:
-        return None
-    if info.file_size > MAX_PART_BYTES:
-        return None
-    return zf.read(info)
+    return zf.read(name) if name in zf.namelist() else None
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    data = _read(zf, "xl/sharedStrings.xml")
-    if data is None:
-        return []
-    out = []
-    for si in ET.fromstring(data).iter(f"{_MAIN}si"):
-        out.append("".join(t.text or "" for t in si.iter(f"{_MAIN}t")))
+    name, out = "xl/sharedStrings.xml", []
+    if name in zf.namelist():
+        with zf.open(name) as part:
+            for _, node in ET.iterparse(part):
+                if node.tag == f"{_MAIN}si":
+                    out.append(_text(node))
+                    node.clear()
     return out
 
 
@@ -93,7 +102,7 @@ def _cell_value(c: ET.Element, strings: list[str]) -> tuple[str | None, float |
     v = c.find(f"{_MAIN}v")
     if kind == "inlineStr":
         node = c.find(f"{_MAIN}is")
-        text = None if node is None else "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+        text = None if node is None else _text(node)
         return (text or None), None
     if v is None or v.text is None:
         return None, None
@@ -112,44 +121,79 @@ def _cell_value(c: ET.Element, strings: list[str]) -> tuple[str | None, float |
     return print_number(num), num
 
 
+def _sheet_cells(part: IO[bytes], strings: list[str]) -> Iterator[tuple]:
+    """(row, column, text, number) of every non-empty cell. A row or cell that names no
+    position follows the one before it."""
+    row = column = 0
+    for event, node in ET.iterparse(part, events=("start", "end")):
+        if node.tag == f"{_MAIN}row":
+            if event == "start":
+                row, column = int(node.get("r") or row + 1), 0
+            else:
+                node.clear()
+        elif node.tag == f"{_MAIN}c" and event == "end":
+            place = _REF.fullmatch(node.get("r") or "")
+            column = column_number(place.group(1)) if place else column + 1
+            text, num = _cell_value(node, strings)
+            if text is not None:
+                yield int(place.group(2)) if place else row, column, text, num
+            node.clear()
+
+
 def decode_workbook(workbook_id: str, content: bytes) -> Iterator[tuple]:
-    """Every non-empty cell of one workbook; nothing when the file is not a workbook."""
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-    except zipfile.BadZipFile:
-        return
-    with zf:
+    """Every non-empty cell of one workbook. Raises one of ``UNREADABLE`` where the file is no
+    workbook or is damaged."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
         strings = _shared_strings(zf)
         for name, path in _sheet_parts(zf):
-            data = _read(zf, path)
-            if data is None:
-                continue
-            for _, c in ET.iterparse(io.BytesIO(data)):
-                if c.tag != f"{_MAIN}c":
-                    continue
-                m = _REF.fullmatch(c.get("r", ""))
-                if m is not None:
-                    text, num = _cell_value(c, strings)
-                    if text is not None:
-                        yield (workbook_id, name, int(m.group(2)), column_number(m.group(1)),
-                               text, num)
-                c.clear()
+            if path in zf.namelist():
+                with zf.open(path) as part:
+                    for cell in _sheet_cells(part, strings):
+                        yield workbook_id, name, *cell
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in CELL_SCHEMA.fields]
     for files in batches:
         for path, content in zip(files["path"], files["content"]):
-            rows = list(decode_workbook(path, bytes(content)))
-            if rows:
-                yield pd.DataFrame(rows, columns=cols)
+            if _problem(content) is None:
+                cells = decode_workbook(path, content)
+                while rows := list(islice(cells, CELLS_AT_ONCE)):
+                    yield pd.DataFrame(rows, columns=cols)
+
+
+def _problem(content: bytes) -> str | None:
+    """Why a file can't be decoded, or null: a damaged file gives no cells, not some."""
+    try:
+        for _ in decode_workbook("", content):
+            pass
+    except UNREADABLE as error:
+        return f"{type(error).__name__}: {error}"
+    return None
+
+
+def unreadable_workbooks(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB) -> DataFrame:
+    """The files under ``folder`` that have a workbook's name but can't be decoded, such as lock
+    files and files cut short: workbook_id and problem. Spark reads no files of zero bytes, so those
+    are not named."""
+
+    @F.pandas_udf("string")
+    def problem(contents: pd.Series) -> pd.Series:
+        return pd.Series([_problem(c) for c in contents], dtype=object)
+
+    return _workbook_files(spark, folder, glob).select(
+        F.col("path").alias("workbook_id"), problem("content").alias("problem")).filter("problem IS NOT NULL")
+
+
+def _workbook_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true").load(folder))
 
 
 def workbook_cells(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB) -> DataFrame:
     """The cell table of every workbook under ``folder`` (recursively) whose file name
     matches ``glob``. ``workbook_id`` is the file's URI."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(folder))
+    files = _workbook_files(spark, folder, glob)
     # Files are packed into read partitions of at most spark.sql.files.maxPartitionBytes
     # (a larger file is a partition of its own), which bounds each Arrow batch handed to
     # the decoder.
@@ -158,8 +202,6 @@ def workbook_cells(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB)
 
 def workbook_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The upload folder's files with name, modification time and size."""
-    from pyspark.sql import functions as F
-
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return files.select(F.col("path").alias("workbook_id"),
                         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),

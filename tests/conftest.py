@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -22,8 +21,6 @@ def spark():
                .config("spark.ui.enabled", "false"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if session.conf.get("spark.checkpoint.dir", None) is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerloom-test-"))
     yield session
 
 

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from ledgerloom.sources.workbooks import workbook_cells, workbook_listing
+from ledgerloom.sources.workbooks import unreadable_workbooks, workbook_cells, workbook_listing
 from tests.xlsx import write_xlsx
 
 
@@ -40,3 +40,18 @@ def test_round_trip_and_cell_kinds(spark):
     ])
     listing = {os.path.basename(r.workbook_id) for r in workbook_listing(spark, folder).collect()}
     assert listing == {"a.xlsm", "b.xlsx", "notes.pdf", "~$lock.xlsm"}
+
+
+def test_names_positions_and_damaged_files(spark, tmp_path):
+    # Made-up rows and cells that name no position, and a string with a reading aid.
+    raw = {"S": '<row><c><v>1</v></c><c r="D2" t="inlineStr"><is><t>tea</t><rPh><t>cha</t></rPh></is></c><c><v>2</v></c></row>'
+                '<row><c><v>3</v></c></row>'}
+    write_xlsx(str(tmp_path / "UPPER.XLSX"), {"S": [(1, 1, "x")]}, raw)
+    whole = (tmp_path / "UPPER.XLSX").read_bytes()
+    (tmp_path / "cut.xlsx").write_bytes(whole[:len(whole) // 2])
+    (tmp_path / "lock.xlsm").write_bytes(b"someone")
+    cells = workbook_cells(spark, str(tmp_path)).collect()
+    assert sorted((r.row_no, r.col_no, r.text) for r in cells) == [
+        (1, 1, "x"), (2, 1, "1"), (2, 4, "tea"), (2, 5, "2"), (3, 1, "3")]
+    bad = {r.workbook_id.rsplit("/", 1)[1] for r in unreadable_workbooks(spark, str(tmp_path)).collect()}
+    assert bad == {"cut.xlsx", "lock.xlsm"}
