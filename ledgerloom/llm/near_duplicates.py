@@ -6,8 +6,9 @@ Texts are compared as sets of word shingles. The work runs over ever fewer texts
    and from them one key for each band of minima. Texts with the same words share one class.
 2. Classes that share a band key are candidates. Each links to the smallest class of its
    bucket if their sketches agree well enough and their full shingle sets confirm it.
-3. Buckets whose members still lie in different components compare those members, too, so
-   a link counts whichever class happened to be the smallest.
+3. Members that lie outside the component of their bucket's head try other members of
+   the bucket, and in the end all that are in other components, so a link counts whichever class
+   happened to be the smallest. Sets whose sizes differ too much are never compared.
 
 No step gathers a bucket in one place, and no bucket is capped.
 """
@@ -28,6 +29,9 @@ from ledgerloom.plans.materialize import materialize
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
+# Rounds in which unlinked members of a bucket try another of its members before they try all.
+OTHER_HEADS = 2
+
 # Words whose hashes a Python worker remembers.
 REMEMBERED_WORDS = 300_000
 
@@ -156,11 +160,11 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     found = materialize(rows.select("doc_id", sketches(F.col("text"), likeness).alias("s"))
                         .select("doc_id", "s.*"))
     classes = materialize(found.filter("words IS NOT NULL AND doc_id IS NOT NULL").groupBy("words")
-                          .agg(F.min(F.struct("doc_id", "bands", "minima")).alias("first"))
+                          .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "minima")).alias("first"))
                           .select("words", "first.*"))
 
-    keyed = classes.select("doc_id", F.explode("bands").alias("band"))
-    buckets = (keyed.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n"))
+    keyed = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    buckets = (keyed.groupBy("band").agg(F.min(F.struct("doc_id", "n_shingles")).alias("head"), F.count("*").alias("n"))
                .filter("n > 1").select("band", "head"))
     members = materialize(keyed.join(buckets, "band"))
 
@@ -179,16 +183,37 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                 .filter(_sets_agree(F.col("a"), F.col("text_a"), F.col("text_b"), likeness))
                 .select("a", "b"))
 
-    links = materialize(confirmed(members.filter("doc_id <> head")
-                                  .select(F.col("head").alias("a"), F.col("doc_id").alias("b"))))
+    def alike(a: Column, b: Column) -> Column:
+        """Whether sets of these sizes can be alike enough at all."""
+        return 100 * F.least(a, b) >= likeness.percent * F.greatest(a, b)
+
+    links = materialize(confirmed(
+        members.filter((F.col("doc_id") != F.col("head.doc_id")) & alike(F.col("n_shingles"), F.col("head.n_shingles")))
+        .select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"))))
     groups = connected_components(links)
 
-    # Members outside the component of their bucket's head meet all members of other components.
-    placed = materialize(_with_component(members, groups, "doc_id", "component"))
-    heads = _with_component(placed.select("head").distinct(), groups, "head", "head_component")
-    apart = placed.join(heads, "head").filter("component <> head_component").select(
-        "band", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
-    pairs = (apart.join(placed.filter("doc_id <> head"), "band").filter("component <> component_a")
+    # Members outside the component of their bucket's head meet another member of each bucket,
+    # picked by a hash, so that most of them find their group in linear work.
+    for turn in range(OTHER_HEADS):
+        placed = materialize(_with_component(members.drop("head"), groups, "doc_id", "component"))
+        heads = placed.groupBy("band").agg(F.min_by(F.struct("doc_id", "n_shingles", "component"), F.xxhash64(
+            "band", "doc_id", F.lit(turn))).alias("head"))
+        pairs = placed.join(heads, "band").filter(
+            (F.col("component") != F.col("head.component")) & alike(F.col("n_shingles"), F.col("head.n_shingles")))
+        more = materialize(confirmed(pairs.select(F.least("doc_id", "head.doc_id").alias("a"),
+                                                  F.greatest("doc_id", "head.doc_id").alias("b"))))
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        groups = connected_components(links)
+
+    # Those that are still apart from the head meet all members of other components.
+    placed = materialize(_with_component(members.select("band", "doc_id", "n_shingles"), groups, "doc_id", "component"))
+    heads = placed.groupBy("band").agg(F.min_by("component", "doc_id").alias("head_component"))
+    apart = placed.join(heads, "band").filter("component <> head_component").select(
+        "band", F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("component").alias("component_a"))
+    pairs = (apart.join(placed, "band").filter((F.col("component") != F.col("component_a"))
+                                               & alike(F.col("n_shingles"), F.col("size_a")))
              .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")))
     more = materialize(confirmed(pairs))
     if not more.isEmpty():
