@@ -7,6 +7,8 @@ folder and start from the stored state the given tables describe (``file_registe
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,13 @@ from ledgerloom.operators.lines import (
 )
 from ledgerloom.operators.master import company_master as company_master_op
 from ledgerloom.operators.master import validate_master
-from ledgerloom.operators.profile import workbook_profile
+from ledgerloom.operators.profile import header_cells, workbook_profile
 from ledgerloom.operators.rates import latest_rates as latest_rates_op
 from ledgerloom.operators.rates import rate_company_check as rate_company_check_op
 from ledgerloom.plans import analytics, reports
+from ledgerloom.plans.file_load import (
+    budget_change, keep_rate_history, load_workbook_files as load_files, stored_costs,
+)
 from ledgerloom.plans.materialize import materialize
 from ledgerloom.plans.mod_load import ModLoad
 from ledgerloom.plans.rate_load import RateLoad
@@ -37,7 +42,7 @@ from ledgerloom.session import new_run_folder
 from ledgerloom.sinks.reports import read_csv_report, write_csv_report
 from ledgerloom.sinks.store import TableStore
 from ledgerloom.sources import cells as cell_ops
-from ledgerloom.sources.tables import ProjectTables
+from ledgerloom.sources.tables import ProjectTables, read_table
 
 
 def _tables(spark: SparkSession, folder: str) -> ProjectTables:
@@ -162,11 +167,11 @@ def late_arrivals(spark: SparkSession, folder: str, days: int = 30) -> DataFrame
 # -- extraction from the cell table ------------------------------------------------------
 
 def mod_header(spark: SparkSession, folder: str) -> DataFrame:
-    return mod_header_op(workbook_profile(_tables(spark, folder).cells))
+    return mod_header_op(workbook_profile(header_cells(_tables(spark, folder).cells)))
 
 
 def rate_header(spark: SparkSession, folder: str) -> DataFrame:
-    return rate_header_op(workbook_profile(_tables(spark, folder).cells))
+    return rate_header_op(workbook_profile(header_cells(_tables(spark, folder).cells)))
 
 
 def subtask_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,17 +196,34 @@ def level_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 class _Labor:
     """The labor sheet of every workbook, priced, without regard to load status. The
-    per-workbook profile and the long-form hours are written once and reused."""
+    per-workbook profile and the long-form hours are written once, when first needed."""
 
     def __init__(self, spark, folder):
-        cells = _tables(spark, folder).cells
-        profile = materialize(workbook_profile(cells))
-        self.roster = roster_op(cells, profile)
-        self.items = materialize(work_items_op(labor_rows(cells, profile)))
-        self.hours = materialize(
-            staff_hours_op(labor_hour_cells(cells, self.items, self.roster)))
-        self.staff_cost = staff_cost_op(self.hours)
-        self.company_cost = company_cost_op(self.staff_cost)
+        self.cells = _tables(spark, folder).cells
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return materialize(workbook_profile(self.cells.filter(F.col("sheet") == L.LABOR_SHEET)))
+
+    @cached_property
+    def roster(self) -> DataFrame:
+        return roster_op(self.cells, self.profile)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return materialize(work_items_op(labor_rows(self.cells, self.profile)))
+
+    @cached_property
+    def hours(self) -> DataFrame:
+        return materialize(staff_hours_op(labor_hour_cells(self.cells, self.items, self.roster)))
+
+    @cached_property
+    def staff_cost(self) -> DataFrame:
+        return staff_cost_op(self.hours)
+
+    @cached_property
+    def company_cost(self) -> DataFrame:
+        return company_cost_op(self.staff_cost)
 
 
 def labor_roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,7 +279,8 @@ def ingest_mods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_mods(spark: SparkSession, folder: str) -> DataFrame:
-    d = _mod_load(spark, folder, "mods").duplicates
+    t = _tables(spark, folder)
+    d = ModLoad(t, _store(spark, "mods"), profile=workbook_profile(header_cells(t.cells))).duplicates
     return d.select("workbook_id", "proj_no", "task_no", "event_no", "duplicate", "original")
 
 
@@ -406,7 +429,7 @@ def ingest_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_company_check(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    header = rate_header_op(workbook_profile(t.cells))
+    header = rate_header_op(workbook_profile(header_cells(t.cells)))
     return rate_company_check_op(header, validate_master(t.companies))
 
 
@@ -435,7 +458,7 @@ def rate_log_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def level_rate_card(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    header = rate_header_op(workbook_profile(t.cells))
+    header = rate_header_op(workbook_profile(header_cells(t.cells)))
     checked = rate_company_check_op(header, validate_master(t.companies))
     return lookups.level_rate_card(level_rates_op(t.cells), checked)
 
@@ -487,3 +510,49 @@ def subtask_cost_by_company(spark: SparkSession, folder: str) -> DataFrame:
 def rate_sheet_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each mod's pricing the stored rate history can confirm."""
     return lookups.rate_sheet_coverage(labor_rate_drift(spark, folder))
+
+
+# -- uploaded files ----------------------------------------------------------------------
+
+def load_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode and load every uploaded workbook file; one row per file."""
+    return load_files(read_table(spark, folder, "workbook_uploads"), _tables(spark, folder),
+                      _store(spark, "uploads"))
+
+
+def current_rates_after_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Everybody's current rate after two further loads into a lasting rate history."""
+    t, store = _tables(spark, folder), _store(spark, "rates")
+    keep_rate_history(t, store)
+    RateLoad(t, store).write()
+    load_files(read_table(spark, folder, "workbook_uploads"), t, store)
+    return reports.current_rate_sheet(store.read("staff"), t.companies, t.company_classes, store.read("files"))
+
+
+def budget_change_by_upload(spark: SparkSession, folder: str) -> DataFrame:
+    """How uploaded mods change the budget that an earlier load stored."""
+    t, store = _tables(spark, folder), _store(spark, "budget")
+    ModLoad(t, store).write()
+    return budget_change(store, load_files(read_table(spark, folder, "workbook_uploads"), t, store))
+
+
+# -- planning ----------------------------------------------------------------------------
+
+def reprice_mods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mod's labor at people's current stored rates."""
+    load = _mod_load(spark, folder, "mods")
+    return analytics.reprice_mods(load.staff_cost, load.admitted, latest_rates_op(load.tables.staff_rate_log))
+
+
+def monthly_budget_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly and cumulative budget per task."""
+    _, store = _stored_mod_load(spark, folder, COSTS + ["events"])
+    return analytics.monthly_budget_plan(store.read("events"), stored_costs(store))
+
+
+def unknown_company_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Company names that loads refuse, with the cost at stake and the most similar known name."""
+    load, rates = _mod_load(spark, folder, "mods"), _rate_load(spark, folder, "rates")
+    lines = lookups.company_lookup(load.company_cost, load.travel_lines, load.expense_lines, load.master)
+    return analytics.unknown_company_suggestions(
+        lines.filter("NOT matched"), rates.status.filter("status = 'unknown_company'"), load.master)

@@ -26,8 +26,8 @@ def labor_rate_drift(roster: DataFrame, header: DataFrame, staff: DataFrame,
                      master: CompanyMaster) -> DataFrame:
     """Each priced staff column of a mod against the stored rate effective at its start.
 
-    The history is first reduced to one rate per name, company and date, so the as-of join
-    fans out by a person's rate dates at one company, never by raw rows.
+    The history is first reduced to one rate per name, company and date. The effective rate is
+    looked up once per person, company and start date, however many mods share them.
     """
     cols = roster.filter(F.col("staff").isNotNull() & F.col("rate").isNotNull()).join(
         header.select("workbook_id", "start_date"), "workbook_id")
@@ -36,11 +36,11 @@ def labor_rate_drift(roster: DataFrame, header: DataFrame, staff: DataFrame,
         "master_name")
     dated = staff.groupBy(F.col("name").alias("staff"), "company_id", "effective_date").agg(
         F.max("rate").alias("stored_rate"))
-    cand = cols.join(dated, ["staff", "company_id"], "left").filter(
-        F.col("effective_date").isNull() | (F.col("effective_date") <= F.col("start_date")))
-    best = cand.groupBy("workbook_id", "col_no").agg(
+    key = ["staff", "company_id", "start_date"]
+    best = cols.select(*key).distinct().join(dated, ["staff", "company_id"]).filter(
+        F.col("effective_date") <= F.col("start_date")).groupBy(*key).agg(
         F.max(F.struct("effective_date", "stored_rate")).alias("best"))
-    out = cols.join(best, ["workbook_id", "col_no"], "left")
+    out = cols.join(best, key, "left")
     stored = F.col("best.stored_rate")
     status = (F.when(F.col("company_id").isNull(), F.lit("no_company"))
               .when(stored.isNull(), F.lit("no_rate"))

@@ -8,6 +8,9 @@ costs no more than others.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,22 @@ def _at(sheet: str, row: int, col: int):
     return (F.col("sheet") == sheet) & (F.col("row_no") == row) & (F.col("col_no") == col)
 
 
+def _header_spots() -> dict:
+    return {
+        "c1": _at(L.SETUP_SHEET, 1, L.SETUP_TEXT_COL),
+        "c2": _at(L.SETUP_SHEET, 2, L.SETUP_TEXT_COL),
+        "c3": _at(L.SETUP_SHEET, 3, L.SETUP_TEXT_COL),
+        "b4": _at(L.RATES_SHEET, L.RATE_COMPANY_ROW, L.RATE_HEADER_COL),
+        "b5": _at(L.RATES_SHEET, L.RATE_DATE_ROW, L.RATE_HEADER_COL),
+    }
+
+
+def header_cells(cells: DataFrame) -> DataFrame:
+    """The cells that hold header texts. A profile of them is enough to read headers, and the
+    filter reaches the Parquet scan."""
+    return cells.filter(reduce(or_, _header_spots().values()))
+
+
 def workbook_profile(cells: DataFrame) -> DataFrame:
     """Columns: workbook_id, has_setup, has_labor, has_travel, has_expenses, has_rates,
     end_col (first '-' in labor row 8 within A..Z), dot_row (first '.' in labor column C
@@ -40,16 +59,6 @@ def workbook_profile(cells: DataFrame) -> DataFrame:
     )
     # Header texts come from five fixed cells, so only those few rows reach the string
     # aggregate; the pass over all cells above stays a hash aggregate of flags and numbers.
-    spots = {
-        "c1": _at(L.SETUP_SHEET, 1, L.SETUP_TEXT_COL),
-        "c2": _at(L.SETUP_SHEET, 2, L.SETUP_TEXT_COL),
-        "c3": _at(L.SETUP_SHEET, 3, L.SETUP_TEXT_COL),
-        "b4": _at(L.RATES_SHEET, L.RATE_COMPANY_ROW, L.RATE_HEADER_COL),
-        "b5": _at(L.RATES_SHEET, L.RATE_DATE_ROW, L.RATE_HEADER_COL),
-    }
-    any_spot = None
-    for cond in spots.values():
-        any_spot = cond if any_spot is None else any_spot | cond
-    texts = cells.filter(any_spot).groupBy("workbook_id").agg(
-        *[F.max(F.when(cond, F.col("text"))).alias(name) for name, cond in spots.items()])
+    texts = header_cells(cells).groupBy("workbook_id").agg(
+        *[F.max(F.when(cond, F.col("text"))).alias(name) for name, cond in _header_spots().items()])
     return flags.join(texts, "workbook_id", "left")

@@ -98,7 +98,7 @@ class StagedMods:
     bad_rows: DataFrame
 
 
-def _reject(df: DataFrame, sheet: str | None, reason, company=None, cost=None,
+def reject_rows(df: DataFrame, sheet: str | None, reason, company=None, cost=None,
             detail=None) -> DataFrame:
     """Reject rows for ``df``: workbook-level when ``sheet`` is None, else per sheet row."""
     company = company if company is not None else F.lit(None).cast("string")
@@ -208,9 +208,8 @@ class ModLoad:
     @cached_property
     def known_subtasks(self) -> DataFrame:
         """Subtasks declared by this batch or stored by earlier loads."""
-        known = self.subtasks.select(*SUB_KEY)
-        if self._staged is None:
-            known = known.unionByName(self.store.read("subtasks").select(*SUB_KEY))
+        stored = self.store.read if self._staged is None else self.store.appended
+        known = self.subtasks.select(*SUB_KEY).unionByName(stored("subtasks").select(*SUB_KEY))
         return known.distinct().withColumn("found", F.lit(True))
 
     def _resolve(self, located: DataFrame) -> DataFrame:
@@ -436,12 +435,12 @@ class ModLoad:
         not refused again."""
         refused = self.status.filter((F.col("status") != "loaded") & ~(
             (F.col("status") == "duplicate_mod") & F.coalesce("self_loaded", F.lit(False))))
-        return _reject(refused, None, F.col("status"))
+        return reject_rows(refused, None, F.col("status"))
 
     @cached_property
     def line_rejects(self) -> DataFrame:
         """Refused lines of admitted mods."""
-        parts = [_reject(self.bad_rows, L.LABOR_SHEET, F.lit("bad_number"))]
+        parts = [reject_rows(self.bad_rows, L.LABOR_SHEET, F.lit("bad_number"))]
 
         def line_reason(with_cost_check):
             r = (F.when(F.col("company_id").isNull(), F.lit("unknown_company"))
@@ -453,13 +452,13 @@ class ModLoad:
         unknown_co = F.when(F.col("reason") == "unknown_company", F.col("company"))
         labor = self.labor_lines.withColumn("reason", line_reason(False)).filter(
             F.col("reason").isNotNull())
-        parts.append(_reject(labor, L.LABOR_SHEET, F.col("reason"), unknown_co, F.col("cost"),
+        parts.append(reject_rows(labor, L.LABOR_SHEET, F.col("reason"), unknown_co, F.col("cost"),
                             F.col("company")))
         for lines, sheet in ((self.travel_lines, L.TRAVEL_SHEET),
                              (self.expense_lines, L.EXPENSES_SHEET)):
             bad = self._with_company(lines).withColumn("reason", line_reason(True)).filter(
                 F.col("reason").isNotNull())
-            parts.append(_reject(bad, sheet, F.col("reason"), unknown_co, F.col("cost")))
+            parts.append(reject_rows(bad, sheet, F.col("reason"), unknown_co, F.col("cost")))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -476,25 +475,28 @@ class ModLoad:
         The load's decisions (statuses and resolved lines) are written as stages before the
         first append, so the appends cannot change them.
         """
-        self.prepare()
-        frames = {name: self.table(name) for name in (tables or WRITE_ORDER)}
+        tables = tables or WRITE_ORDER
+        self.prepare(tables)
+        frames = {name: self.table(name) for name in tables}
         append_all(self.store, frames, last="events")
 
-    def prepare(self) -> None:
-        """Write the load's stages: statuses and subtasks first, then the work-row chain
-        and the travel and expense lines as concurrent jobs."""
+    def prepare(self, tables: list[str]) -> None:
+        """Write the stages that ``tables`` need: statuses first, then the work rows (priced
+        only where costs are asked for) and the travel and expense lines as concurrent jobs."""
         from concurrent.futures import ThreadPoolExecutor
 
         if self._staged is None:
             _ = self.status
-        _ = self.known_subtasks
-
-        def work_chain():
-            return self.labor_lines
-
-        def cost_lines():
-            return self._cost_lines
-
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            for future in [pool.submit(work_chain), pool.submit(cost_lines)]:
-                future.result()
+        wanted = set(tables)
+        stages = []
+        if wanted & {"labor", "rejects"}:
+            stages.append("labor_lines")
+        elif wanted & {"work", "deliverables"}:
+            stages.append("work_lines")
+        if wanted & {"travel", "expenses", "deliverables", "trips", "purchases", "rejects"}:
+            stages.append("_cost_lines")
+        if stages:
+            _ = self.known_subtasks
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                for future in [pool.submit(getattr, self, stage) for stage in stages]:
+                    future.result()

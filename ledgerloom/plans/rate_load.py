@@ -71,7 +71,7 @@ class RateLoad:
     def profile(self) -> DataFrame:
         if self._profile is not None:
             return self._profile
-        return materialize(workbook_profile(self.tables.cells))
+        return materialize(workbook_profile(self.tables.cells.filter(F.col("sheet") == L.RATES_SHEET)))
 
     @cached_property
     def header(self) -> DataFrame:

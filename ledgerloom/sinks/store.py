@@ -4,14 +4,18 @@ Parquet offers no transactions or MERGE, so every append is idempotent instead:
 ids derived from natural keys, and only ids not yet stored are written (a left anti-join
 against the stored ids). Rerunning a load, or finishing one that stopped part way, writes
 exactly the missing rows. Readers see a table as it was when they were created.
+
+A stream of mods can't only append: a later mod may rename an item or declare a subtask that an
+earlier line needed. It writes whole tasks again as versions beside the appended rows, and
+reading a table gives the appended rows and each task's latest version together.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schemas import ID_COLUMN, STORED
+from ledgerloom.streaming.staging import TASK, StageArea, latest_versions, read_stored
 
 
 class TableStore:
@@ -21,17 +25,23 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.versions = StageArea(spark, f"{self.root}/versions")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
         """The stored rows of ``name``; empty when nothing was stored yet."""
-        schema = STORED[name]
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        rows = self.appended(name)
+        streamed, versions = self.versions.read(name), self.versions.read("task_versions")
+        if streamed is None or versions is None:
+            return rows
+        return rows.unionByName(latest_versions(streamed, versions, TASK).select(rows.columns))
+
+    def appended(self, name: str) -> DataFrame:
+        """The rows of ``name`` that loads appended, without those of a stream's tasks."""
+        rows = read_stored(self.spark, self.path(name), STORED[name])
+        return self.spark.createDataFrame([], STORED[name]) if rows is None else rows
 
     def append_new(self, name: str, rows: DataFrame) -> None:
         """Append the rows whose id is not stored yet (ids are unique within ``rows``)."""

@@ -18,6 +18,7 @@ SCHEMAS = {
     "staff_rate_log": "staff_id bigint, name string, level string, rate decimal(18,6), "
                       "company_id bigint, effective_date date, file_id bigint",
     "file_register": "file_id bigint, file_type_id int, file_name string, path string",
+    "workbook_uploads": "workbook_id string, content binary",
 }
 TABLE_NAMES = tuple(SCHEMAS)
 

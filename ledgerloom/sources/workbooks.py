@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -39,8 +40,8 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 # What the decoder raises for files that are damaged or no workbooks.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, NotImplementedError, RuntimeError,
-              ValueError)
+UNREADABLE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, ET.ParseError, NotImplementedError,
+              RuntimeError, ValueError, LookupError, OSError)
 
 
 def column_number(letters: str) -> int:
@@ -84,7 +85,7 @@ def _sheet_parts(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     book = _read(zf, "xl/workbook.xml")
     rels = _read(zf, "xl/_rels/workbook.xml.rels")
     if book is None or rels is None:
-        return []
+        raise ValueError("no workbook part")
     targets = {r.get("Id"): r.get("Target") for r in ET.fromstring(rels).iter(
         f"{_PKG_REL}Relationship")}
     out = []
@@ -146,10 +147,9 @@ def decode_workbook(workbook_id: str, content: bytes) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         strings = _shared_strings(zf)
         for name, path in _sheet_parts(zf):
-            if path in zf.namelist():
-                with zf.open(path) as part:
-                    for cell in _sheet_cells(part, strings):
-                        yield workbook_id, name, *cell
+            with zf.open(path) as part:
+                for cell in _sheet_cells(part, strings):
+                    yield workbook_id, name, *cell
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,8 +162,29 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     yield pd.DataFrame(rows, columns=cols)
 
 
-def _problem(content: bytes) -> str | None:
+def _decode_with_state(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cols = [*(f.name for f in CELL_SCHEMA.fields), "problem"]
+    for files in batches:
+        for workbook_id, content in zip(files["workbook_id"], files["content"]):
+            problem = _problem(content)
+            yield pd.DataFrame([(workbook_id, None, None, None, None, None, problem)], columns=cols)
+            if problem is None:
+                cells = decode_workbook(workbook_id, content)
+                while rows := list(islice(cells, CELLS_AT_ONCE)):
+                    yield pd.DataFrame([(*row, None) for row in rows], columns=cols)
+
+
+def decoded_files(files: DataFrame) -> DataFrame:
+    """The cells of every file in ``files`` (workbook_id, content), and one more row per file with
+    no sheet whose ``problem`` says why it can't be decoded, or is null where it can."""
+    return files.select("workbook_id", "content").mapInPandas(
+        _decode_with_state, T.StructType([*CELL_SCHEMA.fields, T.StructField("problem", T.StringType())]))
+
+
+def _problem(content: bytes | None) -> str | None:
     """Why a file can't be decoded, or null: a damaged file gives no cells, not some."""
+    if content is None:
+        return "no content"
     try:
         for _ in decode_workbook("", content):
             pass

@@ -5,8 +5,8 @@ Each micro-batch classifies its workbooks against what earlier micro-batches com
 of only the tasks it touched from all staged lines of those tasks. A later mod can declare
 a subtask that an earlier line needed or carry a smaller event number that decides an
 item's name; re-deriving the task gives the same tables as one batch load of everything.
-Derived rows are kept per task version, and the current tables are each task's latest
-version.
+Derived rows are kept per task version in the store, which shows each task's latest version
+together with what batch loads appended.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from ledgerloom.plans.mod_load import STATUS_COLUMNS, ModLoad, StagedMods
 from ledgerloom.schemas import ID_COLUMN
 from ledgerloom.sinks.store import TableStore
 from ledgerloom.sources.tables import ProjectTables
-from ledgerloom.streaming.staging import StageArea, latest_versions, task_bucket
+from ledgerloom.streaming.staging import TASK, StageArea, task_bucket
 
-TASK = ["proj_no", "task_no"]
 STAGES = {
     "admitted": ["workbook_id"],
     "subtask_rows": ["workbook_id", "row_no"],
@@ -32,39 +31,33 @@ STAGES = {
     "bad_rows": ["workbook_id", "row_no"],
 }
 DERIVED = ["tasks", "subtasks", "work", "travel", "expenses", "deliverables", "labor",
-           "trips", "purchases", "line_rejects"]
+           "trips", "purchases", "rejects"]
 
 
 def _with_task(name: str, df: DataFrame, admitted: DataFrame) -> DataFrame:
     if name == "deliverables":
         parts = F.split("item_key", r"\|")
         return df.withColumn("proj_no", F.get(parts, 0)).withColumn("task_no", F.get(parts, 1))
-    if name == "line_rejects":
+    if name == "rejects":
         return df.join(admitted.select("workbook_id", *TASK), "workbook_id")
     return df
 
 
 class ModStream:
-    """The stored state of a mod stream: the store, its staging area and task versions."""
+    """The stored state of a mod stream: the store and its staging area."""
 
     def __init__(self, store: TableStore):
         self.store = store
         self.stage = StageArea(store.spark, f"{store.root}/stage")
-        self.versions = StageArea(store.spark, f"{store.root}/versions")
-
-    def current(self, name: str) -> DataFrame:
-        """A derived table as one batch load of everything arrived so far gives it."""
-        rows = self.versions.read(name)
-        return latest_versions(rows, self.versions.read("task_versions"), TASK)
 
     def statuses(self) -> DataFrame:
         return self.store.read("mod_status").select(*STATUS_COLUMNS)
 
-    def staged_for(self, tasks: DataFrame, schemas: dict) -> StagedMods:
-        """Staged lines of ``tasks``; only their buckets are read."""
+    def staged_for(self, tasks: DataFrame, buckets: list[int], schemas: dict) -> StagedMods:
+        """Staged lines of ``tasks``, which lie in ``buckets``; only these are read."""
         keys = tasks.withColumn("task_bucket", task_bucket())
-        frames = {n: self.stage.read(n, schemas[n]).join(keys, ["task_bucket", *TASK],
-                                                         "left_semi").drop("task_bucket")
+        frames = {n: self.stage.read(n, schemas[n]).filter(F.col("task_bucket").isin(buckets))
+                  .join(keys, ["task_bucket", *TASK], "left_semi").drop("task_bucket")
                   for n in STAGES}
         return StagedMods(**frames)
 
@@ -72,24 +65,28 @@ class ModStream:
         load = ModLoad(tables, self.store, master=master)
         self.store.append_new("mod_status", load.statuses().withColumn(
             "batch", F.lit(batch_id).cast("bigint")))
+        touched = materialize(load.admitted.select(*TASK).distinct())
+        # At most TASK_BUCKETS numbers.
+        buckets = [r.b for r in touched.select(task_bucket().alias("b")).distinct().collect()]
         staged = load.staged()
         schemas = {}
         for name, key in STAGES.items():
             rows = getattr(staged, name).withColumn("task_bucket", task_bucket())
             schemas[name] = rows.schema
-            self.stage.append_new(name, rows, key, partition="task_bucket")
+            self.stage.append_new(name, rows, key, "task_bucket", buckets)
         self.store.append_new("files", load.files)
         self.store.append_new("rejects", load.workbook_rejects)
-        touched = materialize(load.admitted.select(*TASK).distinct())
-        derive = ModLoad(tables, self.store, master=master, staged=self.staged_for(touched, schemas))
+        derive = ModLoad(tables, self.store, master=master,
+                         staged=self.staged_for(touched, buckets, schemas))
         version = F.lit(batch_id).cast("bigint")
         for name in DERIVED:
-            rows = _with_task(name, derive.table(name), derive.admitted).withColumn(
-                "version", version)
-            key = [ID_COLUMN.get(name, "reject_id"), "version"]
-            self.versions.append_new(name, rows, key)
-        self.versions.append_new("task_versions", touched.withColumn("version", version),
-                                 TASK + ["version"])
+            derived = derive.line_rejects if name == "rejects" else derive.table(name)
+            id_col = ID_COLUMN[name]
+            rows = _with_task(name, derived, derive.admitted).join(
+                self.store.appended(name).select(id_col), id_col, "left_anti").withColumn("version", version)
+            self.store.versions.append_new(name, rows, [id_col, "version"], "version", [batch_id])
+        self.store.versions.append_new("task_versions", touched.withColumn("version", version),
+                                       TASK + ["version"])
         self.store.append_new("events", load.events)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,21 @@ from pyspark.sql import functions as F
 # Staged rows are partitioned by a hash bucket of their task, so a micro-batch reads only
 # the buckets of the tasks it touches.
 TASK_BUCKETS = 64
+TASK = ["proj_no", "task_no"]
+
+# How Spark says that a table was not written yet, or that its first write did not finish.
+NOT_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing is stored there."""
+    try:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in NOT_STORED:
+            return None
+        raise
 
 
 def task_bucket(proj_no: str = "proj_no", task_no: str = "task_no"):
@@ -26,20 +43,16 @@ class StageArea:
         return f"{self.root}/{name}"
 
     def read(self, name: str, schema=None) -> DataFrame | None:
-        try:
-            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            return reader.parquet(self.path(name))
-        except AnalysisException:
-            return None
+        return read_stored(self.spark, self.path(name), schema)
 
     def append_new(self, name: str, rows: DataFrame, key: list[str],
-                   partition: str | None = None) -> None:
+                   partition: str | None = None, values: Sequence[int] = ()) -> None:
         """Append rows whose ``key`` is not stored yet. With ``partition``, the table is
-        partitioned by that column and only the partitions the new rows fall in are read
-        to find stored keys."""
+        partitioned by that column, ``rows`` lie in its partitions ``values``, and only these
+        are read to find stored keys."""
         stored = self.read(name, rows.schema)
         if stored is not None and partition is not None:
-            stored = stored.join(rows.select(partition).distinct(), partition, "left_semi")
+            stored = stored.filter(F.col(partition).isin(list(values)))
         fresh = rows if stored is None else rows.join(stored.select(*key), key, "left_anti")
         writer = fresh.write.mode("append")
         if partition is not None:
