@@ -43,6 +43,7 @@ from ledgerloom.sinks.reports import read_csv_report, write_csv_report
 from ledgerloom.sinks.store import TableStore
 from ledgerloom.sources import cells as cell_ops
 from ledgerloom.sources.tables import ProjectTables, read_table
+from ledgerloom.sources.workbooks import decoded_files
 
 
 def _tables(spark: SparkSession, folder: str) -> ProjectTables:
@@ -556,3 +557,9 @@ def unknown_company_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     lines = lookups.company_lookup(load.company_cost, load.travel_lines, load.expense_lines, load.master)
     return analytics.unknown_company_suggestions(
         lines.filter("NOT matched"), rates.status.filter("status = 'unknown_company'"), load.master)
+
+
+def workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of every uploaded workbook file that can be decoded."""
+    decoded = decoded_files(read_table(spark, folder, "workbook_uploads"))
+    return decoded.filter("sheet IS NOT NULL").drop("problem")
