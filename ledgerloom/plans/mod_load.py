@@ -15,7 +15,7 @@ counts as already loaded only once its event is stored.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from ledgerloom.operators.joins import salted_join
 from ledgerloom.operators.master import CompanyMaster, validate_master
 from ledgerloom.operators.profile import workbook_profile
 from ledgerloom.plans.materialize import materialize
-from ledgerloom.sinks.store import TableStore, append_all
+from ledgerloom.sinks.store import TableStore, append_all, run_together
 from ledgerloom.sources.tables import ProjectTables
 
 STATUS_COLUMNS = ["workbook_id", "status", "proj_no", "task_no", "event_no"]
@@ -483,8 +483,6 @@ class ModLoad:
     def prepare(self, tables: list[str]) -> None:
         """Write the stages that ``tables`` need: statuses first, then the work rows (priced
         only where costs are asked for) and the travel and expense lines as concurrent jobs."""
-        from concurrent.futures import ThreadPoolExecutor
-
         if self._staged is None:
             _ = self.status
         wanted = set(tables)
@@ -497,6 +495,4 @@ class ModLoad:
             stages.append("_cost_lines")
         if stages:
             _ = self.known_subtasks
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                for future in [pool.submit(getattr, self, stage) for stage in stages]:
-                    future.result()
+            run_together(partial(getattr, self, stage) for stage in stages)

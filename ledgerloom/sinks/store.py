@@ -12,6 +12,10 @@ reading a table gives the appended rows and each task's latest version together.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schemas import ID_COLUMN, STORED
@@ -52,18 +56,16 @@ class TableStore:
         fresh.write.mode("append").parquet(self.path(name))
 
 
-def append_all(store: TableStore, frames: dict[str, DataFrame], last: str | None = None,
-               parallel: int = 4) -> None:
-    """Append every table of ``frames``; ``last`` only after all others have finished.
+def run_together(jobs: Iterable[Callable[[], object]], parallel: int = 4) -> None:
+    """Run jobs that do not depend on one another as concurrent Spark jobs, submitted from a
+    small thread pool. Returns when all have finished; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(job) for job in jobs]:
+            future.result()
 
-    The other tables do not depend on one another, so their writes run as concurrent
-    Spark jobs submitted from a small thread pool.
-    """
-    from concurrent.futures import ThreadPoolExecutor
 
-    first = [name for name in frames if name != last]
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for future in [pool.submit(store.append_new, name, frames[name]) for name in first]:
-            future.result()
+def append_all(store: TableStore, frames: dict[str, DataFrame], last: str | None = None) -> None:
+    """Append every table of ``frames``; ``last`` only after all others have finished."""
+    run_together(partial(store.append_new, name, rows) for name, rows in frames.items() if name != last)
     if last in frames:
         store.append_new(last, frames[last])

@@ -11,6 +11,8 @@ together with what batch loads appended.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from ledgerloom.operators.master import validate_master
 from ledgerloom.plans.materialize import materialize
 from ledgerloom.plans.mod_load import STATUS_COLUMNS, ModLoad, StagedMods
 from ledgerloom.schemas import ID_COLUMN
-from ledgerloom.sinks.store import TableStore
+from ledgerloom.sinks.store import TableStore, run_together
 from ledgerloom.sources.tables import ProjectTables
 from ledgerloom.streaming.staging import TASK, StageArea, task_bucket
 
@@ -69,22 +71,27 @@ class ModStream:
         # At most TASK_BUCKETS numbers.
         buckets = [r.b for r in touched.select(task_bucket().alias("b")).distinct().collect()]
         staged = load.staged()
-        schemas = {}
+        schemas, appends = {}, []
         for name, key in STAGES.items():
             rows = getattr(staged, name).withColumn("task_bucket", task_bucket())
             schemas[name] = rows.schema
-            self.stage.append_new(name, rows, key, "task_bucket", buckets)
-        self.store.append_new("files", load.files)
-        self.store.append_new("rejects", load.workbook_rejects)
+            appends.append(partial(self.stage.append_new, name, rows, key, "task_bucket", buckets))
+        appends.append(partial(self.store.append_new, "files", load.files))
+        appends.append(partial(self.store.append_new, "rejects", load.workbook_rejects))
+        run_together(appends)
         derive = ModLoad(tables, self.store, master=master,
                          staged=self.staged_for(touched, buckets, schemas))
+        derive.prepare(DERIVED)
         version = F.lit(batch_id).cast("bigint")
+        appends = []
         for name in DERIVED:
             derived = derive.line_rejects if name == "rejects" else derive.table(name)
             id_col = ID_COLUMN[name]
             rows = _with_task(name, derived, derive.admitted).join(
                 self.store.appended(name).select(id_col), id_col, "left_anti").withColumn("version", version)
-            self.store.versions.append_new(name, rows, [id_col, "version"], "version", [batch_id])
+            appends.append(partial(self.store.versions.append_new, name, rows, [id_col, "version"],
+                                   "version", [batch_id]))
+        run_together(appends)
         self.store.versions.append_new("task_versions", touched.withColumn("version", version),
                                        TASK + ["version"])
         self.store.append_new("events", load.events)
