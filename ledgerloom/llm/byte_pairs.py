@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -244,11 +243,6 @@ def _encoder(source: str) -> Encoder:
     return _ENCODERS[key]
 
 
-@cache
-def _token_bytes(source: str) -> list[bytes]:
-    return Vocabulary(source).bytes_of
-
-
 def read_vocabulary(path: str) -> str:
     """The text of a tokenizer's JSON file, read once where the job is planned."""
     with open(path, encoding="utf-8") as file:
@@ -275,27 +269,9 @@ def decoded_text(ids: Column, vocabulary: str) -> Column:
     """The text that token ids stand for.
 
     Null or no ids give an empty text. Null ids and ids outside the vocabulary are skipped,
-    and bytes that are not UTF-8 become U+FFFD.
+    and bytes that are not UTF-8 become U+FFFD. SQL functions alone do this, so the ids need not
+    go back to Python.
     """
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = _token_bytes(vocabulary)
-        known = range(len(table))
-
-        def one(row) -> str:
-            if row is None or not len(row):
-                return ""
-            row = np.asarray(row)
-            if row.dtype.kind != "i":
-                row = row[~pd.isna(row)].astype(np.int64)
-            if len(row) and (row.min() < 0 or row.max() >= len(table)):
-                row = [i for i in row.tolist() if i in known]
-            else:
-                row = row.tolist()
-            return b"".join(map(table.__getitem__, row)).decode("utf-8", "replace")
-
-        for rows in batches:
-            yield pd.Series([one(r) for r in rows], dtype=object)
-
-    return decode(ids)
+    tokens = F.split(F.lit(",".join(t.hex() for t in Vocabulary(vocabulary).bytes_of)), ",")
+    digits = F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), "")
+    return F.coalesce(F.make_valid_utf8(F.unhex(digits).cast("string")), F.lit(""))
