@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -256,11 +256,14 @@ def token_ids(text: Column, vocabulary: str) -> Column:
     become those tokens. ``vocabulary`` is what ``read_vocabulary`` returns.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(vocabulary)
-        for texts in batches:
-            yield pd.Series(list(encoder.encode_all(list(texts))), dtype=object)
+        for texts in batches:  # a batch may be large, so it is turned into Python strings bit by bit
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                ids = list(encoder.encode_all(texts.slice(start, TEXTS_AT_ONCE).to_pylist()))
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(ends, np.concatenate(ids))
 
     return encode(text)
 
