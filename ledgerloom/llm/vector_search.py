@@ -50,6 +50,15 @@ def _halves(vectors: np.ndarray, largest: float) -> tuple[np.ndarray, np.ndarray
     return vectors[:, :middle], np.column_stack([vectors[:, middle:], rest])
 
 
+def _query_halves(vectors: np.ndarray, largest: float) -> tuple[np.ndarray, np.ndarray]:
+    """Both halves of queries, brought to the length of the filled-up vectors, since a query's own length
+    does not change which inner product is largest. Their additional component is 0, so that
+    those of the other vectors do not count."""
+    scaled = vectors * np.sqrt(largest / (vectors ** 2).sum(axis=1))[:, None]
+    middle = vectors.shape[1] // 2
+    return scaled[:, :middle], np.column_stack([scaled[:, middle:], np.zeros(len(scaled))])
+
+
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return ((points ** 2).sum(axis=1)[:, None] - 2 * points @ centroids.T
             + (centroids ** 2).sum(axis=1))
@@ -144,7 +153,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, vec_i
 
     @F.pandas_udf("array<struct<block:bigint,cells:array<int>>>")
     def visits(batch: pd.Series) -> pd.Series:
-        near = [_distances(half, book) for half, book in zip(_halves(np.stack(batch), largest), books)]
+        near = [_distances(half, book) for half, book in zip(_query_halves(np.stack(batch), largest), books)]
         out = []
         for first, second in zip(*near):
             blocks: dict[int, list[int]] = {}

@@ -37,6 +37,19 @@ def test_recall_and_scores(spark):
     assert found["query_id"].nunique() == 75 and hits / 750 >= 0.9
 
 
+def test_recall_on_vectors_of_unequal_length(spark):
+    rng = np.random.default_rng(4)
+    lengths = rng.lognormal(size=3000)
+    directions = rng.normal(size=(3000, 16))
+    directions /= np.linalg.norm(directions, axis=1)[:, None]
+    vectors = dict(enumerate((directions * lengths[:, None]).astype(np.float32).tolist()))
+    df = spark.createDataFrame([(i, v, "x") for i, v in vectors.items()], SCHEMA)
+    found = nearest_vectors(df, F.col("vec_id") % 60 == 0, count=20).toPandas()
+    hits = sum(len(set(rows["vec_id"]) & {i for i, _ in exact(vectors, query, 20)})
+               for query, rows in found.groupby("query_id"))
+    assert hits / (50 * 20) >= 0.95
+
+
 def test_odd_vectors_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     same = {i: [1.0, 2.0, 0.5, 1.0] for i in range(10)}
