@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.boosted_trees import Tree, fit_trees, log_odds
 
 # Elements that hold no text a reader sees as part of a page.
-HIDDEN = frozenset("head script style template noscript svg math canvas object iframe audio video "
+HIDDEN = frozenset("head title script style template noscript svg math canvas object iframe audio video "
                    "select textarea button datalist".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset "
                    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol "
                    "p pre search section summary table tbody td tfoot th thead tr ul".split())
+# Elements that can stand in a head. Any other ends it, and so does text.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An opening tag ends an open element of these kinds, up to the enclosing list or table.
 CLOSES = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
@@ -43,6 +45,27 @@ ARTICLE_WORDS = frozenset("article articlebody blog body content entry main news
 TAGS = ("p", "li", "nav", "footer", "header", "aside", "form", "article", "main", "section")
 
 
+_HIDDEN_TAGS = re.compile(r"<(/?)(" + "|".join(sorted(HIDDEN)) + r")(?=[\s/>])", re.IGNORECASE)
+
+
+def never_ended(html: str) -> set[tuple[int, int]]:
+    """Line (from 1) and column (from 0) of the opening tags of hidden elements that have no end tag."""
+    starts: dict[str, list[int]] = {}
+    for found in _HIDDEN_TAGS.finditer(html):
+        own = starts.setdefault(found[2].lower(), [])
+        if not found[1]:
+            own.append(found.start())
+        elif own:
+            own.pop()
+    places, line, line_start, last = set(), 1, 0, 0
+    for at in sorted(at for own in starts.values() for at in own):
+        line += html.count("\n", last, at)
+        line_start = max(line_start, html.rfind("\n", last, at) + 1)
+        places.add((line, at - line_start))
+        last = at
+    return places
+
+
 class Element:
     """A block element with the text that stands directly in it."""
 
@@ -58,14 +81,20 @@ class Element:
 
 
 class Page(HTMLParser):
-    """The block elements of a page in page order, and its texts with their elements."""
+    """The block elements of a page in page order, and its texts with their elements.
+
+    A hidden element lasts until its end tag or that of an element around it. One without an
+    end tag of its own lasts no longer than until the next block element.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", set(), None)
         self.elements, self.texts = [self.root], []
         self.open: list[tuple[str, Element]] = [("html", self.root)]
-        self.hidden: list[str] = []
+        # Open hidden elements and the blocks within them, and whether the next block ends each.
+        self.hidden: list[tuple[str, bool]] = []
+        self.never_ended = never_ended(html)
         self.links, self.pending = 0, []
         self.feed(html)
         self.close()
@@ -81,9 +110,12 @@ class Page(HTMLParser):
             self.texts.append(text)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        while self.hidden and (self.hidden[-1][0] == "head" and tag not in IN_HEAD
+                               or self.hidden[-1][1] and tag in BLOCKS):
+            self.hidden.pop()
         if self.hidden or tag in HIDDEN:
-            if tag in HIDDEN:
-                self.hidden.append(tag)
+            if tag in HIDDEN or tag in BLOCKS - EMPTY:
+                self.hidden.append((tag, tag in HIDDEN and self.getpos() in self.never_ended))
             return
         self.open[-1][1].tags += 1
         if tag == "a":
@@ -116,9 +148,13 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[len(self.hidden) - 1 - self.hidden[::-1].index(tag):]
-            return
+            inside = [i for i, (name, _) in enumerate(self.hidden) if name == tag]
+            if inside:
+                del self.hidden[inside[-1]:]
+                return
+            if all(name != tag for name, _ in self.open[1:]):
+                return
+            self.hidden.clear()
         if tag == "a":
             self.links = max(0, self.links - 1)
         if tag in BLOCKS and tag not in ("html", "body"):
@@ -126,6 +162,8 @@ class Page(HTMLParser):
             self.shut([tag], set())
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and self.hidden[-1][0] == "head" and data.strip():
+            self.hidden.pop()
         if not self.hidden:
             self.pending.append(data)
             if self.links:

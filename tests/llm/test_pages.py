@@ -25,6 +25,17 @@ def test_main_text_of_pages(spark):
     assert [r[0] for r in df.select(main_text(F.col("html"))).collect()] == [t for _, t in rows]
 
 
+def test_elements_left_open_hide_no_article(spark):
+    no_end = PAGE.replace("</head>", "")
+    in_front = lambda html: PAGE.replace("<article>", f"{html}<article>")
+    pages = [no_end, no_end.replace("<body>", ""), PAGE.replace("</title>", "").replace("</head>", "")]
+    for tag in ("noscript", "select", "button", "iframe", "object"):
+        pages += [in_front(f"<div><{tag}></div>"), in_front(f"\n<{tag}>"), in_front(f"<{tag}>") + f"<{tag}></{tag}>"]
+        pages.append(in_front(f"<{tag}><div><p>Not shown</p></div></{tag}>"))
+    df = spark.createDataFrame([(p,) for p in pages], "html string")
+    assert [r[0] for r in df.select(main_text(F.col("html"))).collect()] == [TEXT] * len(pages)
+
+
 def test_main_text_of_unseen_layouts(spark):
     rng, rows = random.Random(4242), []
     for _ in range(60):
