@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import benchmark_hits as benchmark
-from ledgerloom.llm import byte_pairs, language, near_duplicates, toxicity, url_filter, vector_search
+from ledgerloom.llm import byte_pairs, collocations, language, near_duplicates, toxicity, url_filter, vector_search
 from ledgerloom.llm.main_text import main_text
 from ledgerloom.llm.personal_data import KINDS, fit_proposal_model, with_personal_data
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+PHRASES_PER_LANGUAGE = 2_000
 
 SITE_RULES = (
     url_filter.SiteRule("block", "net"),
@@ -122,3 +123,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that belong together most."""
+    found = collocations.strongest(collocations.collocations(_table(spark, folder, "documents")), PHRASES_PER_LANGUAGE)
+    return found.select(F.col("label").alias("lang"), F.col("rank").cast("bigint").alias("rank"),
+                        "phrase", "a", "l", "r", "n", "score")
