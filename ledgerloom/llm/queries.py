@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import benchmark_hits as benchmark
-from ledgerloom.llm import byte_pairs, collocations, language, near_duplicates, toxicity, url_filter, vector_search
+from ledgerloom.llm import (byte_pairs, chunked_tokens, collocations, language, near_duplicates, toxicity, url_filter,
+                            vector_search)
 from ledgerloom.llm.main_text import main_text
 from ledgerloom.llm.personal_data import KINDS, fit_proposal_model, with_personal_data
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 PHRASES_PER_LANGUAGE = 2_000
 
 SITE_RULES = (
@@ -130,3 +132,13 @@ def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     found = collocations.strongest(collocations.collocations(_table(spark, folder, "documents")), PHRASES_PER_LANGUAGE)
     return found.select(F.col("label").alias("lang"), F.col("rank").cast("bigint").alias("rank"),
                         "phrase", "a", "l", "r", "n", "score")
+
+
+def document_ranked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of each document by a table of ranks, and digests of its packed ids and of the bytes they decode to."""
+    ranks = byte_pairs.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    ids = F.col("ids")
+    return chunked_tokens.token_ids(_table(spark, folder, "documents"), ranks).select(
+        "doc_id", F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(chunked_tokens.packed_ids(ids, ranks), 256).alias("ids_sha256"),
+        F.sha2(chunked_tokens.decoded_bytes(ids, ranks), 256).alias("decoded_sha256"))
