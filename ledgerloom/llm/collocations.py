@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.materialize import materialize
 
-# Size of the bit table that all Python workers get: 16 MB.
+# Size of the bit table that all Python workers get: 16 MB. Shards are compared by the first 40 bits of
+# hashes, which is more than the table tells apart and takes less room in a shuffle than 64.
 MARK_BITS = 27
+SHARD_BITS = 40
 
 # Words that a task gathers before it counts them, distinct ones among them, texts and bytes read at a time.
 WORDS_AT_ONCE = 3_000_000
@@ -128,16 +130,14 @@ def _frequent_somewhere(texts: DataFrame, size: int, marks: _Marks, mining: Mini
                 if size > 1:
                     known = marks.has(hashes[-2])
                     wanted &= known[:-1] & known[1:]
-                phrases, n = np.unique(hashes[-1][wanted], return_counts=True)
-                yield pa.RecordBatch.from_arrays([np.full(len(n), shard, np.int8), phrases.view(np.int64), n],
-                                                 ["shard", "phrase", "n"])
+                phrases, n = np.unique(hashes[-1][wanted] >> np.uint64(64 - SHARD_BITS), return_counts=True)
+                yield pa.RecordBatch.from_arrays([phrases.astype(np.int64) * mining.shards + shard, n], ["phrase", "n"])
 
-    bit = F.shiftrightunsigned("phrase", 64 - MARK_BITS)
-    marked = (texts.mapInArrow(mine, "shard tinyint, phrase bigint, n bigint").groupBy("shard", "phrase")
+    marked = (texts.mapInArrow(mine, "phrase bigint, n bigint").groupBy("phrase")  # of one shard
               .agg(F.sum("n").alias("n")).filter(F.col("n") >= mining.local_support)
-              .groupBy(F.shiftrightunsigned(bit, 6).alias("place"))
-              .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(phrase, {64 - MARK_BITS}) & 63 AS int))"))
-                   .alias("bits")).toArrow())
+              .select(F.expr(f"shiftright(phrase div {mining.shards}, {SHARD_BITS - MARK_BITS})").alias("bit"))
+              .groupBy(F.shiftright("bit", 6).alias("place"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 AS int))")).alias("bits")).toArrow())
     table = np.zeros(1 << MARK_BITS - 6, np.uint64)
     table[marked["place"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
     return table
