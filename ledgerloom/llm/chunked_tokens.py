@@ -26,6 +26,7 @@ LOOKAHEAD = 3
 
 REMEMBERED_PIECES = 400_000
 TEXTS_AT_ONCE = 200
+LONG_TEXTS_AT_ONCE = 20
 
 
 class Chunks(NamedTuple):
@@ -158,32 +159,39 @@ def token_ids(texts: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: s
 
     @F.arrow_udf("array<int>")
     def cut_chunks(parts: pa.Array, are_last: pa.Array) -> pa.Array:
+        # Lengths take less room in a shuffle than ends.
         cut = regex.compile(pattern)
-        return pa.array([piece_ends(p, cut, last) for p, last in zip(parts.to_pylist(), are_last.to_pylist())],
-                        pa.list_(pa.int32()))
+        return pa.array([np.diff(piece_ends(p, cut, last), prepend=0)
+                         for p, last in zip(parts.to_pylist(), are_last.to_pylist())], pa.list_(pa.int32()))
 
     @F.arrow_udf("array<int>")
     def encode_stitched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, cut = _piece_ids(vocabulary), regex.compile(pattern)
+
+        def pieces(row: pa.Array) -> list[str]:
+            parts = row.flatten()
+            ends = [np.cumsum(lengths, dtype=np.int64) for lengths in parts.field("lengths").to_pylist()]
+            return list(stitched(parts.field("part").to_pylist(), ends, size, cut))
+
         for batch in batches:
-            for i in range(len(batch)):
-                parts = batch.slice(i, 1).flatten()
-                ends = [np.array(e, np.int64) for e in parts.field("ends").to_pylist()]
-                yield known.encode([list(stitched(parts.field("part").to_pylist(), ends, size, cut))])
+            for start in range(0, len(batch), LONG_TEXTS_AT_ONCE):
+                some = range(start, min(start + LONG_TEXTS_AT_ONCE, len(batch)))
+                yield known.encode(pieces(batch.slice(i, 1)) for i in some)
 
     rows = texts.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     is_long = F.coalesce(F.length("text") > size, F.lit(False))
     short = rows.filter(~is_long).select("doc_id", encode("text").alias("ids"))
 
-    # Long texts go by a digest, so that copies of one are encoded once and rows need no key of their own.
-    long = rows.filter(is_long).withColumn("digest", F.sha2("text", 256))
-    parts = (long.select("digest", in_chunks("text").alias("parts"))
-             .select("digest", F.size("parts").alias("count"), F.posexplode("parts").alias("place", "part"))
-             .groupBy("digest", "place", "count").agg(F.first("part").alias("part")))
-    encoded = (parts.withColumn("ends", cut_chunks("part", F.col("place") == F.col("count") - 1))
-               .groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("place", "part", "ends"))).alias("parts"))
-               .select("digest", encode_stitched("parts").alias("ids")))
-    return short.union(long.select("doc_id", "digest").join(encoded, "digest").select("doc_id", "ids"))
+    # A long text is known by its id and a digest. Rows that repeat both are counted and encoded once.
+    parts = (rows.filter(is_long).select("doc_id", F.sha2("text", 256).alias("digest"), in_chunks("text").alias("parts"))
+             .select("doc_id", "digest", F.size("parts").alias("count"), F.posexplode("parts").alias("place", "part"))
+             .groupBy("doc_id", "digest", "place", "count").agg(F.first("part").alias("part"), F.count("*").alias("copies")))
+    long = (parts.withColumn("lengths", cut_chunks("part", F.col("place") == F.col("count") - 1))
+            .groupBy("doc_id", "digest", "copies")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "part", "lengths"))).alias("parts"))
+            .select("doc_id", "copies", encode_stitched("parts").alias("ids"))
+            .select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "ids"))
+    return short.union(long)
 
 
 def _looked_up(ids: Column, values: Iterable[bytes]) -> Column:
