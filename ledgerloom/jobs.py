@@ -7,8 +7,6 @@ folder and start from the stored state the given tables describe (``file_registe
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +15,9 @@ from ledgerloom.operators import inventory, lookups
 from ledgerloom.operators.headers import mod_header as mod_header_op
 from ledgerloom.operators.headers import rate_header as rate_header_op
 from ledgerloom.operators.labor import (
-    labor_company_cost as company_cost_op, labor_hour_cells, labor_roster as roster_op,
-    labor_rows, labor_staff_cost as staff_cost_op, labor_staff_hours as staff_hours_op,
-    labor_summary as summary_op, labor_work_items as work_items_op,
+    labor_company_cost as company_cost_op, labor_roster as roster_op, labor_rows, labor_sheets,
+    labor_staff_cost as staff_cost_op, labor_staff_hours as staff_hours_op, labor_summary as summary_op,
+    labor_work_items as work_items_op,
 )
 from ledgerloom.operators.lines import (
     expense_lines as expense_lines_op, level_rates as level_rates_op,
@@ -42,7 +40,7 @@ from ledgerloom.session import new_run_folder
 from ledgerloom.sinks.reports import read_csv_report, write_csv_report
 from ledgerloom.sinks.store import TableStore
 from ledgerloom.sources import cells as cell_ops
-from ledgerloom.sources.tables import ProjectTables, read_table
+from ledgerloom.sources.tables import SCHEMAS, ProjectTables, read_table
 from ledgerloom.sources.workbooks import decoded_files
 
 
@@ -145,8 +143,7 @@ def distinct_cells(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{new_run_folder(spark, 'cells')}/cells"
     cell_ops.distinct_cells(_tables(spark, folder).cells).write.partitionBy("sheet").parquet(
         out)
-    back = spark.read.parquet(out)
-    return back.select("workbook_id", "sheet", "row_no", "col_no", "text", "num")
+    return spark.read.schema(SCHEMAS["workbook_cells"]).parquet(out)
 
 
 def sheet_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,35 +193,13 @@ def level_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Labor:
-    """The labor sheet of every workbook, priced, without regard to load status. The
-    per-workbook profile and the long-form hours are written once, when first needed."""
+    """The labor sheet of every workbook, priced, without regard to load status."""
 
     def __init__(self, spark, folder):
-        self.cells = _tables(spark, folder).cells
-
-    @cached_property
-    def profile(self) -> DataFrame:
-        return materialize(workbook_profile(self.cells.filter(F.col("sheet") == L.LABOR_SHEET)))
-
-    @cached_property
-    def roster(self) -> DataFrame:
-        return roster_op(self.cells, self.profile)
-
-    @cached_property
-    def items(self) -> DataFrame:
-        return materialize(work_items_op(labor_rows(self.cells, self.profile)))
-
-    @cached_property
-    def hours(self) -> DataFrame:
-        return materialize(staff_hours_op(labor_hour_cells(self.cells, self.items, self.roster)))
-
-    @cached_property
-    def staff_cost(self) -> DataFrame:
-        return staff_cost_op(self.hours)
-
-    @cached_property
-    def company_cost(self) -> DataFrame:
-        return company_cost_op(self.staff_cost)
+        cells = _tables(spark, folder).cells
+        profile = workbook_profile(cells.filter(F.col("sheet") == L.LABOR_SHEET))
+        self.roster = roster_op(cells, profile)
+        self.rows = labor_rows(cells, labor_sheets(profile, self.roster))
 
 
 def labor_roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,28 +207,27 @@ def labor_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labor_work_items(spark: SparkSession, folder: str) -> DataFrame:
-    return _Labor(spark, folder).items
+    return work_items_op(_Labor(spark, folder).rows)
 
 
 def labor_staff_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return _Labor(spark, folder).hours.drop("rate")
+    return staff_hours_op(_Labor(spark, folder).rows).drop("rate")
 
 
 def labor_staff_cost(spark: SparkSession, folder: str) -> DataFrame:
-    return _Labor(spark, folder).staff_cost
+    return staff_cost_op(staff_hours_op(_Labor(spark, folder).rows))
 
 
 def labor_company_cost(spark: SparkSession, folder: str) -> DataFrame:
-    return _Labor(spark, folder).company_cost
+    return company_cost_op(_Labor(spark, folder).rows)
 
 
 def labor_summary(spark: SparkSession, folder: str) -> DataFrame:
-    lab = _Labor(spark, folder)
-    return summary_op(lab.items, lab.hours, lab.company_cost)
+    return summary_op(_Labor(spark, folder).rows)
 
 
 def unpriced_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.unpriced_hours(_Labor(spark, folder).hours)
+    return lookups.unpriced_hours(staff_hours_op(_Labor(spark, folder).rows))
 
 
 def labor_rate_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,8 +239,7 @@ def labor_rate_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_lookup(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    lab = _Labor(spark, folder)
-    return lookups.company_lookup(lab.company_cost, travel_lines_op(t.cells),
+    return lookups.company_lookup(company_cost_op(_Labor(spark, folder).rows), travel_lines_op(t.cells),
                                   expense_lines_op(t.cells), validate_master(t.companies))
 
 

@@ -16,11 +16,12 @@ SEPARATOR = "."
 
 # Labor sheet: rows 7, 8, 9 hold company, staff name and rate per staff column from F;
 # the staff columns end at the first '-' in row 8 within A..Z. Work rows start at row 7
-# and end three rows above the first '.' in column C.
+# and end three rows above the first '.' in column C. Those before row 10 hold headings.
 LABOR_COMPANY_ROW, LABOR_STAFF_ROW, LABOR_RATE_ROW = 7, 8, 9
 LABOR_FIRST_STAFF_COL = 6
 LABOR_LAST_COL = 26
 LABOR_FIRST_ROW = 7
+LABOR_FIRST_WORK_ROW = 10
 LABOR_END_MARK = "-"
 LABOR_TAIL_ROWS = 3
 LABOR_ROW_COLS = {"b": 2, "c": 3, "d": 4, "e": 5}

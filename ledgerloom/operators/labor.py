@@ -1,19 +1,20 @@
 """Pricing the labor sheet: staff columns, work rows, hours, costs and their sums.
 
-The sheet is a matrix of work rows by staff columns. It is kept in long form throughout:
-hours cells are joined to their work row on ``(workbook_id, row_no)`` and to their staff
-column on ``(workbook_id, col_no)``. No step gathers a whole workbook in one place.
+The sheet is a matrix of work rows by staff columns. One aggregate turns its cells into one
+row per sheet row, with the hours as an array. Joined once to what holds for its whole sheet (end marks,
+staff columns), each row then prices itself: hours, costs and sums per company need no further
+shuffle, and hours become rows of their own only where a result asks for them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom import layouts as L
 from ledgerloom.functions import print_number, to_decimal, truncate_toward_zero
-from ledgerloom.functions.numbers import COST, HOURS, RATE
+from ledgerloom.functions.numbers import COST, HOURS, RATE, STAFF_COST
 from ledgerloom.operators.joins import salted_join
 from ledgerloom.sources.cells import region, sheet_cells
 
@@ -41,54 +42,60 @@ def labor_roster(cells: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
-def labor_rows(cells: DataFrame, profile: DataFrame) -> DataFrame:
-    """Candidate work rows: from row 7 to four rows above the first '.' in column C, of
-    sheets that have both end marks, with B present and E not the number 0. ``b_num`` is
-    null when B holds text."""
-    bounds = profile.filter(F.col("has_labor") & F.col("end_col").isNotNull()
-                            & F.col("dot_row").isNotNull()).select("workbook_id", "dot_row")
-    rows = region(cells, L.LABOR_SHEET, L.LABOR_FIRST_ROW, L.LABOR_ROW_COLS,
-                  numeric=["b", "e"])
-    rows = salted_join(rows, bounds, ["workbook_id"])
+def labor_sheets(profile: DataFrame, roster: DataFrame) -> DataFrame:
+    """One row per labor sheet that has both end marks: ``dot_row``, and its staff columns from F on
+    as an array."""
+    columns = roster.groupBy("workbook_id").agg(
+        F.sort_array(F.collect_list(F.struct("col_no", "staff", "company", "rate"))).alias("columns"))
+    marked = profile.filter("has_labor AND end_col IS NOT NULL AND dot_row IS NOT NULL")
+    return marked.select("workbook_id", "dot_row").join(columns, "workbook_id", "left")
+
+
+def labor_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Candidate work rows: from row 7 to four rows above the first '.' in column C, with B present and
+    E not the number 0. ``b_num`` is null when B holds text.
+
+    ``hours`` has an entry for each filled cell under a staff column, from left to right: ``col_no``, ``staff``,
+    ``company``, the column's ``rate``, and ``hours`` (null for text). Other columns of ``sheets`` are kept.
+    """
+    col = F.col("col_no")
+    hours = F.collect_set(F.when(col >= L.LABOR_FIRST_STAFF_COL, F.struct("col_no", "num")))
+    rows = region(cells, L.LABOR_SHEET, L.LABOR_FIRST_ROW, L.LABOR_ROW_COLS, numeric=["b", "e"],
+                  more_columns=range(L.LABOR_FIRST_STAFF_COL, L.LABOR_LAST_COL), more=[hours.alias("filled")])
+    rows = salted_join(rows, sheets, ["workbook_id"])
     keep = ((F.col("row_no") < F.col("dot_row") - L.LABOR_TAIL_ROWS)
             & F.col("b").isNotNull() & ~F.col("e_num").eqNullSafe(F.lit(0.0)))
-    return rows.filter(keep).drop("dot_row")
 
+    def entry(cell: Column) -> Column:
+        column = F.get("columns", cell["col_no"] - L.LABOR_FIRST_STAFF_COL)
+        return F.struct(cell["col_no"].alias("col_no"), column["staff"].alias("staff"), column["company"].alias("company"),
+                        column["rate"].alias("rate"), to_decimal(cell["num"], HOURS).alias("hours"),
+                        cell["num"].isNull().alias("is_text"))
+
+    under_staff = F.filter(F.sort_array("filled"), lambda c: c["col_no"] < L.LABOR_FIRST_STAFF_COL + F.size("columns"))
+    return (rows.filter(keep).withColumn("hours", F.coalesce(F.transform(under_staff, entry), F.array()))
+            .drop("filled", "columns", "dot_row", "e", "e_num"))
 
-def labor_work_items(rows: DataFrame) -> DataFrame:
+
+def labor_work_items(rows: DataFrame, *more: str) -> DataFrame:
     """Priced work rows (numeric B): outline number printed shortest, subtask number,
-    description and deliverable."""
+    description and deliverable, and the columns named in ``more``."""
     return rows.filter(F.col("b_num").isNotNull()).select(
         "workbook_id", "row_no",
         truncate_toward_zero(F.col("b_num")).alias("sub_no"),
         print_number(F.col("b_num")).alias("work_no"),
         F.col("c").alias("work_name"),
         F.col("d").alias("deliv_name"),
-        F.lit(True).alias("active"),
+        F.lit(True).alias("active"), *more,
     )
 
 
-def _hours_cells(cells: DataFrame) -> DataFrame:
-    """Each staff-area cell of the labor sheet once."""
-    area = sheet_cells(cells, L.LABOR_SHEET, L.LABOR_FIRST_ROW).filter(
-        F.col("col_no").between(L.LABOR_FIRST_STAFF_COL, L.LABOR_LAST_COL - 1))
-    return area.groupBy("workbook_id", "row_no", "col_no").agg(F.max("num").alias("num"))
-
-
-def labor_hour_cells(cells: DataFrame, items: DataFrame, roster: DataFrame) -> DataFrame:
-    """Every non-empty cell where a work row meets a staff column, numeric or not."""
-    area = _hours_cells(cells)
-    on_rows = area.join(items.select("workbook_id", "row_no"), ["workbook_id", "row_no"])
-    return salted_join(on_rows, roster, ["workbook_id", "col_no"])
-
-
-def labor_staff_hours(hour_cells: DataFrame) -> DataFrame:
+def labor_staff_hours(rows: DataFrame) -> DataFrame:
     """Long-form hours: one row per work row and staff column whose cell is a number
     (zero kept)."""
-    return hour_cells.filter(F.col("num").isNotNull()).select(
-        "workbook_id", "row_no", "col_no", "staff", "company",
-        to_decimal(F.col("num"), HOURS).alias("hours"), "rate",
-    )
+    cells = rows.filter(F.col("b_num").isNotNull()).select("workbook_id", "row_no", F.explode("hours").alias("cell"))
+    return cells.filter("NOT cell.is_text").select(
+        "workbook_id", "row_no", "cell.col_no", "cell.staff", "cell.company", "cell.hours", "cell.rate")
 
 
 def labor_staff_cost(hours: DataFrame) -> DataFrame:
@@ -99,48 +106,38 @@ def labor_staff_cost(hours: DataFrame) -> DataFrame:
     )
 
 
-def labor_company_cost(staff_cost: DataFrame) -> DataFrame:
-    """Cost per work row and company text; every column counts, even a repeated name."""
-    priced = staff_cost.filter(F.col("company").isNotNull() & F.col("cost").isNotNull())
-    return priced.groupBy("workbook_id", "row_no", "company").agg(
-        F.sum("cost").cast(COST).alias("cost"))
+def company_costs(hours: Column) -> Column:
+    """Cost per company text of one work row, as an array; every column counts, even a repeated name."""
+    priced = F.filter(hours, lambda h: h["company"].isNotNull() & (h["hours"] * h["rate"]).isNotNull())
+
+    def total(company: Column) -> Column:
+        own = F.filter(priced, lambda h: h["company"] == company)
+        return F.aggregate(own, F.lit(0).cast(COST), lambda sum, h: (sum + h["hours"] * h["rate"]).cast(COST))
+
+    companies = F.array_distinct(F.transform(priced, lambda h: h["company"]))
+    return F.transform(companies, lambda c: F.struct(c.alias("company"), total(c).alias("cost")))
 
 
-def labor_summary(items: DataFrame, hours: DataFrame, company_cost: DataFrame) -> DataFrame:
+def labor_company_cost(rows: DataFrame, *more: str) -> DataFrame:
+    """Cost per work row and company text, with the columns named in ``more``."""
+    return rows.filter(F.col("b_num").isNotNull()).select(
+        "workbook_id", "row_no", F.inline(company_costs(F.col("hours"))), *more)
+
+
+def labor_summary(rows: DataFrame) -> DataFrame:
     """One row per work item with the maps staff_hours, staff_cost and company_cost.
 
-    ``hours`` is the long-form hours with the column's rate. Columns with a null staff name
-    stay out of the staff maps; for a repeated name the rightmost column with a value wins.
-    A work row with nothing priced gets empty maps, never nulls.
+    Columns with a null staff name stay out of the staff maps; for a repeated name the rightmost
+    column with a value wins. A work row with nothing priced gets empty maps, never nulls.
     """
-    hours_t, staff_cost_t, cost_t = (T.DecimalType(12, 4), T.DecimalType(31, 10),
-                                     T.DecimalType(38, 10))
-    cost = F.col("hours") * F.col("rate")
-    named = hours.filter(F.col("staff").isNotNull()).withColumn("cost", cost)
-    per_staff = named.groupBy("workbook_id", "row_no", "staff").agg(
-        F.max_by("hours", "col_no").alias("hours"),
-        F.max_by("cost", F.when(F.col("cost").isNotNull(), F.col("col_no"))).alias("cost"))
-
-    def entries(value):
-        return F.map_from_entries(F.collect_list(
-            F.when(F.col(value).isNotNull(), F.struct("staff", value))))
-
-    staff_maps = per_staff.groupBy("workbook_id", "row_no").agg(
-        entries("hours").alias("staff_hours"), entries("cost").alias("staff_cost"))
-    comp = company_cost.groupBy("workbook_id", "row_no").agg(
-        F.map_from_entries(F.collect_list(F.struct("company", "cost"))).alias("company_cost"))
-    key = ["workbook_id", "row_no"]
-
-    def empty(dtype):
-        return F.create_map().cast(T.MapType(T.StringType(), dtype))
-
-    def typed(name, dtype):
-        return F.coalesce(F.col(name).cast(T.MapType(T.StringType(), dtype)), empty(dtype))
-
-    out = items.join(staff_maps, key, "left").join(comp, key, "left")
-    return out.select(
-        "workbook_id", "row_no", "sub_no", "work_no", "work_name", "deliv_name", "active",
-        typed("staff_hours", hours_t).alias("staff_hours"),
-        typed("staff_cost", staff_cost_t).alias("staff_cost"),
-        typed("company_cost", cost_t).alias("company_cost"),
-    )
+    def by_staff(value, dtype: str) -> Column:
+        named = F.filter("hours", lambda h: h["staff"].isNotNull() & value(h).isNotNull())
+        last = F.filter(named, lambda h: ~F.exists(
+            named, lambda other: (other["staff"] == h["staff"]) & (other["col_no"] > h["col_no"])))
+        return F.map_from_entries(F.transform(last, lambda h: F.struct(h["staff"], value(h).cast(dtype))))
+
+    return labor_work_items(
+        rows.withColumn("staff_hours", by_staff(lambda h: h["hours"], HOURS))
+        .withColumn("staff_cost", by_staff(lambda h: h["hours"] * h["rate"], STAFF_COST))
+        .withColumn("company_cost", F.map_from_entries(company_costs(F.col("hours")))),
+        "staff_hours", "staff_cost", "company_cost")

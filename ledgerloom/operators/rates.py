@@ -31,7 +31,8 @@ def latest_rates_as_of(staff: DataFrame, as_of) -> DataFrame:
 
 def rate_company_check(header: DataFrame, master: CompanyMaster) -> DataFrame:
     """Rate headers matched to the master by exact company name. A match gets status 'ok',
-    company_id, abrv and the stored name ``abrv-yymmdd.xlsx``; others 'unknown_company'."""
+    company_id, abrv and the stored name ``abrv-yymmdd.xlsx``; others 'unknown_company'. The stored name of
+    a company without an abbreviation begins with ``NA``."""
     names = master.by_name().select("name", "company_id", "abrv")
     joined = header.join(names, header["company"] == names["name"], "left")
     ok = F.col("company_id").isNotNull()
@@ -39,6 +40,6 @@ def rate_company_check(header: DataFrame, master: CompanyMaster) -> DataFrame:
         "workbook_id", "company", "effective_date",
         F.when(ok, F.lit("ok")).otherwise(F.lit("unknown_company")).alias("status"),
         "company_id", "abrv",
-        F.concat("abrv", F.lit("-"), yymmdd(F.col("effective_date")),
-                 F.lit(".xlsx")).alias("stored_file_name"),
+        F.when(ok, F.concat(F.coalesce("abrv", F.lit("NA")), F.lit("-"), yymmdd(F.col("effective_date")),
+                            F.lit(".xlsx"))).alias("stored_file_name"),
     )

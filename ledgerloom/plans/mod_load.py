@@ -24,8 +24,8 @@ from ledgerloom import layouts as L
 from ledgerloom.functions import stable_id
 from ledgerloom.operators.headers import mod_header, with_event_order
 from ledgerloom.operators.labor import (
-    labor_company_cost, labor_hour_cells, labor_roster, labor_rows, labor_staff_cost,
-    labor_staff_hours, labor_work_items,
+    company_costs, labor_company_cost, labor_roster, labor_rows, labor_sheets, labor_staff_cost, labor_staff_hours,
+    labor_work_items,
 )
 from ledgerloom.operators.lines import expense_lines, subtask_lines, travel_lines
 from ledgerloom.operators.joins import salted_join
@@ -37,6 +37,7 @@ from ledgerloom.sources.tables import ProjectTables
 
 STATUS_COLUMNS = ["workbook_id", "status", "proj_no", "task_no", "event_no"]
 EVENT_KEY = ["proj_no", "task_no", "event_no"]
+EVENT_FIELDS = [*EVENT_KEY, "event_num", "event_id"]
 TASK_KEY = ["proj_no", "task_no"]
 SUB_KEY = ["proj_no", "task_no", "sub_no"]
 WRITE_ORDER = ["tasks", "subtasks", "work", "travel", "expenses", "deliverables", "labor",
@@ -177,8 +178,7 @@ class ModLoad:
         )
 
     def _event_keys(self) -> DataFrame:
-        return self.admitted.select("workbook_id", "proj_no", "task_no", "event_no",
-                                    "event_num", "event_id")
+        return self.admitted.select("workbook_id", *EVENT_FIELDS)
 
     # -- tasks and subtasks --------------------------------------------------------------
 
@@ -218,37 +218,29 @@ class ModLoad:
 
     # -- lines ---------------------------------------------------------------------------
 
-    @cached_property
-    def roster(self) -> DataFrame:
-        return labor_roster(self.tables.cells, self.profile)
-
     @cached_property
     def labor_rows(self) -> DataFrame:
-        rows = labor_rows(self.tables.cells, self.profile)
-        return salted_join(rows, self.admitted.select("workbook_id"), ["workbook_id"],
-                                   "left_semi")
+        """Priced labor rows of admitted mods with their event keys."""
+        roster = labor_roster(self.tables.cells, self.profile)
+        sheets = labor_sheets(self.profile, roster).join(self._event_keys(), "workbook_id")
+        return materialize(labor_rows(self.tables.cells, sheets))
 
     @cached_property
     def located_work(self) -> DataFrame:
-        """Work items of admitted mods with their event keys."""
+        """Work items of admitted mods with their event keys and, unless staged, their company costs."""
         if self._staged is not None:
             return self._staged.work
-        return salted_join(labor_work_items(self.labor_rows), self._event_keys(),
-                                   ["workbook_id"])
+        priced = self.labor_rows.withColumn("company_costs", company_costs(F.col("hours")))
+        return labor_work_items(priced, *EVENT_FIELDS, "company_costs")
 
     @cached_property
     def work_lines(self) -> DataFrame:
         """Work items of admitted mods with their subtask resolution."""
         return materialize(self._resolve(self.located_work))
 
-    @cached_property
-    def hour_cells(self) -> DataFrame:
-        items = self.work_lines.select("workbook_id", "row_no")
-        return materialize(labor_hour_cells(self.tables.cells, items, self.roster))
-
     @cached_property
     def staff_hours(self) -> DataFrame:
-        return labor_staff_hours(self.hour_cells)
+        return labor_staff_hours(self.labor_rows)
 
     @cached_property
     def staff_cost(self) -> DataFrame:
@@ -259,26 +251,23 @@ class ModLoad:
         """Labor cost per work row and company text of admitted mods."""
         if self._staged is not None:
             return self._staged.company_cost
-        return labor_company_cost(self.staff_cost)
+        return labor_company_cost(self.labor_rows, *EVENT_FIELDS)
 
     @cached_property
     def bad_rows(self) -> DataFrame:
-        """Work rows of admitted mods whose outline number or hours hold text."""
+        """Work rows of admitted mods whose outline number or hours hold text. The rows above the
+        first work row hold headings."""
         if self._staged is not None:
             return self._staged.bad_rows
-        text_b = self.labor_rows.filter(F.col("b_num").isNull()).select("workbook_id", "row_no")
-        text_hours = self.hour_cells.filter(F.col("num").isNull()).select(
-            "workbook_id", "row_no")
-        return text_b.unionByName(text_hours).distinct()
+        has_text = F.col("b_num").isNull() | F.exists("hours", lambda h: h["is_text"])
+        return self.labor_rows.filter((F.col("row_no") >= L.LABOR_FIRST_WORK_ROW) & has_text).select(
+            "workbook_id", "row_no", *EVENT_FIELDS)
 
     def staged(self) -> StagedMods:
         """This batch's admitted mods as staged lines."""
-        keys = self._event_keys()
-        cc = salted_join(self.company_cost, keys, ["workbook_id"])
         return StagedMods(
-            admitted=self.admitted, subtask_rows=self.subtask_rows, work=self.located_work,
-            company_cost=cc, cost_lines=self.located_cost_lines,
-            bad_rows=salted_join(self.bad_rows, keys, ["workbook_id"]))
+            admitted=self.admitted, subtask_rows=self.subtask_rows, work=self.located_work.drop("company_costs"),
+            company_cost=self.company_cost, cost_lines=self.located_cost_lines, bad_rows=self.bad_rows)
 
     @cached_property
     def located_cost_lines(self) -> DataFrame:
@@ -376,10 +365,12 @@ class ModLoad:
     def labor_lines(self) -> DataFrame:
         """Cost per work row and company text of admitted mods, with company and subtask
         resolution."""
-        items = self.work_lines.select("workbook_id", "row_no", *EVENT_KEY, "event_id",
-                                       "sub_no", "work_no", "found")
-        lines = self.company_cost.select("workbook_id", "row_no", "company", "cost").join(
-            items, ["workbook_id", "row_no"])
+        item = ["workbook_id", "row_no", *EVENT_KEY, "event_id", "sub_no", "work_no", "found"]
+        if self._staged is None:
+            lines = self.work_lines.select(*item, F.inline("company_costs"))
+        else:
+            lines = self.company_cost.select("workbook_id", "row_no", "company", "cost").join(
+                self.work_lines.select(*item), ["workbook_id", "row_no"])
         return materialize(self._with_company(lines))
 
     @cached_property

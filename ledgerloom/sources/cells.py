@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CELL_KEY = ["workbook_id", "sheet", "row_no", "col_no"]
@@ -32,12 +32,14 @@ def sheet_cells(cells: DataFrame, sheet: str, first_row: int | None = None,
 
 
 def region(cells: DataFrame, sheet: str, first_row: int, fields: Mapping[str, int],
-           last_row: int | None = None, numeric: Iterable[str] = ()) -> DataFrame:
+           last_row: int | None = None, numeric: Iterable[str] = (),
+           more_columns: Iterable[int] = (), more: Iterable[Column] = ()) -> DataFrame:
     """One row per workbook and sheet row having a cell in the listed columns.
 
     ``fields`` maps a field name to a column number. Each field gives a text column named
     after it; fields listed in ``numeric`` also give ``<name>_num`` holding the cell's
-    number (null for text cells).
+    number (null for text cells). ``more`` holds further aggregates over a row's cells, which
+    may also use those of ``more_columns``.
     """
     numeric = set(numeric)
     aggs = []
@@ -46,8 +48,8 @@ def region(cells: DataFrame, sheet: str, first_row: int, fields: Mapping[str, in
         aggs.append(F.max(F.when(here, F.col("text"))).alias(name))
         if name in numeric:
             aggs.append(F.max(F.when(here, F.col("num"))).alias(f"{name}_num"))
-    picked = sheet_cells(cells, sheet, first_row, last_row, fields.values())
-    return picked.groupBy("workbook_id", "row_no").agg(*aggs)
+    picked = sheet_cells(cells, sheet, first_row, last_row, [*fields.values(), *more_columns])
+    return picked.groupBy("workbook_id", "row_no").agg(*aggs, *more)
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:

@@ -6,10 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.jobs import _store
-from ledgerloom.operators.labor import (
-    labor_company_cost, labor_hour_cells, labor_roster, labor_rows, labor_staff_cost,
-    labor_staff_hours, labor_summary, labor_work_items,
-)
+from ledgerloom.operators.labor import labor_roster, labor_rows, labor_sheets, labor_summary, labor_work_items
 from ledgerloom.operators.master import MasterError
 from ledgerloom.operators.profile import workbook_profile
 from ledgerloom.plans.mod_load import WRITE_ORDER, ModLoad
@@ -146,13 +143,9 @@ def test_outline_collision_repeated_staff_and_text_cells(spark):
     cells = mod_workbook(WB, labor=labor)
     t = tables(spark, cells)
     profile = workbook_profile(t.cells)
-    roster = labor_roster(t.cells, profile)
-    items = labor_work_items(labor_rows(t.cells, profile))
-    assert sorted((r.row_no, r.work_no) for r in items.collect()) == [(10, "1.1"), (11, "1.1")]
-    hours = labor_staff_hours(labor_hour_cells(t.cells, items, roster))
-    cost = labor_staff_cost(hours)
-    comp = labor_company_cost(cost)
-    s = {r.row_no: r for r in labor_summary(items, hours, comp).collect()}
+    rows = labor_rows(t.cells, labor_sheets(profile, labor_roster(t.cells, profile)))
+    assert sorted((r.row_no, r.work_no) for r in labor_work_items(rows).collect()) == [(10, "1.1"), (11, "1.1")]
+    s = {r.row_no: r for r in labor_summary(rows).collect()}
     assert s[10].staff_hours == {"Staff A": Decimal("2.0000")}
     assert s[10].staff_cost == {"Staff A": Decimal("400.0000000000")}
     assert s[10].company_cost == {"Acme": Decimal("500.0000000000")}
