@@ -7,8 +7,9 @@ import pytest
 
 from ledgerloom.jobs import _store
 from ledgerloom.operators.labor import labor_roster, labor_rows, labor_sheets, labor_summary, labor_work_items
-from ledgerloom.operators.master import MasterError
+from ledgerloom.operators.master import MasterError, company_master
 from ledgerloom.operators.profile import workbook_profile
+from ledgerloom.plans.analytics import deliverable_register, task_cost_rollup, work_item_cost_history
 from ledgerloom.plans.mod_load import WRITE_ORDER, ModLoad
 from tests.fixtures import mod_workbook, tables
 
@@ -180,3 +181,59 @@ def test_result_does_not_depend_on_partitioning(spark):
     other = ModLoad(t, _store(spark, "test"))
     assert sorted(one.labor.collect()) == sorted(other.labor.collect())
     assert sorted(one.statuses().collect()) == sorted(other.statuses().collect())
+
+
+def test_heading_rows_are_not_reported(spark):
+    labor = [
+        {"F": "Acme"},
+        {"B": "No.", "F": "Staff A", "G": "-"},
+        {"B": "WBS", "C": "Description", "E": "Total", "F": 100},
+        {"B": "see note", "C": "Survey", "F": 1},
+        {"B": 1.1, "C": "Analysis", "F": "TBD"},
+        {}, {}, {},
+        {"C": "."},
+    ]
+    m = load(spark, mod_workbook(WB, labor=labor, travel=[], expenses=[]))
+    assert sorted((r.row_no, r.reason) for r in m.rejects.collect()) == [(10, "bad_number"), (11, "bad_number")]
+
+
+def test_equal_event_numbers_of_two_tasks_are_two_events(spark):
+    cells = [c for i, task in enumerate(("07", "08")) for c in mod_workbook(
+        f"file:/m{i}", title=f"Task {task} Mod 1: Site study", travel=[], expenses=[])]
+    m = load(spark, cells)
+    rows = task_cost_rollup(m.labor, m.trips, m.purchases).collect()
+    assert {(r.level, r.task_no, r.sub_no): (r.events, r.cost) for r in rows} == {
+        ("project", None, None): (2, Decimal("4042")),
+        ("task", "07", None): (1, Decimal("2021")), ("task", "08", None): (1, Decimal("2021")),
+        ("subtask", "07", 1): (1, Decimal("1621")), ("subtask", "07", 2): (1, Decimal("400")),
+        ("subtask", "08", 1): (1, Decimal("1621")), ("subtask", "08", 2): (1, Decimal("400"))}
+
+
+def test_previous_event_has_a_smaller_number(spark):
+    rows = [("1", "7", 1, "1.1", n, c, Decimal(cost)) for n, c, cost in [
+        ("2", 1, 10), ("3", 1, 15), ("03", 1, 20), ("03", 2, 1), ("10", 1, 5)]]
+    labor = spark.createDataFrame(rows, "proj_no string, task_no string, sub_no int, work_no string, "
+                                        "event_no string, company_id int, cost decimal(38,10)")
+    found = {r.event_no: (r.prev_event_no, r.delta) for r in work_item_cost_history(labor).collect()}
+    assert found == {"2": (None, None), "3": ("2", 5), "03": ("2", 11), "10": ("3", -10)}
+
+
+def test_lookups_and_registers_of_the_worked_example(spark):
+    m = load(spark, mod_workbook(WB))
+    task = m.task_lookup().collect()
+    assert [(r.workbook_id, r.proj_no, r.task_no) for r in task] == [(WB, "123", "07")]
+    assert task[0].task_id == m.tasks.collect()[0].task_id
+    assert [(r.file_type_id, r.file_name, r.path) for r in m.files.collect()] == [(2, "MOD2_123-07", WB)]
+    register = deliverable_register(m.deliverables, m.work, m.travel, m.expenses, m.subtasks, m.tasks).collect()
+    assert sorted((r.type, r.sub_no, r.item_no, r.name, r.item_name, r.subtask_name, r.task_name, r.complete)
+                  for r in register) == [
+        ("expense", 2, "2.1", "Sensors", "Sensors", "Reporting", "Site study", False),
+        ("travel", 1, "1.1", "Site visit", "Site visit", "Field work", "Site study", False),
+        ("travel", 2, "2.1", "Workshop", "Workshop", "Reporting", "Site study", False),
+        ("work", 1, "1.1", "Survey report", "Survey", "Field work", "Site study", False)]
+
+
+def test_company_master_labels_each_company(spark):
+    t = tables(spark, mod_workbook(WB), companies=[(1, "Acme", None, 1), (2, "acme", "B", None), (3, "C", "C", 9)])
+    assert sorted(map(tuple, company_master(t.companies, t.company_classes).collect())) == [
+        (1, "Acme", None, 1, "Prime"), (2, "acme", "B", None, None), (3, "C", "C", 9, None)]

@@ -30,3 +30,10 @@ def test_profile_over_all_cells_is_a_hash_aggregate(spark):
     text = plan(workbook_profile(t.cells))
     flags = [line for line in text.split("\n") if "partial_min" in line]
     assert flags and all("HashAggregate" in line for line in flags)
+
+
+def test_labor_cells_are_shuffled_once(spark):
+    text = plan(jobs.labor_summary(spark, folder("sf0.01")))
+    by_row = [line for line in text.split("\n") if "Exchange hashpartitioning(workbook_id" in line and "row_no" in line]
+    # One shuffle gathers the cells of a row; the other takes whole rows to what holds for their sheet.
+    assert len([line for line in by_row if "_salt" not in line]) == 1

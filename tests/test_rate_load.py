@@ -78,3 +78,13 @@ def test_header_parsing(spark):
     assert rows["file:/a"].effective_date == dt.date(2020, 10, 1)
     st = {r.workbook_id: r.status for r in load.statuses().collect()}
     assert st == {"file:/a": "loaded", "file:/b": "bad_header", "file:/c": "bad_header"}
+
+
+def test_sheets_of_a_company_without_abbreviation_repeat_each_other(spark):
+    staff = [("Ann", "Senior", 100)]
+    cells = [c for name in ("a", "b") for c in rate_workbook(f"file:/{name}", "Company: Acme", "04/01/19", staff)]
+    t = tables(spark, cells, companies=[(1, "Acme", None, 1)])
+    rates = RateLoad(t, _store(spark, "test"))
+    assert {r.workbook_id: r.status for r in rates.statuses().collect()} == {
+        "file:/a": "loaded", "file:/b": "duplicate_rate_sheet"}
+    assert {r.file_name for r in rates.history.collect()} == {"NA-190401"}
