@@ -6,12 +6,14 @@ conversion gives each record what a WARC record needs: an identifier derived fro
 in the archive, an ISO timestamp, a type, and SHA-1 digests.
 
 Archives are written and read with Spark's own file formats, on any file system that Spark
-reaches. One task reads one archive file, which may have up to 2 GB (Spark's limit for binary files).
+reaches, compressed with gzip or not. One task reads one archive file, which may have up to 2 GB (Spark's
+limit for binary files). Writing never moves records: each partition becomes one archive or a few.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.materialize import materialize
+
 # Records in one written WARC file, at most; files then stay small enough for one task.
 RECORDS_PER_FILE = 4_000
 
@@ -88,7 +92,7 @@ def _files(spark: SparkSession, folder: str, read: Callable[[str, bytes], Iterat
         for files in batches:
             for name, content in zip(files["name"], files["content"]):
                 rows, size = [], 0
-                for row in read(name, content):
+                for row in read(name, gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content):
                     rows.append(row)
                     size += len(row[-1] or b"")
                     if size > 8_000_000:
@@ -102,7 +106,8 @@ def _files(spark: SparkSession, folder: str, read: Callable[[str, bytes], Iterat
 
 
 def read_arc(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of a folder of ARC files as the WARC record that it becomes."""
+    """Every record of a folder of ARC files as the WARC record that it becomes. A folder without
+    files gives no records."""
     return _files(spark, folder, lambda name, content: (
         warc_fields(name, *record) for record in arc_records(content)))
 
@@ -111,15 +116,20 @@ def with_revisits(records: DataFrame, order: Column, least_bytes: int = 0) -> Da
     """``records`` with repeated payloads turned into revisits.
 
     Of records whose equal payloads have at least ``least_bytes``, the one with the smallest
-    ``order`` stays as it is; the others refer to it and lose their payload. Digest and
+    ``order`` (nulls first) stays as it is; the others refer to it and lose their payload. Digest and
     size of the payload stay. Equal orders go by the smaller record id.
+
+    Which records repeat is found from digests and ids alone and written as a small table first. Spark
+    knows its size and need not shuffle payloads as long as it can be broadcast.
     """
-    records = records.withColumn("_place", F.struct(order.alias("order"), F.col("record_id")))
-    firsts = (records.filter(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
-              .agg(F.min("_place").alias("_first"), F.count("*").alias("_copies")).filter("_copies > 1")
-              .select("payload_digest", F.col("_first.record_id").alias("_first")))
-    is_revisit = (F.col("payload_bytes") >= least_bytes) & (F.col("_first") != F.col("record_id"))
-    return records.join(firsts, "payload_digest", "left").select(
+    marks = records.filter(F.col("payload_bytes") >= least_bytes).select(
+        "payload_digest", "record_id", F.struct(order.alias("order"), F.col("record_id")).alias("place"))
+    firsts = (marks.groupBy("payload_digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+              .filter("copies > 1").select("payload_digest", F.col("first.record_id").alias("_first")))
+    repeats = materialize(marks.select("payload_digest", "record_id").join(firsts, "payload_digest")
+                          .filter("record_id <> _first").select("record_id", "_first"))
+    is_revisit = F.col("_first").isNotNull()
+    return records.join(repeats, "record_id", "left").select(
         *[c for c in _COLUMNS if c not in ("record_type", "refers_to", "payload")],
         F.when(is_revisit, "revisit").otherwise(F.col("record_type")).alias("record_type"),
         F.when(is_revisit, F.col("_first")).otherwise(F.col("refers_to")).alias("refers_to"),
@@ -127,7 +137,7 @@ def with_revisits(records: DataFrame, order: Column, least_bytes: int = 0) -> Da
 
 
 def write_warc(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Writes ``records`` as WARC 1.1 files to a new folder.
+    """Writes ``records`` as WARC 1.1 files, compressed with gzip, to a new folder. Null fields are left out.
 
     The blank lines that end every record serve as the text format's line separator, so
     Spark's own writer makes the files.
@@ -138,7 +148,8 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = RECORDS_
         return pd.Series([_warc_record(row) for row in rows.itertuples(index=False)], dtype=object)
 
     (records.select(record(F.struct(*_COLUMNS)).cast("string")).write
-     .option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(folder))
+     .option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file)
+     .option("compression", "gzip").text(folder))
 
 
 def _warc_record(row) -> bytes:
@@ -180,5 +191,5 @@ def warc_records(_name: str, archive: bytes) -> Iterator[tuple]:
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of a folder of WARC files."""
+    """Every record of a folder of WARC files. A folder without files gives no records."""
     return _files(spark, folder, warc_records)

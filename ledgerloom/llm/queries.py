@@ -72,11 +72,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """How toxic each document is, by a model fitted on labelled ones among four fifths."""
+    """How toxic each document is, by a model fitted on labelled ones among four fifths. Labels are
+    sampled by id first, so only the sampled documents' texts are looked up."""
     documents = _table(spark, folder, "documents")
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity_model(
-        documents.filter(~held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    labels = _table(spark, folder, "labels").filter(~held_out()).select("doc_id", "toxic")
+    sampled = toxicity.sampled_labels(labels)
+    model = toxicity.fit_toxicity_model(documents.select("doc_id", "text").join(F.broadcast(sampled), "doc_id"))
     return documents.select("doc_id", held_out().alias("held_out"),
                             toxicity.toxicity(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.word_grams import Grams, fit_svm, fitting_sample, word_scores
+from ledgerloom.llm.word_grams import Grams, fit_svm, fitting_sample, label_sample, word_scores
 
 GRAMS = Grams(shortest=3, longest=5, buckets=1 << 18, distinct_words=True)
 
@@ -52,6 +52,13 @@ def fit_toxicity_model(texts: DataFrame, text: str = "text", toxic: str = "toxic
     return ToxicityModel(uuid.uuid4().hex, weights * ratios, intercept)
 
 
+def sampled_labels(labels: DataFrame, doc_id: str = "doc_id", toxic: str = "toxic",
+                   texts_per_label: int = TEXTS_PER_LABEL) -> DataFrame:
+    """About ``texts_per_label`` rows of each label, 0 or 1, or all where there are fewer, picked by a hash of
+    their id. It is small enough to broadcast, so that a model can be fitted without a join of all texts."""
+    return label_sample(labels.filter(F.col(toxic).isin(0, 1)), toxic, F.col(doc_id), texts_per_label)
+
+
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """A score from 0 to 1 for each whole text; from 0.5 on it is taken for toxic. A null or empty text gets the
     score of a text without words."""

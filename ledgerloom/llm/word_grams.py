@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -58,6 +58,15 @@ class Grams(NamedTuple):
         return np.concatenate(buckets).astype(np.int64), np.concatenate(owners)
 
 
+def label_sample(rows: DataFrame, label: str, key: Column, rows_per_label: int) -> DataFrame:
+    """About ``rows_per_label`` of the rows of each label, or all where there are fewer. The same rows are
+    picked whenever they are read, by a hash of ``key``."""
+    wanted = F.lit(0.0)
+    for value, n in rows.groupBy(label).count().collect():
+        wanted = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, rows_per_label / n))).otherwise(wanted)
+    return rows.filter(F.pmod(F.xxhash64(key), F.lit(1 << 20)) / F.lit(float(1 << 20)) < wanted)
+
+
 def fitting_sample(rows: DataFrame, label: str, text: str, grams: Grams,
                    texts_per_label: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], list]:
     """The n-grams (buckets, counts) and labels of about ``texts_per_label`` rows of each
@@ -67,11 +76,6 @@ def fitting_sample(rows: DataFrame, label: str, text: str, grams: Grams,
     read. Only this bounded sample's counts reach the driver.
     """
     rows = rows.select(F.col(text).alias("text"), F.col(label).alias("label")).dropna()
-    wanted = F.lit(0.0)
-    for value, n in rows.groupBy("label").count().collect():
-        share = F.lit(min(1.0, texts_per_label / n))
-        wanted = F.when(F.col("label") == F.lit(value), share).otherwise(wanted)
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
 
     @F.pandas_udf("struct<buckets:binary,counts:binary>")
     def count(texts: pd.Series) -> pd.DataFrame:
@@ -79,7 +83,7 @@ def fitting_sample(rows: DataFrame, label: str, text: str, grams: Grams,
         return pd.DataFrame([(k.astype(np.int32).tobytes(), n.astype(np.float32).tobytes()) for k, n in found],
                             columns=["buckets", "counts"])
 
-    sample = rows.filter(place < wanted).select("label", count("text").alias("grams")).collect()
+    sample = label_sample(rows, "label", F.col("text"), texts_per_label).select("label", count("text").alias("grams")).collect()
     sample.sort(key=lambda r: (r["label"], r["grams"]["buckets"]))
     return ([(np.frombuffer(r["grams"]["buckets"], np.int32),
               np.frombuffer(r["grams"]["counts"], np.float32)) for r in sample],
