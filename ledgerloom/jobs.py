@@ -41,7 +41,7 @@ from ledgerloom.sinks.reports import read_csv_report, write_csv_report
 from ledgerloom.sinks.store import TableStore
 from ledgerloom.sources import cells as cell_ops
 from ledgerloom.sources.tables import SCHEMAS, ProjectTables, read_table
-from ledgerloom.sources.workbooks import decoded_files
+from ledgerloom.sources.workbooks import decode_files
 
 
 def _tables(spark: SparkSession, folder: str) -> ProjectTables:
@@ -534,5 +534,4 @@ def unknown_company_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of every uploaded workbook file that can be decoded."""
-    decoded = decoded_files(read_table(spark, folder, "workbook_uploads"))
-    return decoded.filter("sheet IS NOT NULL").drop("problem")
+    return decode_files(read_table(spark, folder, "workbook_uploads")).cells

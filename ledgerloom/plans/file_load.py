@@ -20,7 +20,7 @@ from ledgerloom.plans.mod_load import TASK_KEY, ModLoad, reject_rows
 from ledgerloom.plans.rate_load import RateLoad
 from ledgerloom.sinks.store import TableStore
 from ledgerloom.sources.tables import ProjectTables
-from ledgerloom.sources.workbooks import decoded_files
+from ledgerloom.sources.workbooks import decode_files
 
 
 def _sum_cost(condition=None):
@@ -43,11 +43,9 @@ def load_workbook_files(files: DataFrame, tables: ProjectTables, store: TableSto
     is ``missing_sheet``. Both are stored as rejects and stop no other file. ``cost`` is what the
     store holds for a mod. Loading the same files again stores nothing.
     """
-    decoded = materialize(decoded_files(files))
-    state = decoded.filter("sheet IS NULL").groupBy("workbook_id").agg(F.max("problem").alias("problem"))
+    cells, state = decode_files(files)
     listed = state.select("workbook_id", F.lit(None).cast("timestamp").alias("modification_time"))
-    batch = replace(tables, files=listed,
-                    cells=decoded.filter("sheet IS NOT NULL").drop("problem"))
+    batch = replace(tables, files=listed, cells=cells)
     master, profile = validate_master(tables.companies), materialize(workbook_profile(batch.cells))
     mods = ModLoad(batch, store, profile=profile, master=master)
     rates = RateLoad(batch, store, profile=profile, master=master)

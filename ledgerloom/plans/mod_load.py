@@ -218,11 +218,14 @@ class ModLoad:
 
     # -- lines ---------------------------------------------------------------------------
 
+    @cached_property
+    def roster(self) -> DataFrame:
+        return labor_roster(self.tables.cells, self.profile)
+
     @cached_property
     def labor_rows(self) -> DataFrame:
         """Priced labor rows of admitted mods with their event keys."""
-        roster = labor_roster(self.tables.cells, self.profile)
-        sheets = labor_sheets(self.profile, roster).join(self._event_keys(), "workbook_id")
+        sheets = labor_sheets(self.profile, self.roster).join(self._event_keys(), "workbook_id")
         return materialize(labor_rows(self.tables.cells, sheets))
 
     @cached_property

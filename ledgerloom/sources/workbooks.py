@@ -1,10 +1,12 @@
 """Decoding a folder of spreadsheet workbooks into the sparse cell table.
 
-The files are listed and read by Spark (``binaryFile``); each file is decoded inside a
-task by ``mapInPandas``, so files spread over the cluster and a file never passes through
-the driver. A workbook is a zip archive of XML parts: the sheet list, the shared strings
-and one XML part per sheet. Cells are streamed out of each sheet part, whatever its size,
-without building the sheet in memory.
+A workbook is a zip archive of XML parts: the sheet list, the shared strings and one part per
+sheet. Spark reads the files (``binaryFile``) and a first pass takes them apart without unpacking
+anything. The sheets, each with the shared strings, then spread over the cluster, so one
+large workbook is decoded by several tasks and every sheet once. Cells are streamed out of a
+sheet, whatever its size, without building it in memory.
+
+Both kinds of Open XML are read, transitional and strict; they differ in their namespaces.
 """
 
 from __future__ import annotations
@@ -14,9 +16,9 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
-from typing import IO
+from typing import NamedTuple
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -24,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.plans.materialize import materialize
+
 CELL_SCHEMA = T.StructType([
     T.StructField("workbook_id", T.StringType()), T.StructField("sheet", T.StringType()),
     T.StructField("row_no", T.IntegerType()), T.StructField("col_no", T.IntegerType()),
@@ -34,10 +38,8 @@ WORKBOOK_GLOB = "*.[xX][lL][sS][xXmM]"
 # Cells handed on at a time, so that a large workbook is never held whole.
 CELLS_AT_ONCE = 50_000
 
-_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
+_PART_HEAD = struct.Struct("<HI")
 
 # What the decoder raises for files that are damaged or no workbooks.
 UNREADABLE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, ET.ParseError, NotImplementedError,
@@ -59,50 +61,74 @@ def print_number(value: float) -> str:
     return repr(value)
 
 
-def _text(node: ET.Element) -> str:
-    """The text of a string, without the reading aids (phonetic runs) beside it."""
-    aids = {t for aid in node.iter(f"{_MAIN}rPh") for t in aid.iter(f"{_MAIN}t")}
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t") if t not in aids)
-
-
-def _read(zf: zipfile.ZipFile, name: str) -> bytes | None:
-    return zf.read(name) if name in zf.namelist() else None
+def _named(node: ET.Element, name: str) -> Iterator[ET.Element]:
+    """The elements called ``name`` in ``node``, in whatever namespace."""
+    return (e for e in node.iter() if e.tag.endswith(f"}}{name}"))
 
 
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    name, out = "xl/sharedStrings.xml", []
-    if name in zf.namelist():
-        with zf.open(name) as part:
-            for _, node in ET.iterparse(part):
-                if node.tag == f"{_MAIN}si":
-                    out.append(_text(node))
-                    node.clear()
+def _text(node: ET.Element) -> str:
+    """The text of a string, without the reading aids (phonetic runs) beside it."""
+    aids = {t for aid in _named(node, "rPh") for t in _named(aid, "t")}
+    return "".join(t.text or "" for t in _named(node, "t") if t not in aids)
+
+
+def _packed_part(archive: zipfile.ZipFile, content: bytes, name: str) -> bytes:
+    """A part as it lies in the archive, after its kind of compression and its checksum."""
+    info = archive.getinfo(name)
+    lengths = struct.unpack_from("<HH", content, info.header_offset + 26)
+    start = info.header_offset + 30 + sum(lengths)
+    return _PART_HEAD.pack(info.compress_type, info.CRC) + content[start:start + info.compress_size]
+
+
+def _unpacked(part: bytes) -> Iterator[bytes]:
+    """The content of a packed part, bit by bit. Raises one of ``UNREADABLE`` if it is damaged."""
+    kind, wanted = _PART_HEAD.unpack_from(part)
+    if kind not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+        raise NotImplementedError(f"compression {kind}")
+    unpack = zlib.decompressobj(-15)
+    checksum = 0
+    for start in range(_PART_HEAD.size, len(part), 1 << 16):
+        piece = part[start:start + (1 << 16)]
+        piece = piece if kind == zipfile.ZIP_STORED else unpack.decompress(piece)
+        checksum = zlib.crc32(piece, checksum)
+        yield piece
+    if checksum != wanted:
+        raise ValueError("a part does not match its checksum")
+
+
+def _elements(pieces: Iterable[bytes], *events: str) -> Iterator[tuple[str, ET.Element]]:
+    parser = ET.XMLPullParser(events)
+    for piece in pieces:
+        parser.feed(piece)
+        yield from parser.read_events()
+    parser.close()
+    yield from parser.read_events()
+
+
+def _shared_strings(part: bytes | None) -> list[str]:
+    out = []
+    for _, node in _elements(_unpacked(part), "end") if part else ():
+        if node.tag.endswith("}si"):
+            out.append(_text(node))
+            node.clear()
     return out
 
 
-def _sheet_parts(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
+def _sheet_parts(archive: zipfile.ZipFile) -> Iterator[tuple[str, str]]:
     """(sheet name, part path) in workbook order."""
-    book = _read(zf, "xl/workbook.xml")
-    rels = _read(zf, "xl/_rels/workbook.xml.rels")
-    if book is None or rels is None:
-        raise ValueError("no workbook part")
-    targets = {r.get("Id"): r.get("Target") for r in ET.fromstring(rels).iter(
-        f"{_PKG_REL}Relationship")}
-    out = []
-    for sheet in ET.fromstring(book).iter(f"{_MAIN}sheet"):
-        target = targets.get(sheet.get(f"{_REL}id"))
-        if target is None:
-            continue
-        path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-        out.append((sheet.get("name"), path))
-    return out
+    relations = ET.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in _named(relations, "Relationship")}
+    for sheet in _named(ET.fromstring(archive.read("xl/workbook.xml")), "sheet"):
+        target = targets.get(next((v for k, v in sheet.attrib.items() if k.endswith("}id")), None))
+        if target is not None:
+            yield sheet.get("name"), target.lstrip("/") if target.startswith("/") else f"xl/{target}"
 
 
 def _cell_value(c: ET.Element, strings: list[str]) -> tuple[str | None, float | None]:
     kind = c.get("t", "n")
-    v = c.find(f"{_MAIN}v")
+    v = next(_named(c, "v"), None)
     if kind == "inlineStr":
-        node = c.find(f"{_MAIN}is")
+        node = next(_named(c, "is"), None)
         text = None if node is None else _text(node)
         return (text or None), None
     if v is None or v.text is None:
@@ -122,17 +148,17 @@ def _cell_value(c: ET.Element, strings: list[str]) -> tuple[str | None, float |
     return print_number(num), num
 
 
-def _sheet_cells(part: IO[bytes], strings: list[str]) -> Iterator[tuple]:
+def _sheet_cells(part: bytes, strings: list[str]) -> Iterator[tuple]:
     """(row, column, text, number) of every non-empty cell. A row or cell that names no
     position follows the one before it."""
     row = column = 0
-    for event, node in ET.iterparse(part, events=("start", "end")):
-        if node.tag == f"{_MAIN}row":
+    for event, node in _elements(_unpacked(part), "start", "end"):
+        if node.tag.endswith("}row"):
             if event == "start":
                 row, column = int(node.get("r") or row + 1), 0
             else:
                 node.clear()
-        elif node.tag == f"{_MAIN}c" and event == "end":
+        elif node.tag.endswith("}c") and event == "end":
             place = _REF.fullmatch(node.get("r") or "")
             column = column_number(place.group(1)) if place else column + 1
             text, num = _cell_value(node, strings)
@@ -141,84 +167,69 @@ def _sheet_cells(part: IO[bytes], strings: list[str]) -> Iterator[tuple]:
             node.clear()
 
 
-def decode_workbook(workbook_id: str, content: bytes) -> Iterator[tuple]:
-    """Every non-empty cell of one workbook. Raises one of ``UNREADABLE`` where the file is no
-    workbook or is damaged."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        strings = _shared_strings(zf)
-        for name, path in _sheet_parts(zf):
-            with zf.open(path) as part:
-                for cell in _sheet_cells(part, strings):
-                    yield workbook_id, name, *cell
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in CELL_SCHEMA.fields]
-    for files in batches:
-        for path, content in zip(files["path"], files["content"]):
-            if _problem(content) is None:
-                cells = decode_workbook(path, content)
-                while rows := list(islice(cells, CELLS_AT_ONCE)):
-                    yield pd.DataFrame(rows, columns=cols)
-
-
-def _decode_with_state(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [*(f.name for f in CELL_SCHEMA.fields), "problem"]
+def _take_apart(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row per sheet of each file, and one without a sheet that says why a file can't be taken apart, if so."""
     for files in batches:
         for workbook_id, content in zip(files["workbook_id"], files["content"]):
-            problem = _problem(content)
-            yield pd.DataFrame([(workbook_id, None, None, None, None, None, problem)], columns=cols)
-            if problem is None:
-                cells = decode_workbook(workbook_id, content)
-                while rows := list(islice(cells, CELLS_AT_ONCE)):
-                    yield pd.DataFrame([(*row, None) for row in rows], columns=cols)
-
-
-def decoded_files(files: DataFrame) -> DataFrame:
-    """The cells of every file in ``files`` (workbook_id, content), and one more row per file with
-    no sheet whose ``problem`` says why it can't be decoded, or is null where it can."""
-    return files.select("workbook_id", "content").mapInPandas(
-        _decode_with_state, T.StructType([*CELL_SCHEMA.fields, T.StructField("problem", T.StringType())]))
-
-
-def _problem(content: bytes | None) -> str | None:
-    """Why a file can't be decoded, or null: a damaged file gives no cells, not some."""
-    if content is None:
-        return "no content"
-    try:
-        for _ in decode_workbook("", content):
-            pass
-    except UNREADABLE as error:
-        return f"{type(error).__name__}: {error}"
-    return None
-
-
-def unreadable_workbooks(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB) -> DataFrame:
-    """The files under ``folder`` that have a workbook's name but can't be decoded, such as lock
-    files and files cut short: workbook_id and problem. Spark reads no files of zero bytes, so those
-    are not named."""
-
-    @F.pandas_udf("string")
-    def problem(contents: pd.Series) -> pd.Series:
-        return pd.Series([_problem(c) for c in contents], dtype=object)
-
-    return _workbook_files(spark, folder, glob).select(
-        F.col("path").alias("workbook_id"), problem("content").alias("problem")).filter("problem IS NOT NULL")
-
-
-def _workbook_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true").load(folder))
-
-
-def workbook_cells(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB) -> DataFrame:
-    """The cell table of every workbook under ``folder`` (recursively) whose file name
-    matches ``glob``. ``workbook_id`` is the file's URI."""
-    files = _workbook_files(spark, folder, glob)
-    # Files are packed into read partitions of at most spark.sql.files.maxPartitionBytes
-    # (a larger file is a partition of its own), which bounds each Arrow batch handed to
-    # the decoder.
-    return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
+            rows = [(workbook_id, None, None, None, None if content is not None else "no content")]
+            try:
+                if content is not None:
+                    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                        has_strings = "xl/sharedStrings.xml" in archive.namelist()
+                        strings = _packed_part(archive, content, "xl/sharedStrings.xml") if has_strings else None
+                        rows += [(workbook_id, sheet, _packed_part(archive, content, path), strings, None)
+                                 for sheet, path in _sheet_parts(archive)]
+            except UNREADABLE as error:
+                rows = [(workbook_id, None, None, None, f"{type(error).__name__}: {error}")]
+            yield pd.DataFrame(rows, columns=["workbook_id", "sheet", "part", "strings", "problem"])
+
+
+def _decode_sheets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The cells of each sheet, and the rows without a sheet as they are. Where a sheet is damaged, one more such row."""
+    columns = [*CELL_SCHEMA.names, "problem"]
+    for sheets in batches:
+        for workbook_id, sheet, part, strings, problem in sheets.itertuples(index=False):
+            if sheet is not None:
+                try:
+                    cells = _sheet_cells(part, _shared_strings(strings))
+                    while rows := list(islice(cells, CELLS_AT_ONCE)):
+                        yield pd.DataFrame([(workbook_id, sheet, *row, None) for row in rows], columns=columns)
+                    continue
+                except UNREADABLE as error:
+                    problem = f"{type(error).__name__}: {error}"
+            yield pd.DataFrame([(workbook_id, None, None, None, None, None, problem)], columns=columns)
+
+
+class DecodedFiles(NamedTuple):
+    """``cells`` of all files that could be decoded whole, and ``files`` (workbook_id, problem) with a row for
+    each file, where ``problem`` says why it couldn't, or is null."""
+
+    cells: DataFrame
+    files: DataFrame
+
+
+def decode_files(files: DataFrame) -> DecodedFiles:
+    """Decodes every file in ``files`` (workbook_id, content), whatever its name. A damaged file gives no cells, not
+    some: all that can be decoded is written once, then the damaged files' cells are left out."""
+    spark = files.sparkSession
+    parts = files.select("workbook_id", "content").mapInPandas(
+        _take_apart, "workbook_id string, sheet string, part binary, strings binary, problem string")
+    # A fixed number, as adaptive execution would merge partitions that are small only while packed.
+    spread = parts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "workbook_id", "sheet")
+    decoded = materialize(spread.mapInPandas(
+        _decode_sheets, T.StructType([*CELL_SCHEMA.fields, T.StructField("problem", T.StringType())])))
+    state = decoded.filter("sheet IS NULL").groupBy("workbook_id").agg(F.max("problem").alias("problem"))
+    damaged = state.filter("problem IS NOT NULL").select("workbook_id")
+    cells = decoded.filter("sheet IS NOT NULL").drop("problem").join(damaged, "workbook_id", "left_anti")
+    return DecodedFiles(cells, state)
+
+
+def decode_folder(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB) -> DecodedFiles:
+    """Decodes every workbook under ``folder`` (recursively) whose file name matches ``glob``. ``workbook_id`` is the
+    file's URI. Spark reads no files of zero bytes, so those are not named."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(folder))
+    return decode_files(files.select(F.col("path").alias("workbook_id"), "content"))
 
 
 def workbook_listing(spark: SparkSession, folder: str) -> DataFrame:

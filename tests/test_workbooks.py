@@ -1,9 +1,11 @@
 """Decoding workbook files into the cell table: a round trip and the odd cell kinds."""
 
+import io
 import os
 import tempfile
+import zipfile
 
-from ledgerloom.sources.workbooks import unreadable_workbooks, workbook_cells, workbook_listing
+from ledgerloom.sources.workbooks import decode_files, decode_folder, workbook_listing
 from tests.xlsx import write_xlsx
 
 
@@ -23,7 +25,7 @@ def test_round_trip_and_cell_kinds(spark):
         fh.write(b"%PDF-1.4 not a workbook")
     with open(f"{folder}/~$lock.xlsm", "wb") as fh:
         fh.write(b"not a zip")
-    cells = workbook_cells(spark, folder)
+    cells = decode_folder(spark, folder).cells
     got = sorted((os.path.basename(r.workbook_id), r.sheet, r.row_no, r.col_no, r.text, r.num)
                  for r in cells.collect())
     assert got == sorted([
@@ -50,8 +52,40 @@ def test_names_positions_and_damaged_files(spark, tmp_path):
     whole = (tmp_path / "UPPER.XLSX").read_bytes()
     (tmp_path / "cut.xlsx").write_bytes(whole[:len(whole) // 2])
     (tmp_path / "lock.xlsm").write_bytes(b"someone")
-    cells = workbook_cells(spark, str(tmp_path)).collect()
+    damaged = bytearray(whole)  # one sheet's content changed, so that its checksum no longer fits
+    damaged[whole.index(b"sheet1.xml") + 30] ^= 1
+    (tmp_path / "damaged.xlsx").write_bytes(damaged)
+    decoded = decode_folder(spark, str(tmp_path))
+    cells = decoded.cells.collect()
     assert sorted((r.row_no, r.col_no, r.text) for r in cells) == [
         (1, 1, "x"), (2, 1, "1"), (2, 4, "tea"), (2, 5, "2"), (3, 1, "3")]
-    bad = {r.workbook_id.rsplit("/", 1)[1] for r in unreadable_workbooks(spark, str(tmp_path)).collect()}
-    assert bad == {"cut.xlsx", "lock.xlsm"}
+    state = {r.workbook_id.rsplit("/", 1)[1]: r.problem for r in decoded.files.collect()}
+    assert state.pop("UPPER.XLSX") is None
+    assert set(state) == {"cut.xlsx", "damaged.xlsx", "lock.xlsm"} and all(state.values())
+
+
+def test_strict_files_and_sheets_in_tasks_of_their_own(spark, tmp_path):
+    sheets = {f"Sheet {i}": [(1, 1, f"text {i}"), (2, 1, i)] for i in range(12)}
+    write_xlsx(str(tmp_path / "a.xlsx"), sheets)
+    content = (tmp_path / "a.xlsx").read_bytes()
+    strict = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(strict, "w", zipfile.ZIP_STORED) as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name)
+                         .replace(b"http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+                                  b"http://purl.oclc.org/ooxml/spreadsheetml/main")
+                         .replace(b"http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+                                  b"http://purl.oclc.org/ooxml/officeDocument/relationships"))
+    files = spark.createDataFrame([("a", bytearray(content)), ("strict", bytearray(strict.getvalue())), ("none", None)],
+                                  "workbook_id string, content binary")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    try:
+        cells, state = decode_files(files)
+        assert len(cells.inputFiles()) > 3  # a task writes one file
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    want = sorted((book, name, row, 1, str(value), None if isinstance(value, str) else float(value))
+                  for book in ("a", "strict") for name, own in sheets.items() for row, _, value in own)
+    assert sorted(map(tuple, cells.collect())) == want
+    assert {r.workbook_id for r in state.filter("problem IS NOT NULL").collect()} == {"none"}
