@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.as_of import as_of
 from ledgerloom.operators.master import CompanyMaster
 
 
@@ -26,7 +27,7 @@ def labor_rate_drift(roster: DataFrame, header: DataFrame, staff: DataFrame,
                      master: CompanyMaster) -> DataFrame:
     """Each priced staff column of a mod against the stored rate effective at its start.
 
-    The history is first reduced to one rate per name, company and date. The effective rate is
+    The history is first reduced to one rate per name, company and date. The rate in force is
     looked up once per person, company and start date, however many mods share them.
     """
     cols = roster.filter(F.col("staff").isNotNull() & F.col("rate").isNotNull()).join(
@@ -36,12 +37,10 @@ def labor_rate_drift(roster: DataFrame, header: DataFrame, staff: DataFrame,
         "master_name")
     dated = staff.groupBy(F.col("name").alias("staff"), "company_id", "effective_date").agg(
         F.max("rate").alias("stored_rate"))
-    key = ["staff", "company_id", "start_date"]
-    best = cols.select(*key).distinct().join(dated, ["staff", "company_id"]).filter(
-        F.col("effective_date") <= F.col("start_date")).groupBy(*key).agg(
-        F.max(F.struct("effective_date", "stored_rate")).alias("best"))
-    out = cols.join(best, key, "left")
-    stored = F.col("best.stored_rate")
+    person = ["staff", "company_id"]
+    in_force = as_of(cols, dated, person, "start_date", "effective_date").drop("effective_date")
+    out = cols.join(in_force, [*person, "start_date"], "left")
+    stored = F.col("stored_rate")
     status = (F.when(F.col("company_id").isNull(), F.lit("no_company"))
               .when(stored.isNull(), F.lit("no_rate"))
               .when(F.col("rate") == stored, F.lit("match")).otherwise(F.lit("differs")))
