@@ -29,12 +29,13 @@ from ledgerloom.operators.master import validate_master
 from ledgerloom.operators.profile import header_cells, workbook_profile
 from ledgerloom.operators.rates import latest_rates as latest_rates_op
 from ledgerloom.operators.rates import rate_company_check as rate_company_check_op
-from ledgerloom.plans import analytics, reports
+from ledgerloom.plans import analytics, rate_statistics, reports, revisions
 from ledgerloom.plans.file_load import (
     budget_change, keep_rate_history, load_workbook_files as load_files, stored_costs,
 )
 from ledgerloom.plans.materialize import materialize
 from ledgerloom.plans.mod_load import ModLoad
+from ledgerloom.plans.rate_load import WRITE_ORDER as RATE_TABLES
 from ledgerloom.plans.rate_load import RateLoad
 from ledgerloom.session import new_run_folder
 from ledgerloom.sinks.reports import read_csv_report, write_csv_report
@@ -503,6 +504,21 @@ def current_rates_after_loads(spark: SparkSession, folder: str) -> DataFrame:
     return reports.current_rate_sheet(store.read("staff"), t.companies, t.company_classes, store.read("files"))
 
 
+def rate_statistics_after_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's head count and median rate after a further load, from stored summaries alone."""
+    t, store = _tables(spark, folder), _store(spark, "statistics")
+    keep_rate_history(t, store)
+    store.append_new("rate_statistics", rate_statistics.sheet_statistics(t.staff_rate_log))
+    RateLoad(t, store).write([*RATE_TABLES, "rate_statistics"])
+    return rate_statistics.company_statistics(store.read("rate_statistics"))
+
+
+def repeated_workbook_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which workbooks repeat an earlier one, and how many cells somebody changed in them."""
+    uploaded = decode_files(read_table(spark, folder, "workbook_uploads")).cells
+    return revisions.repeated_workbook_changes(_tables(spark, folder).cells, uploaded)
+
+
 def budget_change_by_upload(spark: SparkSession, folder: str) -> DataFrame:
     """How uploaded mods change the budget that an earlier load stored."""
     t, store = _tables(spark, folder), _store(spark, "budget")

@@ -22,6 +22,7 @@ from ledgerloom.operators.master import CompanyMaster, validate_master
 from ledgerloom.operators.profile import workbook_profile
 from ledgerloom.operators.rates import rate_company_check
 from ledgerloom.plans.materialize import materialize
+from ledgerloom.plans.rate_statistics import sheet_statistics
 from ledgerloom.sinks.store import TableStore, append_all
 from ledgerloom.sources.tables import ProjectTables
 
@@ -121,6 +122,11 @@ class RateLoad:
     def staff(self) -> DataFrame:
         return self.history
 
+    @cached_property
+    def rate_statistics(self) -> DataFrame:
+        """A summary of each loaded rate sheet, for stores that keep statistics."""
+        return sheet_statistics(self.history)
+
     def statuses(self) -> DataFrame:
         counts = self.history.groupBy("workbook_id").agg(
             F.count(F.lit(1)).alias("lines"))

@@ -43,6 +43,8 @@ STORED = {
     "staff": _schema(("staff_id", S), ("workbook_id", S), ("row_no", I), ("name", S),
                      ("level", S), ("rate", RATE), ("company_id", L),
                      ("effective_date", D), ("file_name", S), ("file_id", S)),
+    "rate_statistics": _schema(("statistics_id", S), ("company_id", L), ("lines", L), ("names", T.BinaryType()),
+                               ("rates", T.MapType(I, L))),
     "rejects": _schema(("reject_id", S), ("workbook_id", S), ("sheet", S), ("row_no", I),
                        ("company", S), ("reason", S), ("cost", COST)),
     "mod_status": _schema(("workbook_id", S), ("status", S), ("proj_no", S), ("task_no", S),
@@ -56,5 +58,5 @@ ID_COLUMN = {
     "travel": "travel_id", "expenses": "expense_id", "deliverables": "deliv_id",
     "labor": "labor_id", "trips": "trip_id", "purchases": "purchase_id", "files": "file_id",
     "staff": "staff_id", "rejects": "reject_id", "mod_status": "workbook_id",
-    "rate_status": "workbook_id",
+    "rate_status": "workbook_id", "rate_statistics": "statistics_id",
 }
