@@ -7,6 +7,8 @@ folder and start from the stored state the given tables describe (``file_registe
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,7 +202,11 @@ class _Labor:
         cells = _tables(spark, folder).cells
         profile = workbook_profile(cells.filter(F.col("sheet") == L.LABOR_SHEET))
         self.roster = roster_op(cells, profile)
-        self.rows = labor_rows(cells, labor_sheets(profile, self.roster))
+        self.cells, self.profile = cells, profile
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return labor_rows(self.cells, materialize(labor_sheets(self.profile, self.roster)))
 
 
 def labor_roster(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from ledgerloom import layouts as L
 from ledgerloom.functions import print_number, to_decimal, truncate_toward_zero
 from ledgerloom.functions.numbers import COST, HOURS, RATE, STAFF_COST
-from ledgerloom.operators.joins import salted_join
 from ledgerloom.sources.cells import region, sheet_cells
 
 
@@ -44,7 +43,8 @@ def labor_roster(cells: DataFrame, profile: DataFrame) -> DataFrame:
 
 def labor_sheets(profile: DataFrame, roster: DataFrame) -> DataFrame:
     """One row per labor sheet that has both end marks: ``dot_row``, and its staff columns from F on
-    as an array."""
+    as an array. Write it as a table before joining rows to it: Spark then knows its size, broadcasts it if it is
+    small, and can otherwise split the rows of a hot workbook."""
     columns = roster.groupBy("workbook_id").agg(
         F.sort_array(F.collect_list(F.struct("col_no", "staff", "company", "rate"))).alias("columns"))
     marked = profile.filter("has_labor AND end_col IS NOT NULL AND dot_row IS NOT NULL")
@@ -62,7 +62,7 @@ def labor_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     hours = F.collect_set(F.when(col >= L.LABOR_FIRST_STAFF_COL, F.struct("col_no", "num")))
     rows = region(cells, L.LABOR_SHEET, L.LABOR_FIRST_ROW, L.LABOR_ROW_COLS, numeric=["b", "e"],
                   more_columns=range(L.LABOR_FIRST_STAFF_COL, L.LABOR_LAST_COL), more=[hours.alias("filled")])
-    rows = salted_join(rows, sheets, ["workbook_id"])
+    rows = rows.join(sheets, "workbook_id")
     keep = ((F.col("row_no") < F.col("dot_row") - L.LABOR_TAIL_ROWS)
             & F.col("b").isNotNull() & ~F.col("e_num").eqNullSafe(F.lit(0.0)))
 

@@ -28,7 +28,6 @@ from ledgerloom.operators.labor import (
     labor_work_items,
 )
 from ledgerloom.operators.lines import expense_lines, subtask_lines, travel_lines
-from ledgerloom.operators.joins import salted_join
 from ledgerloom.operators.master import CompanyMaster, validate_master
 from ledgerloom.operators.profile import workbook_profile
 from ledgerloom.plans.materialize import materialize
@@ -194,8 +193,7 @@ class ModLoad:
     def subtask_rows(self) -> DataFrame:
         if self._staged is not None:
             return self._staged.subtask_rows
-        return salted_join(subtask_lines(self.tables.cells), self._event_keys(),
-                                   ["workbook_id"])
+        return subtask_lines(self.tables.cells).join(self._event_keys(), "workbook_id")
 
     @cached_property
     def subtasks(self) -> DataFrame:
@@ -213,7 +211,7 @@ class ModLoad:
         return known.distinct().withColumn("found", F.lit(True))
 
     def _resolve(self, located: DataFrame) -> DataFrame:
-        resolved = salted_join(located, self.known_subtasks, SUB_KEY, "left")
+        resolved = located.join(self.known_subtasks, SUB_KEY, "left")
         return resolved.withColumn("found", F.coalesce("found", F.lit(False)))
 
     # -- lines ---------------------------------------------------------------------------
@@ -225,7 +223,7 @@ class ModLoad:
     @cached_property
     def labor_rows(self) -> DataFrame:
         """Priced labor rows of admitted mods with their event keys."""
-        sheets = labor_sheets(self.profile, self.roster).join(self._event_keys(), "workbook_id")
+        sheets = materialize(labor_sheets(self.profile, self.roster).join(self._event_keys(), "workbook_id"))
         return materialize(labor_rows(self.tables.cells, sheets))
 
     @cached_property
@@ -282,7 +280,7 @@ class ModLoad:
                 .withColumn("line_type", F.lit("travel"))
                 .unionByName(expense_lines(cells).withColumnRenamed("expense_no", "number")
                              .withColumn("line_type", F.lit("expense"))))
-        return salted_join(both, self._event_keys(), ["workbook_id"])
+        return both.join(self._event_keys(), "workbook_id")
 
     @cached_property
     def _cost_lines(self) -> DataFrame:
