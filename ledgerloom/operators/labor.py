@@ -56,7 +56,7 @@ def labor_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     E not the number 0. ``b_num`` is null when B holds text.
 
     ``hours`` has an entry for each filled cell under a staff column, from left to right: ``col_no``, ``staff``,
-    ``company``, the column's ``rate``, and ``hours`` (null for text). Other columns of ``sheets`` are kept.
+    ``company``, the column's ``rate``, ``hours`` (null for text) and their ``cost``. Other columns of ``sheets`` are kept.
     """
     col = F.col("col_no")
     hours = F.collect_set(F.when(col >= L.LABOR_FIRST_STAFF_COL, F.struct("col_no", "num")))
@@ -68,8 +68,9 @@ def labor_rows(cells: DataFrame, sheets: DataFrame) -> DataFrame:
 
     def entry(cell: Column) -> Column:
         column = F.get("columns", cell["col_no"] - L.LABOR_FIRST_STAFF_COL)
+        hours = to_decimal(cell["num"], HOURS)
         return F.struct(cell["col_no"].alias("col_no"), column["staff"].alias("staff"), column["company"].alias("company"),
-                        column["rate"].alias("rate"), to_decimal(cell["num"], HOURS).alias("hours"),
+                        column["rate"].alias("rate"), hours.alias("hours"), (hours * column["rate"]).alias("cost"),
                         cell["num"].isNull().alias("is_text"))
 
     under_staff = F.filter(F.sort_array("filled"), lambda c: c["col_no"] < L.LABOR_FIRST_STAFF_COL + F.size("columns"))
@@ -108,11 +109,11 @@ def labor_staff_cost(hours: DataFrame) -> DataFrame:
 
 def company_costs(hours: Column) -> Column:
     """Cost per company text of one work row, as an array; every column counts, even a repeated name."""
-    priced = F.filter(hours, lambda h: h["company"].isNotNull() & (h["hours"] * h["rate"]).isNotNull())
+    priced = F.filter(hours, lambda h: h["company"].isNotNull() & h["cost"].isNotNull())
 
     def total(company: Column) -> Column:
         own = F.filter(priced, lambda h: h["company"] == company)
-        return F.aggregate(own, F.lit(0).cast(COST), lambda sum, h: (sum + h["hours"] * h["rate"]).cast(COST))
+        return F.aggregate(own, F.lit(0).cast(COST), lambda sum, h: (sum + h["cost"]).cast(COST))
 
     companies = F.array_distinct(F.transform(priced, lambda h: h["company"]))
     return F.transform(companies, lambda c: F.struct(c.alias("company"), total(c).alias("cost")))
@@ -130,14 +131,14 @@ def labor_summary(rows: DataFrame) -> DataFrame:
     Columns with a null staff name stay out of the staff maps; for a repeated name the rightmost
     column with a value wins. A work row with nothing priced gets empty maps, never nulls.
     """
-    def by_staff(value, dtype: str) -> Column:
-        named = F.filter("hours", lambda h: h["staff"].isNotNull() & value(h).isNotNull())
+    def by_staff(value: str, dtype: str) -> Column:
+        named = F.filter("hours", lambda h: h["staff"].isNotNull() & h[value].isNotNull())
         last = F.filter(named, lambda h: ~F.exists(
             named, lambda other: (other["staff"] == h["staff"]) & (other["col_no"] > h["col_no"])))
-        return F.map_from_entries(F.transform(last, lambda h: F.struct(h["staff"], value(h).cast(dtype))))
+        return F.map_from_entries(F.transform(last, lambda h: F.struct(h["staff"], h[value].cast(dtype))))
 
     return labor_work_items(
-        rows.withColumn("staff_hours", by_staff(lambda h: h["hours"], HOURS))
-        .withColumn("staff_cost", by_staff(lambda h: h["hours"] * h["rate"], STAFF_COST))
+        rows.withColumn("staff_hours", by_staff("hours", HOURS))
+        .withColumn("staff_cost", by_staff("cost", STAFF_COST))
         .withColumn("company_cost", F.map_from_entries(company_costs(F.col("hours")))),
         "staff_hours", "staff_cost", "company_cost")
