@@ -117,4 +117,4 @@ def language(text: Column, model: LanguageModel | None) -> Column:
                     found[i] = model.decide(sums[i] / counts[i] + model.intercepts)
             yield pd.DataFrame(found, columns=["lang", "score"])
 
-    return predict(text)
+    return predict(F.when(text.rlike(r"\p{L}"), text))

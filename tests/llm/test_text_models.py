@@ -22,7 +22,7 @@ def test_language_of_new_and_odd_texts(spark):
     model = fit_language_model(docs)
     new = [("we would like to see what they think of that", "en"), ("wir möchten sehen, was sie davon halten", "de"),
            ("nous voulons savoir ce qu'ils pensent de cela", "fr"), ("queremos saber lo que piensan de eso todos", "es"),
-           (None, "und"), ("", "und"), ("12 + 34 = 46 !", "und"), ("the sea with friends " * 9000, "en")]
+           (None, "und"), ("", "und"), ("12 + 34 = 46 !", "und"), ("½ ② Ⅷ", "und"), ("the sea with friends " * 9000, "en")]
     # The column named score must not clash with what the model returns.
     asked = spark.createDataFrame([(*r, 1) for r in new], "text string, want string, score int")
     for row in asked.select("want", language(F.col("text"), model).alias("p")).collect():
