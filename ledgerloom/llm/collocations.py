@@ -162,9 +162,10 @@ def _exact_counts(texts: DataFrame, marks: _Marks, mining: Mining) -> DataFrame:
                     if 3 <= size < mining.longest:
                         keys = np.unique(keys, return_inverse=True)[1]
                     places = np.flatnonzero(_inside(words, size) & marks.has(hashes))
-                    _, first, n = np.unique(keys[places], return_index=True, return_counts=True)
-                    first = places[first]
-                    parts = [map(names.__getitem__, words[first + i].tolist()) for i in range(size)]
+                    places = places[np.argsort(keys[places])]
+                    starts = np.flatnonzero(np.diff(keys[places], prepend=-1))
+                    n = np.diff(starts, append=len(places))
+                    parts = [map(names.__getitem__, words[places[starts] + i].tolist()) for i in range(size)]
                     yield rows(label, size, list(map(b" ".join, zip(*parts))), n)
 
     return (texts.mapInArrow(count, "label string, size int, phrase binary, n bigint")
