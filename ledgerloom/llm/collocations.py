@@ -214,7 +214,8 @@ def collocations(texts: DataFrame, text: str = "text", label: str = "lang", mini
     longer = phrases.filter("size > 2").select("label", F.col("n").alias("longer"), F.explode(F.array_distinct(_parts(
         mining.longest, lambda size, k: [joined(i, k) for i in range(1, size - k + 2) if k > 1]))).alias("phrase"))
     covered = longer.groupBy("label", "phrase").agg(F.max("longer").alias("longer"))
-    totals = counts.filter("size = 0").select("label", F.col("n").alias("n"))
+    # A row per label, written so that Spark sees how small it is and need not gather the phrases of a label.
+    totals = materialize(counts.filter("size = 0").select("label", "n"))
     return (scored.join(covered, ["label", "phrase"], "left")
             .filter(F.col("longer").isNull() | (100 * F.col("longer") < mining.covered * F.col("a")))
             .join(totals, "label")
