@@ -7,6 +7,7 @@ folder and start from the stored state the given tables describe (``file_registe
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,15 @@ from ledgerloom.plans import analytics, rate_statistics, reports, revisions
 from ledgerloom.plans.file_load import (
     budget_change, keep_rate_history, load_workbook_files as load_files, stored_costs,
 )
+from ledgerloom.plans.budget_reports import budget_items, read_project_reports, write_project_reports
 from ledgerloom.plans.materialize import materialize
 from ledgerloom.plans.mod_load import ModLoad
+from ledgerloom.plans.mod_replacement import ModReplacement
+from ledgerloom.plans.mod_replacement import replace_revised_mods as replace_mods
 from ledgerloom.plans.rate_load import WRITE_ORDER as RATE_TABLES
 from ledgerloom.plans.rate_load import RateLoad
+from ledgerloom.plans.rejected_costs import retry_rejected_costs as retry_costs
+from ledgerloom.plans.staffing import overbooked_staff as overbooked
 from ledgerloom.session import new_run_folder
 from ledgerloom.sinks.reports import read_csv_report, write_csv_report
 from ledgerloom.sinks.store import TableStore
@@ -532,6 +538,29 @@ def budget_change_by_upload(spark: SparkSession, folder: str) -> DataFrame:
     return budget_change(store, load_files(read_table(spark, folder, "workbook_uploads"), t, store))
 
 
+def replace_revised_mods(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded corrections of stored mods loaded in their place, with the cost before and after."""
+    t, store = _tables(spark, folder), _store(spark, "revised")
+    t = replace(t, file_register=t.file_register.limit(0))
+    ModReplacement(t, store).write()
+    return replace_mods(read_table(spark, folder, "workbook_uploads"), t, store)
+
+
+def retry_rejected_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Costs that a load refused for a misspelt company name, loaded under the name that was meant."""
+    load = _mod_load(spark, folder, "retry")
+    load.write()
+    return retry_costs(load.store, load.tables.companies)
+
+
+def project_budget_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored budget written as one CSV report per project, returned as the files' lines read back."""
+    _, store = _stored_mod_load(spark, folder, ["tasks", "subtasks", "work", "travel", "expenses", *COSTS])
+    reports_folder = f"{new_run_folder(spark, 'reports')}/projects"
+    write_project_reports(budget_items(store), reports_folder)
+    return read_project_reports(spark, reports_folder)
+
+
 # -- planning ----------------------------------------------------------------------------
 
 def reprice_mods(spark: SparkSession, folder: str) -> DataFrame:
@@ -540,6 +569,12 @@ def reprice_mods(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.reprice_mods(load.staff_cost, load.admitted, latest_rates_op(load.tables.staff_rate_log))
 
 
+def overbooked_staff(spark: SparkSession, folder: str) -> DataFrame:
+    """People whom overlapping mods book for more than eight hours a day, and when."""
+    load = _mod_load(spark, folder, "mods")
+    return overbooked(load.staff_hours, load.admitted)
+
+
 def monthly_budget_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly and cumulative budget per task."""
     _, store = _stored_mod_load(spark, folder, COSTS + ["events"])

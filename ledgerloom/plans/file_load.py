@@ -35,19 +35,20 @@ def stored_costs(store: TableStore) -> DataFrame:
                   [store.read(name).select(columns) for name in ("labor", "trips", "purchases")])
 
 
-def load_workbook_files(files: DataFrame, tables: ProjectTables, store: TableStore) -> DataFrame:
+def load_workbook_files(files: DataFrame, tables: ProjectTables, store: TableStore,
+                        mod_load: type[ModLoad] = ModLoad) -> DataFrame:
     """Decode ``files`` (workbook_id, content), load their mods and rate sheets into ``store``,
     and return one row per file with what became of it.
 
     A file that is damaged, empty or no workbook is ``unreadable``; a workbook of neither layout
     is ``missing_sheet``. Both are stored as rejects and stop no other file. ``cost`` is what the
-    store holds for a mod. Loading the same files again stores nothing.
+    store holds for a mod. Loading the same files again stores nothing. ``mod_load`` is the kind of load that mods go through.
     """
     cells, state = decode_files(files)
     listed = state.select("workbook_id", F.lit(None).cast("timestamp").alias("modification_time"))
     batch = replace(tables, files=listed, cells=cells)
     master, profile = validate_master(tables.companies), materialize(workbook_profile(batch.cells))
-    mods = ModLoad(batch, store, profile=profile, master=master)
+    mods = mod_load(batch, store, profile=profile, master=master)
     rates = RateLoad(batch, store, profile=profile, master=master)
     kinds = state.join(profile.select("workbook_id", "has_setup", "has_rates"), "workbook_id", "left").select(
         "workbook_id", F.when(F.col("has_setup"), "mod").when(F.col("has_rates"), "rate").otherwise("other")

@@ -99,8 +99,9 @@ class StagedMods:
 
 
 def reject_rows(df: DataFrame, sheet: str | None, reason, company=None, cost=None,
-            detail=None) -> DataFrame:
-    """Reject rows for ``df``: workbook-level when ``sheet`` is None, else per sheet row."""
+            detail=None, item_no: str | None = None) -> DataFrame:
+    """Reject rows for ``df``: workbook-level when ``sheet`` is None, else per sheet row. Cost lines name
+    their item's number in the column ``item_no``, so that they can be loaded later."""
     company = company if company is not None else F.lit(None).cast("string")
     cost = cost if cost is not None else F.lit(None).cast("decimal(38,10)")
     detail = detail if detail is not None else F.lit(None).cast("string")
@@ -109,7 +110,9 @@ def reject_rows(df: DataFrame, sheet: str | None, reason, company=None, cost=Non
     return df.select(
         stable_id("reject", "workbook_id", sheet_col, row, reason, detail).alias("reject_id"),
         "workbook_id", sheet_col.alias("sheet"), row.alias("row_no"), company.alias("company"),
-        reason.alias("reason"), cost.alias("cost"))
+        reason.alias("reason"), cost.alias("cost"),
+        (F.col("sub_no") if item_no else F.lit(None).cast("int")).alias("sub_no"),
+        (F.col(item_no) if item_no else F.lit(None).cast("string")).alias("item_no"))
 
 
 class ModLoad:
@@ -119,6 +122,8 @@ class ModLoad:
     are derived from those staged lines alone (as a stream does for the tasks it touched).
     """
 
+    admitted_statuses = ("loaded",)
+
     def __init__(self, tables: ProjectTables, store: TableStore,
                  profile: DataFrame | None = None, master: CompanyMaster | None = None,
                  staged: StagedMods | None = None):
@@ -158,7 +163,11 @@ class ModLoad:
                         F.lit("missing_sentinel"))
                   .when(F.col("duplicate"), F.lit("duplicate_mod"))
                   .otherwise(F.lit("loaded")))
-        return materialize(out.withColumn("status", status))
+        return materialize(self.reviewed(out.withColumn("status", status)))
+
+    def reviewed(self, status: DataFrame) -> DataFrame:
+        """The statuses after a last look at what is stored; other kinds of load may change them here."""
+        return status
 
     def statuses(self) -> DataFrame:
         return self.status.select(*STATUS_COLUMNS)
@@ -167,7 +176,7 @@ class ModLoad:
     def admitted(self) -> DataFrame:
         if self._staged is not None:
             return self._staged.admitted
-        adm = self.status.filter(F.col("status") == "loaded")
+        adm = self.status.filter(F.col("status").isin(*self.admitted_statuses))
         return adm.select(
             "workbook_id", "proj_no", "task_no", "event_no", "event_num", "name",
             "start_date", "end_date", "stored_file_name",
@@ -256,12 +265,12 @@ class ModLoad:
 
     @cached_property
     def bad_rows(self) -> DataFrame:
-        """Work rows of admitted mods whose outline number or hours hold text. The rows above the
+        """Work rows of admitted mods whose outline number or hours hold text, or hours too large to store. The rows above the
         first work row hold headings."""
         if self._staged is not None:
             return self._staged.bad_rows
-        has_text = F.col("b_num").isNull() | F.exists("hours", lambda h: h["is_text"])
-        return self.labor_rows.filter((F.col("row_no") >= L.LABOR_FIRST_WORK_ROW) & has_text).select(
+        unusable = F.col("b_num").isNull() | F.exists("hours", lambda h: h["hours"].isNull())
+        return self.labor_rows.filter((F.col("row_no") >= L.LABOR_FIRST_WORK_ROW) & unusable).select(
             "workbook_id", "row_no", *EVENT_FIELDS)
 
     def staged(self) -> StagedMods:
@@ -425,7 +434,7 @@ class ModLoad:
     def workbook_rejects(self) -> DataFrame:
         """Refused mod workbooks. A mod refused only because it loaded itself earlier is
         not refused again."""
-        refused = self.status.filter((F.col("status") != "loaded") & ~(
+        refused = self.status.filter(~F.col("status").isin(*self.admitted_statuses, "unchanged") & ~(
             (F.col("status") == "duplicate_mod") & F.coalesce("self_loaded", F.lit(False))))
         return reject_rows(refused, None, F.col("status"))
 
@@ -445,12 +454,12 @@ class ModLoad:
         labor = self.labor_lines.withColumn("reason", line_reason(False)).filter(
             F.col("reason").isNotNull())
         parts.append(reject_rows(labor, L.LABOR_SHEET, F.col("reason"), unknown_co, F.col("cost"),
-                            F.col("company")))
-        for lines, sheet in ((self.travel_lines, L.TRAVEL_SHEET),
-                             (self.expense_lines, L.EXPENSES_SHEET)):
+                            F.col("company"), "work_no"))
+        for lines, sheet, number in ((self.travel_lines, L.TRAVEL_SHEET, "travel_no"),
+                                     (self.expense_lines, L.EXPENSES_SHEET, "expense_no")):
             bad = self._with_company(lines).withColumn("reason", line_reason(True)).filter(
                 F.col("reason").isNotNull())
-            parts.append(reject_rows(bad, sheet, F.col("reason"), unknown_co, F.col("cost")))
+            parts.append(reject_rows(bad, sheet, F.col("reason"), unknown_co, F.col("cost"), item_no=number))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -168,7 +168,7 @@ class RateLoad:
                       none_s).alias("reject_id"),
             "workbook_id", sheet.alias("sheet"), "row_no", none_s.alias("company"),
             F.lit("bad_number").alias("reason"), none_c.alias("cost"))
-        return books.unionByName(lines)
+        return books.unionByName(lines).withColumns({"sub_no": none_i, "item_no": none_s})
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -34,12 +34,14 @@ def repeated_workbooks(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
 
 
 def fingerprints(cells: DataFrame) -> DataFrame:
-    """A fingerprint of each workbook's filled cells, which must be distinct. Their order does not matter, so tasks
-    can work out parts of it."""
+    """A fingerprint of each workbook's filled cells. Their order does not matter, and copies of a cell count once, so tasks
+    can work out parts of it. Only hashes are shuffled, no texts."""
     content = [*POSITION, "text"]
-    return cells.groupBy("workbook_id").agg(F.struct(
-        F.count("*").alias("filled"), F.bit_xor(F.xxhash64(*content)).alias("first"),
-        F.bit_xor(F.xxhash64(F.lit("second"), *reversed(content))).alias("second")).alias("fingerprint"))
+    hashes = cells.select("workbook_id", F.xxhash64(*content).alias("first"),
+                          F.xxhash64(F.lit("second"), *reversed(content)).alias("second")).distinct()
+    return hashes.groupBy("workbook_id").agg(F.struct(
+        F.count("*").alias("filled"), F.bit_xor("first").alias("first"), F.bit_xor("second").alias("second"))
+        .alias("fingerprint"))
 
 
 def repeated_workbook_changes(stored: DataFrame, uploaded: DataFrame) -> DataFrame:

@@ -46,7 +46,10 @@ STORED = {
     "rate_statistics": _schema(("statistics_id", S), ("company_id", L), ("lines", L), ("names", T.BinaryType()),
                                ("rates", T.MapType(I, L))),
     "rejects": _schema(("reject_id", S), ("workbook_id", S), ("sheet", S), ("row_no", I),
-                       ("company", S), ("reason", S), ("cost", COST)),
+                       ("company", S), ("reason", S), ("cost", COST), ("sub_no", I), ("item_no", S)),
+    "fingerprints": _schema(("workbook_id", S), ("filled", L), ("first", L), ("second", L)),
+    "replaced_workbooks": _schema(("workbook_id", S), ("replaced_by", S)),
+    "settled_rejects": _schema(("reject_id", S)),
     "mod_status": _schema(("workbook_id", S), ("status", S), ("proj_no", S), ("task_no", S),
                           ("event_no", S), ("batch", L)),
     "rate_status": _schema(("workbook_id", S), ("status", S), ("company", S),
@@ -58,5 +61,13 @@ ID_COLUMN = {
     "travel": "travel_id", "expenses": "expense_id", "deliverables": "deliv_id",
     "labor": "labor_id", "trips": "trip_id", "purchases": "purchase_id", "files": "file_id",
     "staff": "staff_id", "rejects": "reject_id", "mod_status": "workbook_id",
-    "rate_status": "workbook_id", "rate_statistics": "statistics_id",
+    "rate_status": "workbook_id", "rate_statistics": "statistics_id", "fingerprints": "workbook_id",
+    "replaced_workbooks": "workbook_id", "settled_rejects": "reject_id",
+}
+
+# Tables with rows that can go out of use: the table that lists these, and the column it refers to.
+OUT_OF_USE = {
+    **{name: {"replaced_workbooks": "workbook_id"} for name in ("events", "labor", "trips", "purchases")},
+    "files": {"replaced_workbooks": "path"},
+    "rejects": {"replaced_workbooks": "workbook_id", "settled_rejects": "reject_id"},
 }

@@ -8,6 +8,10 @@ exactly the missing rows. Readers see a table as it was when they were created.
 A stream of mods can't only append: a later mod may rename an item or declare a subtask that an
 earlier line needed. It writes whole tasks again as versions beside the appended rows, and
 reading a table gives the appended rows and each task's latest version together.
+
+Nothing is deleted either. Rows go out of use by an entry in one of two small tables, which readers leave out:
+``replaced_workbooks`` lists mods whose corrected version was loaded, ``settled_rejects`` refused lines that were
+loaded later or are refused for another reason now.
 """
 
 from __future__ import annotations
@@ -17,8 +21,9 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.schemas import ID_COLUMN, STORED
+from ledgerloom.schemas import ID_COLUMN, OUT_OF_USE, STORED
 from ledgerloom.streaming.staging import TASK, StageArea, latest_versions, read_stored
 
 
@@ -43,9 +48,15 @@ class TableStore:
         return rows.unionByName(latest_versions(streamed, versions, TASK).select(rows.columns))
 
     def appended(self, name: str) -> DataFrame:
-        """The rows of ``name`` that loads appended, without those of a stream's tasks."""
+        """The rows of ``name`` that loads appended and that are in use, without those of a stream's tasks."""
         rows = read_stored(self.spark, self.path(name), STORED[name])
-        return self.spark.createDataFrame([], STORED[name]) if rows is None else rows
+        if rows is None:
+            return self.spark.createDataFrame([], STORED[name])
+        for listing, column in OUT_OF_USE.get(name, {}).items():
+            gone = read_stored(self.spark, self.path(listing), STORED[listing])
+            if gone is not None:
+                rows = rows.join(gone.select(F.col(ID_COLUMN[listing]).alias(column)), column, "left_anti")
+        return rows.select(STORED[name].names)
 
     def append_new(self, name: str, rows: DataFrame) -> None:
         """Append the rows whose id is not stored yet (ids are unique within ``rows``)."""
