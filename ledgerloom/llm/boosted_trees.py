@@ -1,11 +1,13 @@
-"""Small gradient-boosted trees: fitted on a bounded sample, applied in numpy or as SQL."""
+"""Small gradient-boosted trees: fitted in numpy or on all rows of a DataFrame, applied in numpy or as SQL."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A leaf's value, or (feature, threshold, tree for values up to it, tree for larger ones).
@@ -51,6 +53,25 @@ def fit_trees(features: np.ndarray, labels: np.ndarray, trees: int = 25, depth:
     return fitted
 
 
+def fit_trees_on_rows(rows: DataFrame, features: str, label: str, weight: str, trees: int = 25, depth: int = 3,
+                      rate: float = 0.3) -> list[Tree]:
+    """Like ``fit_trees``, but Spark fits on every row where it lies. ``features`` is an array of
+    doubles, ``label`` is 0 or 1, and a row counts ``weight`` times."""
+    data = rows.select(array_to_vector(features).alias("features"), F.col(label).cast("double").alias("label"),
+                       F.col(weight).cast("double").alias("weight"))
+    model = GBTClassifier(weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=rate, checkpointInterval=-1,
+                          seed=0).fit(data)
+
+    def read(node, scale: float) -> Tree:
+        if node.getClass().getSimpleName() == "LeafNode":
+            return scale * node.prediction()
+        split = node.split()
+        return (split.featureIndex(), split.threshold(), read(node.leftChild(), scale), read(node.rightChild(), scale))
+
+    # The classifier's margin is half of the log-odds.
+    return [read(tree._call_java("rootNode"), 2 * share) for tree, share in zip(model.trees, model.treeWeights)]
+
+
 def _values(tree: Tree, features: np.ndarray) -> np.ndarray:
     if isinstance(tree, float):
         return np.full(len(features), tree)

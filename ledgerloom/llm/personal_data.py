@@ -8,14 +8,12 @@ kind, calibrated on held-out proposals, selects those that join the spans of the
 
 from __future__ import annotations
 
-from collections import Counter
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.boosted_trees import Tree, fit_trees, log_odds, log_odds_sql
+from ledgerloom.llm.boosted_trees import Tree, fit_trees_on_rows, log_odds_sql
 from ledgerloom.plans.materialize import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -36,10 +34,12 @@ PHONE_WORDS = r"(?i)(tel|phone|call|fax|mobile|cell|ruf|handy|móvil|appel)[^0-9
 CARD_WORDS = r"(?i)(card|visa|master|amex|karte|carte|tarjeta|credit)[^0-9]{0,12}$"
 OTHER_WORDS = r"(?i)(order|ref|isbn|issn|token|key|id|no|nr|version|v)[^0-9A-Za-z]{0,4}$"
 
-# Distinct proposals of each label that are fitted on, at most (about).
-FITTED_PROPOSALS = {"card": 2_000, "phone": 2_000, "other": 4_000}
+# What the proposals of each label weigh together in the trees.
+LABEL_WEIGHTS = {"card": 0.25, "phone": 0.25, "other": 0.5}
 # The share of selected held-out proposals that must be personal data.
 PRECISION = 0.99
+# Thresholds are multiples of one part in so many of the log-odds.
+ODDS_STEPS = 100
 
 _FOUND = "array<struct<value:string,start:int,before:string,after:string>>"
 
@@ -117,54 +117,53 @@ def proposal_features(found: Column, kind: str) -> Column:
 
 
 def fit_proposal_model(documents: DataFrame, text: str = "text") -> ProposalModel | None:
-    """Fits trees on proposals from all texts, labelled by the rules: a number after a plus
-    sign is a phone number, with and without its country code; a number with 16 to 19 digits
-    and a valid check digit is a card. Half of the proposals are held out for the thresholds.
+    """Fits trees on the distinct proposals of all texts, labelled by the rules: a number after a
+    plus sign is a phone number, with and without its country code; a number with 16 to 19
+    digits and a valid check digit is a card. Half of the proposals fit the trees, the other half
+    sets the thresholds.
 
-    Each label has its own share of the sample, so a kind that is rare among other numbers is
-    learnt as well. In the thresholds, proposals count as often as they stand for others.
+    In the trees, cards and phone numbers weigh a quarter each, so a kind that is rare among other
+    numbers is learnt as well. In the thresholds, every proposal counts once.
     There is no model if the texts hold too few numbers of either label, and no threshold for
     a kind with fewer than ten held-out ones or none that is told with ``PRECISION``.
     """
-    found = F.struct("value", "before", "after")
-    label = (F.when(F.col("before").rlike(r"\+$") & is_valid("phone", F.col("value")), "phone")
-             .when(is_valid("card", F.col("value")), "card").otherwise("other"))
-    proposals = materialize(
-        documents.select(F.explode(occurrences(F.col(text), PROPOSALS)).alias("found"))
-        .select("found.value", "found.before", "found.after").distinct().withColumn("label", label))
-    counts = {r["label"]: r["count"] for r in proposals.groupBy("label").count().collect()}
-    wanted = F.lit(0.0)
-    for name, n in counts.items():
-        wanted = F.when(F.col("label") == name, min(1.0, FITTED_PROPOSALS[name] / n)).otherwise(wanted)
-    place = F.pmod(F.xxhash64("value", "before", "after"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    value, before = F.col("value"), F.col("before")
+    label = (F.when(before.rlike(r"\+$") & is_valid("phone", value), "phone")
+             .when(is_valid("card", value), "card").otherwise("other"))
+    proposals = (documents.select(F.explode(occurrences(F.col(text), PROPOSALS)).alias("found"))
+                 .select("found.value", "found.before", "found.after").distinct())
+    whole = F.struct("value", "before", "after")
     short = F.struct(F.regexp_replace("value", r"^[0-9]{1,3}[ .-](?=[(0-9])", "").alias("value"),
                      F.regexp_replace("before", r"\+$", "").alias("before"), "after")
-
-    def features_of(form: Column) -> Column:
-        return F.struct(*[proposal_features(form, kind).alias(kind) for kind in PROPOSED_KINDS])
-
-    sample = proposals.filter(place < wanted).select(
-        "label", place.alias("place"), features_of(found).alias("whole"),
-        F.when(F.col("label") == "phone", features_of(short)).alias("short")).collect()
-    sample.sort(key=lambda r: (r["label"], r["place"]))
-    drawn = Counter(r["label"] for r in sample)
-    rows = [(r[form][kind], r["label"] == kind, kind, i % 2 == 0, counts[r["label"]] / drawn[r["label"]])
-            for i, r in enumerate(sample) for form in ("whole", "short") if r[form] for kind in PROPOSED_KINDS]
-    if not rows:
-        return None
-    features, labels, kinds, fitted, weights = map(np.array, zip(*rows))
-    labels = labels.astype(float)
-    if min(labels[fitted].sum(), (1 - labels[fitted]).sum()) < 20:
+    forms = F.when(F.col("label") == "phone", F.array(whole, short)).otherwise(F.array(whole))
+    as_kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), proposal_features(F.col("form"), kind).alias("features"))
+                         for kind in PROPOSED_KINDS])
+    # Proposals of one format and context are alike to the trees, so their number is enough.
+    fitted = F.pmod(F.xxhash64("value", "before", "after"), F.lit(2)) == 0
+    alike = materialize(
+        proposals.select("*", label.alias("label"), fitted.alias("fitted"))
+        .select("label", "fitted", F.explode(forms).alias("form"))
+        .select("label", "fitted", F.inline(as_kinds))
+        .groupBy("label", "fitted", "kind", "features").agg(F.count("*").alias("n"))
+        .withColumn("is_kind", (F.col("label") == F.col("kind")).cast("double")))
+    numbers = {r["label"]: r["n"] for r in alike.filter("fitted").groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    if min(sum(numbers.get(kind, 0) for kind in PROPOSED_KINDS) / len(PROPOSED_KINDS), sum(numbers.values()) / 2) < 20:
         return None
-    trees = fit_trees(features[fitted], labels[fitted])
-    odds, thresholds = log_odds(trees, features), {}
+    weight = F.lit(0.0)
+    for name, n in numbers.items():
+        weight = F.when(F.col("label") == name, F.col("n") * (LABEL_WEIGHTS[name] / n)).otherwise(weight)
+    trees = fit_trees_on_rows(alike.filter("fitted").withColumn("weight", weight), "features", "is_kind", "weight")
+
+    odds = F.floor(log_odds_sql(trees, lambda j: F.get("features", F.lit(j))) * ODDS_STEPS)
+    levels = (alike.filter(~F.col("fitted")).groupBy("kind", odds.alias("level"))
+              .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("is_kind")).alias("true")).collect())
+    thresholds = {}
     for kind in PROPOSED_KINDS:
-        rows_of_kind = ~fitted & (kinds == kind)
-        order = np.argsort(-odds[rows_of_kind], kind="stable")
-        true, scores, weight = (x[rows_of_kind][order] for x in (labels, odds, weights))
-        good = np.flatnonzero((true * weight).cumsum() / weight.cumsum() >= PRECISION)
-        if len(good) and true[:good[-1] + 1].sum() >= 10:
-            thresholds[kind] = float(max(scores[good[-1]], 0.0))
+        n = true = 0
+        for r in sorted((r for r in levels if r["kind"] == kind and r["level"] >= 0), key=lambda r: -r["level"]):
+            n, true = n + r["n"], true + r["true"]
+            if true >= 10 and true >= PRECISION * n:
+                thresholds[kind] = r["level"] / ODDS_STEPS
     return ProposalModel(trees, thresholds)
 
 

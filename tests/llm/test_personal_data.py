@@ -4,7 +4,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.boosted_trees import fit_trees, log_odds, log_odds_sql
+from ledgerloom.llm.boosted_trees import fit_trees, fit_trees_on_rows, log_odds, log_odds_sql
 from ledgerloom.llm.personal_data import KINDS, fit_proposal_model, redacted, with_personal_data
 
 # All addresses and numbers are made up for the test.
@@ -69,6 +69,29 @@ def test_model_learns_kinds_that_are_rare_among_numbers(spark):
     assert [[tuple(s) for s in r.phone.all] for r in rows] == [[(5, 19)], []]
 
 
+def texts_with_unsigned_numbers(spark):
+    """Orders, and 480 numbers written like phone numbers. One in twelve of these has no plus sign, so by the rules
+    it is none."""
+    orders = spark.range(120_000).select(F.format_string("order %d came", F.col("id") * 7919 + 10_000_000).alias("text"))
+    return orders.union(spark.range(480).select(F.format_string(
+        "call %s(%d) 555-0%d now", F.when(F.col("id") % 12 == 5, "").otherwise("+1 "), F.col("id") + 200,
+        F.col("id") % 100 + 100)))
+
+
+def test_thresholds_count_every_number(spark):
+    model = fit_proposal_model(texts_with_unsigned_numbers(spark))
+    asked = spark.createDataFrame([("call (212) 555-0123 now",)], "text string")
+    assert with_personal_data(asked, model).select("personal_data.phone.all").first()[0] == []
+
+
+def test_trees_on_rows_heed_weights(spark):
+    rows = [([float(a), float(b)], float(a > 4), 1.0) for a in range(9) for b in range(9)]
+    rows += [([float(a), 0.0], 1.0, 1000.0) for a in range(9)]
+    trees = fit_trees_on_rows(spark.createDataFrame(rows, "x array<double>, y double, w double"), "x", "y", "w", trees=10)
+    odds = log_odds(trees, np.array([[8.0, 5.0], [1.0, 5.0], [1.0, 0.0]]))
+    assert (odds > 0).tolist() == [True, False, True]
+
+
 def test_trees_as_sql_equal_numpy(spark):
     rng = np.random.default_rng(0)
     x = rng.integers(0, 9, (400, 3)).astype(float)
