@@ -1,7 +1,8 @@
 import os
 
-from corpus_pipeline import known_languages, one_of_each_group
+from corpus_pipeline import known_languages, one_of_each_group, without_personal_data
 from tests.conftest import folder
+from tests.llm.test_personal_data import texts_with_unsigned_numbers
 from tests.llm.test_text_models import SENTENCES
 
 SCHEMA = "doc_id bigint, text string, lang string"
@@ -41,3 +42,10 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame([(*r, "en") for r in rows], SCHEMA)
     found = [(r.doc_id, r.text) for r in one_of_each_group(spark, docs, "").collect()]
     assert sorted(found, key=lambda r: r[1]) == [(1, a), (2, b), (3, c), (None, d)]
+
+
+def test_numbers_stay_that_are_no_surer_than_required(spark):
+    docs = texts_with_unsigned_numbers(spark).selectExpr("1L AS doc_id", "text")
+    clean = without_personal_data(spark, docs, "").filter("text LIKE 'call%'")
+    texts = {r.text for r in clean.collect()}
+    assert "call (205) 555-0105 now" in texts and "call [PHONE] now" in texts
