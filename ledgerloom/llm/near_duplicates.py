@@ -6,9 +6,10 @@ Texts are compared as sets of word shingles. The work runs over ever fewer texts
    and from them one key for each band of minima. Texts with the same words share one class.
 2. Classes that share a band key are candidates. Each links to the smallest class of its
    bucket if their sketches agree well enough and their full shingle sets confirm it.
-3. Members that lie outside the component of their bucket's head try other members of
-   the bucket, and in the end all that are in other components, so a link counts whichever class
-   happened to be the smallest. Sets whose sizes differ too much are never compared.
+3. Buckets that still hold several components get another head, a text nearby that shares most
+   buckets with others. If that leaves members apart from it, they are compared by how they
+   differ from the head: two texts that are near each other, but not both near the head, differ from it in
+   the same shingles. So only texts that share one of their rarest differences are compared.
 
 No step gathers a bucket in one place, and no bucket is capped.
 """
@@ -29,9 +30,6 @@ from ledgerloom.plans.materialize import materialize
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
-# Rounds in which unlinked members of a bucket try another of its members before they try all.
-OTHER_HEADS = 2
-
 # Words whose hashes a Python worker remembers.
 REMEMBERED_WORDS = 300_000
 
@@ -146,6 +144,61 @@ def _sets_agree(id_a: Column, text_a: Column, text_b: Column, likeness: Likeness
     return agree(id_a, text_a, text_b)
 
 
+def _differences(head: Column, head_text: Column, text: Column, likeness: Likeness) -> Column:
+    """How each text differs from its head: ``shingles`` that only one of both has, and how many of them,
+    counted from the rarest, are ``early``. Any text that is near this one but not near the head
+    shares an early one.
+
+    With sets X, Y and the head Z, X and Y are near if they differ in at most k (|X| + |Y|) shingles, where k is
+    (100 - percent) / (100 + percent). X is not near Z, so it differs from Z in more than k (|X| + |Z|). Hence X and Y
+    share more than (q + k (|Z| - |Y|)) / 2 of the q differences between Y and Z.
+    """
+
+    @F.pandas_udf("struct<shingles:array<bigint>,early:int>")
+    def differ(heads: pd.Series, head_texts: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        found, last, theirs = [], None, None
+        near, far = 100 + likeness.percent, 100 - likeness.percent
+        for key, x, y in zip(heads, head_texts, texts):
+            if theirs is None or key != last:  # one head meets many texts in a row
+                last, theirs = key, shingle_set(x, likeness.shingle_words)
+            ours = shingle_set(y, likeness.shingle_words)
+            only = np.setxor1d(ours, theirs, assume_unique=True)
+            shared = (near * len(only) + far * (len(theirs) - len(ours))) // (2 * near) + 1
+            found.append((only.view(np.int64), len(only) - shared + 1))
+        return pd.DataFrame(found, columns=["shingles", "early"])
+
+    return differ(head, head_text, text)
+
+
+def _pairs_by_differences(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs (a, b) that may be near each other, among ``members`` of the same head that lie in different
+    components. ``members`` has head, doc_id, n_shingles, component and apart: whether the component is not the head's."""
+    differing = (members.join(texts.toDF("doc_id", "text"), "doc_id").join(texts.toDF("head", "head_text"), "head")
+                 .withColumn("found", _differences(F.col("head"), F.col("head_text"), F.col("text"), likeness))
+                 .select(*members.columns, (F.col("found.early") - F.size("found.shingles")).alias("early"),
+                         F.explode("found.shingles").alias("shingle")))
+    differing = materialize(differing)
+    # Differences that no other text has can't be shared, but they are the rarest, so they count as early ones.
+    common = differing.groupBy("head", "shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    ranked = (differing.join(common, ["head", "shingle"]).groupBy(*members.columns, "early")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shingles")))
+    known = materialize(
+        ranked.select(*members.columns, (F.col("early") + F.size("shingles")).alias("early"),
+                      F.posexplode("shingles").alias("place", "shingle"))
+        .select(*members.columns, "shingle.shingle", (F.col("place") < F.col("early")).alias("early")))
+    a, b = known.filter("apart").alias("a"), known.filter("early").alias("b")
+    return (a.join(b, (F.col("a.head") == F.col("b.head")) & (F.col("a.shingle") == F.col("b.shingle"))
+                   & (F.col("a.component") != F.col("b.component"))
+                   & _sizes_agree(F.col("a.n_shingles"), F.col("b.n_shingles"), likeness)
+                   & (~F.col("b.apart") | (F.col("a.early") & (F.col("a.doc_id") < F.col("b.doc_id")))))
+            .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")))
+
+
+def _sizes_agree(a: Column, b: Column, likeness: Likeness) -> Column:
+    """Whether sets of these sizes can be alike enough at all."""
+    return 100 * F.least(a, b) >= likeness.percent * F.greatest(a, b)
+
+
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     likeness: Likeness = Likeness()) -> DataFrame:
     """One row for each row of ``documents``: its ``doc_id``, ``n_shingles`` (the size of its
@@ -183,39 +236,43 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                 .filter(_sets_agree(F.col("a"), F.col("text_a"), F.col("text_b"), likeness))
                 .select("a", "b"))
 
-    def alike(a: Column, b: Column) -> Column:
-        """Whether sets of these sizes can be alike enough at all."""
-        return 100 * F.least(a, b) >= likeness.percent * F.greatest(a, b)
-
     links = materialize(confirmed(
-        members.filter((F.col("doc_id") != F.col("head.doc_id")) & alike(F.col("n_shingles"), F.col("head.n_shingles")))
+        members.filter((F.col("doc_id") != F.col("head.doc_id"))
+                       & _sizes_agree(F.col("n_shingles"), F.col("head.n_shingles"), likeness))
         .select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"))))
     groups = connected_components(links)
 
-    # Members outside the component of their bucket's head meet another member of each bucket,
-    # picked by a hash, so that most of them find their group in linear work.
-    for turn in range(OTHER_HEADS):
-        placed = materialize(_with_component(members.drop("head"), groups, "doc_id", "component"))
-        heads = placed.groupBy("band").agg(F.min_by(F.struct("doc_id", "n_shingles", "component"), F.xxhash64(
-            "band", "doc_id", F.lit(turn))).alias("head"))
-        pairs = placed.join(heads, "band").filter(
-            (F.col("component") != F.col("head.component")) & alike(F.col("n_shingles"), F.col("head.n_shingles")))
-        more = materialize(confirmed(pairs.select(F.least("doc_id", "head.doc_id").alias("a"),
-                                                  F.greatest("doc_id", "head.doc_id").alias("b"))))
-        if more.isEmpty():
-            break
+    # Buckets with several components get another head: of the texts that their members meet in any
+    # bucket, the one that shares most buckets with others. So variants of one text have one head.
+    placed = _with_component(members.select("band", "doc_id", "n_shingles"), groups, "doc_id", "component")
+    mixed = (placed.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("least"),
+                                        F.max("component").alias("most")).filter("least <> most").select("band", "n"))
+    placed = materialize(placed.join(mixed, "band"))
+    met = placed.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    itself = placed.join(met, "doc_id").select("doc_id", F.struct("met", "doc_id", "n_shingles", "component").alias("head"))
+
+    def first_of_buckets(known: DataFrame) -> DataFrame:
+        return placed.select("band", "doc_id").join(known, "doc_id").groupBy("band").agg(F.max("head").alias("head"))
+
+    around = (placed.select("band", "doc_id").join(first_of_buckets(itself.distinct()), "band")
+              .groupBy("doc_id").agg(F.max("head").alias("head")))
+    heads = first_of_buckets(around)
+    headed = materialize(placed.join(heads, "band").select("head", "doc_id", "n_shingles", "component").distinct())
+    more = materialize(confirmed(
+        headed.filter((F.col("component") != F.col("head.component"))
+                      & _sizes_agree(F.col("n_shingles"), F.col("head.n_shingles"), likeness))
+        .select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"))))
+    if not more.isEmpty():
         links = links.union(more)
         groups = connected_components(links)
 
-    # Those that are still apart from the head meet all members of other components.
-    placed = materialize(_with_component(members.select("band", "doc_id", "n_shingles"), groups, "doc_id", "component"))
-    heads = placed.groupBy("band").agg(F.min_by("component", "doc_id").alias("head_component"))
-    apart = placed.join(heads, "band").filter("component <> head_component").select(
-        "band", F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("component").alias("component_a"))
-    pairs = (apart.join(placed, "band").filter((F.col("component") != F.col("component_a"))
-                                               & alike(F.col("n_shingles"), F.col("size_a")))
-             .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")))
-    more = materialize(confirmed(pairs))
+    # Members that are still apart from their head meet those that differ from it in the same way.
+    placed = _with_component(headed.select(F.col("head.doc_id").alias("head"), "doc_id", "n_shingles"),
+                             groups, "doc_id", "component")
+    placed = materialize(_with_component(placed, groups, "head", "head_component").select(
+        "head", "doc_id", "n_shingles", "component", (F.col("component") != F.col("head_component")).alias("apart")))
+    unsettled = placed.join(placed.filter("apart").select("head").distinct(), "head", "left_semi")
+    more = materialize(confirmed(_pairs_by_differences(unsettled, candidates.select("doc_id", "text"), likeness)))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

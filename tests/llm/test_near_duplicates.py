@@ -1,5 +1,8 @@
 import random
 
+from pyspark.sql import functions as F
+
+from ledgerloom.llm import near_duplicates as near_duplicates_module
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.near_duplicates import Likeness, near_duplicates
 
@@ -54,3 +57,31 @@ def test_equals_brute_force(spark):
         assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), want[row.doc_id])
         assert row.kept == (row.component_id == row.doc_id)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_variants_below_the_threshold_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+
+    def changed(words, n):
+        words = list(words)
+        for place in rng.sample(range(len(words)), n):
+            words[place] = word()
+        return words
+
+    base = [word() for _ in range(200)]
+    variants = [changed(base, 13) for _ in range(300)]  # two of them share about two thirds of their word pairs
+    variants += [changed(v, 3) for v in variants[::10]] + [base]
+    sets = [set(zip(v, v[1:])) for v in variants]
+    links = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    assert 30 <= len(links) < 100
+    compared = spark.sparkContext.accumulator(0)
+
+    def count_and_agree(a, b, likeness):
+        return F.udf(lambda x, y: compared.add(1) is None, "boolean")(a, b)
+
+    monkeypatch.setattr(near_duplicates_module, "_sketches_agree", count_and_agree)
+    docs = spark.createDataFrame([(i, " ".join(v)) for i, v in enumerate(variants)], "doc_id bigint, text string")
+    found = near_duplicates(docs, likeness=Likeness(shingle_words=2)).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups_of(links, range(len(variants)))
+    assert compared.value < 20 * len(variants)  # of 54,615 pairs
