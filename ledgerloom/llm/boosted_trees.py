@@ -56,8 +56,16 @@ def fit_trees(features: np.ndarray, labels: np.ndarray, trees: int = 25, depth:
 def fit_trees_on_rows(rows: DataFrame, features: str, label: str, weight: str, trees: int = 25, depth: int = 3,
                       rate: float = 0.3) -> list[Tree]:
     """Like ``fit_trees``, but Spark fits on every row where it lies. ``features`` is an array of
-    doubles, ``label`` is 0 or 1, and a row counts ``weight`` times."""
-    data = rows.select(array_to_vector(features).alias("features"), F.col(label).cast("double").alias("label"),
+    doubles, ``label`` is 0 or 1, and a row counts ``weight`` times.
+
+    A tree may cut between any two neighbouring values that a feature has in all rows, so features should
+    take few values. Each such cut is a yes or no for Spark, which would choose cuts of numbers from a sample.
+    """
+    values = sorted(map(tuple, rows.select(F.posexplode(features)).distinct().collect()))
+    cuts = [(j, (low + high) / 2) for (j, low), (other, high) in zip(values, values[1:]) if j == other] or [(0, 0.0)]
+    above = array_to_vector(F.array(*[(F.get(features, F.lit(j)) > cut).cast("double") for j, cut in cuts]))
+    yes_or_no = {"ml_attr": {"attrs": {"binary": [{"idx": i} for i in range(len(cuts))]}, "num_attrs": len(cuts)}}
+    data = rows.select(above.alias("features", metadata=yes_or_no), F.col(label).cast("double").alias("label"),
                        F.col(weight).cast("double").alias("weight"))
     model = GBTClassifier(weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=rate, checkpointInterval=-1,
                           seed=0).fit(data)
@@ -65,8 +73,10 @@ def fit_trees_on_rows(rows: DataFrame, features: str, label: str, weight: str, t
     def read(node, scale: float) -> Tree:
         if node.getClass().getSimpleName() == "LeafNode":
             return scale * node.prediction()
-        split = node.split()
-        return (split.featureIndex(), split.threshold(), read(node.leftChild(), scale), read(node.rightChild(), scale))
+        low, high = node.leftChild(), node.rightChild()
+        if 0.0 not in list(node.split().leftCategories()):
+            low, high = high, low
+        return (*cuts[node.split().featureIndex()], read(low, scale), read(high, scale))
 
     # The classifier's margin is half of the log-odds.
     return [read(tree._call_java("rootNode"), 2 * share) for tree, share in zip(model.trees, model.treeWeights)]

@@ -41,6 +41,9 @@ PRECISION = 0.99
 # Thresholds are multiples of one part in so many of the log-odds.
 ODDS_STEPS = 100
 
+# Numbers from here on are one to the trees. Phone and card numbers are shorter, signs between digits included.
+LARGEST_FEATURE = 64
+
 _FOUND = "array<struct<value:string,start:int,before:string,after:string>>"
 
 
@@ -113,7 +116,7 @@ def proposal_features(found: Column, kind: str) -> Column:
              found["after"].rlike(r"^[\p{L}_]"), found["before"].rlike(r"\($")]
     numbers = [F.length(digits), F.length(value), F.size(groups), F.array_max(lengths), F.array_min(lengths),
                F.get(lengths, F.lit(0)), F.element_at(lengths, -1)]
-    return F.array(*[c.cast("double") for c in [*flags, *numbers]])
+    return F.array(*[c.cast("double") for c in [*flags, *[F.least(n, F.lit(LARGEST_FEATURE)) for n in numbers]]])
 
 
 def fit_proposal_model(documents: DataFrame, text: str = "text") -> ProposalModel | None:

@@ -92,6 +92,15 @@ def test_trees_on_rows_heed_weights(spark):
     assert (odds > 0).tolist() == [True, False, True]
 
 
+def test_trees_on_rows_can_cut_at_the_rarest_value(spark):
+    # Each of eight features is set in a single row, and only these rows are positive.
+    rare = [([float(i == j) for j in range(8)], 1.0, 5000.0) for i in range(8)]
+    rows = spark.createDataFrame(rare, "x array<double>, y double, w double").union(
+        spark.range(40_000).select(F.array_repeat(F.lit(0.0), 8), F.lit(0.0), F.lit(1.0)))
+    odds = log_odds(fit_trees_on_rows(rows, "x", "y", "w", trees=12), np.array([*[r[0] for r in rare], [0.0] * 8]))
+    assert (odds > 0).tolist() == [True] * 8 + [False]
+
+
 def test_trees_as_sql_equal_numpy(spark):
     rng = np.random.default_rng(0)
     x = rng.integers(0, 9, (400, 3)).astype(float)
