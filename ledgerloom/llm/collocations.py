@@ -34,6 +34,9 @@ DISTINCT_AT_ONCE = 600_000
 TEXTS_AT_ONCE = 500
 BYTES_AT_ONCE = 2_000_000
 
+# Phrases that a task passes on at a time.
+PHRASES_AT_ONCE = 50_000
+
 # Phrases end at . , ; : ! ? and line breaks. The byte FF, which no UTF-8 text holds, stands for such an end.
 _END = b"\xff"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 10 * _END)
@@ -131,7 +134,9 @@ def _frequent_somewhere(texts: DataFrame, size: int, marks: _Marks, mining: Mini
                     known = marks.has(hashes[-2])
                     wanted &= known[:-1] & known[1:]
                 phrases, n = np.unique(hashes[-1][wanted] >> np.uint64(64 - SHARD_BITS), return_counts=True)
-                yield pa.RecordBatch.from_arrays([phrases.astype(np.int64) * mining.shards + shard, n], ["phrase", "n"])
+                found_here = pa.RecordBatch.from_arrays([phrases.astype(np.int64) * mining.shards + shard, n], ["phrase", "n"])
+                for at in range(0, len(n), PHRASES_AT_ONCE):
+                    yield found_here.slice(at, PHRASES_AT_ONCE)
 
     marked = (texts.mapInArrow(mine, "phrase bigint, n bigint").groupBy("phrase")  # of one shard
               .agg(F.sum("n").alias("n")).filter(F.col("n") >= mining.local_support)
@@ -165,8 +170,10 @@ def _exact_counts(texts: DataFrame, marks: _Marks, mining: Mining) -> DataFrame:
                     places = places[np.argsort(keys[places])]
                     starts = np.flatnonzero(np.diff(keys[places], prepend=-1))
                     n = np.diff(starts, append=len(places))
-                    parts = [map(names.__getitem__, words[places[starts] + i].tolist()) for i in range(size)]
-                    yield rows(label, size, list(map(b" ".join, zip(*parts))), n)
+                    for at in range(0, len(n), PHRASES_AT_ONCE):
+                        some = places[starts[at:at + PHRASES_AT_ONCE]]
+                        parts = [map(names.__getitem__, words[some + i].tolist()) for i in range(size)]
+                        yield rows(label, size, list(map(b" ".join, zip(*parts))), n[at:at + PHRASES_AT_ONCE])
 
     return (texts.mapInArrow(count, "label string, size int, phrase binary, n bigint")
             .groupBy("label", "size", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))

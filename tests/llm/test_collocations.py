@@ -1,8 +1,12 @@
 import random
 import re
 from collections import Counter, defaultdict
+from unittest.mock import MagicMock
 
-from ledgerloom.llm.collocations import Mining, collocations, strongest
+import numpy as np
+import pyarrow as pa
+
+from ledgerloom.llm.collocations import MARK_BITS, Mining, _exact_counts, _Marks, collocations, strongest
 
 
 def plain_collocations(rows, support):
@@ -63,3 +67,12 @@ def test_rank_and_empty_table(spark):
     assert strongest(collocations(empty), 5).collect() == []
     texts = spark.createDataFrame([("en", "b c, a c, b c, a c. " * 10)], "lang string, text string")
     assert [(r.rank, r.phrase) for r in strongest(collocations(texts), 1).collect()] == [(1, "a c")]
+
+
+def test_tasks_pass_phrases_on_in_parts(spark):
+    texts = MagicMock()
+    _exact_counts(texts, _Marks(np.full(1 << MARK_BITS - 6, (1 << 64) - 1, np.uint64)), Mining())
+    task = texts.mapInArrow.call_args[0][0]
+    words = pa.RecordBatch.from_pydict({"label": ["en"], "text": [" ".join(map(str, range(120_000)))]})
+    sizes = [len(part) for part in task(iter([words]))]
+    assert max(sizes) <= 50_000 and sum(sizes) == 1 + 120_000 + 119_999 + 119_998
