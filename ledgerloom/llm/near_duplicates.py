@@ -9,7 +9,7 @@ Texts are compared as sets of word shingles. The work runs over ever fewer texts
 3. Buckets that still hold several components get another head, a text nearby that shares most
    buckets with others. If that leaves members apart from it, they are compared by how they
    differ from the head: two texts that are near each other, but not both near the head, differ from it in
-   the same shingles. So only texts that share one of their rarest differences are compared.
+   the same shingles. So only texts that can share enough differences, judged by the rarest they share, are compared.
 
 No step gathers a bucket in one place, and no bucket is capped.
 """
@@ -145,50 +145,51 @@ def _sets_agree(id_a: Column, text_a: Column, text_b: Column, likeness: Likeness
 
 
 def _differences(head: Column, head_text: Column, text: Column, likeness: Likeness) -> Column:
-    """How each text differs from its head: ``shingles`` that only one of both has, and how many of them,
-    counted from the rarest, are ``early``. Any text that is near this one but not near the head
-    shares an early one.
+    """The shingles that only one of a text and its head has."""
 
-    With sets X, Y and the head Z, X and Y are near if they differ in at most k (|X| + |Y|) shingles, where k is
-    (100 - percent) / (100 + percent). X is not near Z, so it differs from Z in more than k (|X| + |Z|). Hence X and Y
-    share more than (q + k (|Z| - |Y|)) / 2 of the q differences between Y and Z.
-    """
-
-    @F.pandas_udf("struct<shingles:array<bigint>,early:int>")
-    def differ(heads: pd.Series, head_texts: pd.Series, texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("array<bigint>")
+    def differ(heads: pd.Series, head_texts: pd.Series, texts: pd.Series) -> pd.Series:
         found, last, theirs = [], None, None
-        near, far = 100 + likeness.percent, 100 - likeness.percent
         for key, x, y in zip(heads, head_texts, texts):
             if theirs is None or key != last:  # one head meets many texts in a row
                 last, theirs = key, shingle_set(x, likeness.shingle_words)
             ours = shingle_set(y, likeness.shingle_words)
-            only = np.setxor1d(ours, theirs, assume_unique=True)
-            shared = (near * len(only) + far * (len(theirs) - len(ours))) // (2 * near) + 1
-            found.append((only.view(np.int64), len(only) - shared + 1))
-        return pd.DataFrame(found, columns=["shingles", "early"])
+            found.append(np.setxor1d(ours, theirs, assume_unique=True).view(np.int64))
+        return pd.Series(found)
 
     return differ(head, head_text, text)
 
 
 def _pairs_by_differences(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Pairs (a, b) that may be near each other, among ``members`` of the same head that lie in different
-    components. ``members`` has head, doc_id, n_shingles, component and apart: whether the component is not the head's."""
-    differing = (members.join(texts.toDF("doc_id", "text"), "doc_id").join(texts.toDF("head", "head_text"), "head")
-                 .withColumn("found", _differences(F.col("head"), F.col("head_text"), F.col("text"), likeness))
-                 .select(*members.columns, (F.col("found.early") - F.size("found.shingles")).alias("early"),
-                         F.explode("found.shingles").alias("shingle")))
-    differing = materialize(differing)
-    # Differences that no other text has can't be shared, but they are the rarest, so they count as early ones.
+    components. ``members`` has head, head_shingles, doc_id, n_shingles, component and apart: whether the component
+    is not the head's.
+
+    With sets X, Y and the head Z, X and Y are near if they differ in at most k (|X| + |Y|) shingles, where k is
+    (100 - percent) / (100 + percent). If X differs from Z in p shingles and Y in q, they then share at least
+    (p - k |X| + q - k |Y|) / 2 of these differences. Counted from the rarest, the first one they share has all others
+    behind it. So texts only meet in a difference that has enough others behind it on both sides.
+    """
+    near, far = 100 + likeness.percent, 100 - likeness.percent
+    differing = materialize(
+        members.join(texts.toDF("doc_id", "text"), "doc_id").join(texts.toDF("head", "head_text"), "head")
+        .withColumn("found", _differences(F.col("head"), F.col("head_text"), F.col("text"), likeness))
+        .select(*members.columns, (near * F.size("found").cast("bigint") - far * F.col("n_shingles")).alias("distance"),
+                F.explode("found").alias("shingle")))
+    # Differences that no other text has can't be shared. They are the rarest, so none of them is behind another.
     common = differing.groupBy("head", "shingle").agg(F.count("*").alias("n")).filter("n > 1")
-    ranked = (differing.join(common, ["head", "shingle"]).groupBy(*members.columns, "early")
+    ranked = (differing.join(common, ["head", "shingle"]).groupBy(*members.columns, "distance")
               .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shingles")))
+    # What is apart from the head has a distance above far * head_shingles, so others need this many to share with it.
     known = materialize(
-        ranked.select(*members.columns, (F.col("early") + F.size("shingles")).alias("early"),
-                      F.posexplode("shingles").alias("place", "shingle"))
-        .select(*members.columns, "shingle.shingle", (F.col("place") < F.col("early")).alias("early")))
+        ranked.select("*", F.posexplode("shingles").alias("place", "difference"))
+        .withColumn("shared", 2 * near * (F.size("shingles") - F.col("place")).cast("bigint"))
+        .select(*members.columns, "distance", "difference.shingle", "shared",
+                (F.col("shared") > F.col("distance") + far * F.col("head_shingles")).alias("early")))
     a, b = known.filter("apart").alias("a"), known.filter("early").alias("b")
     return (a.join(b, (F.col("a.head") == F.col("b.head")) & (F.col("a.shingle") == F.col("b.shingle"))
                    & (F.col("a.component") != F.col("b.component"))
+                   & (F.least("a.shared", "b.shared") >= F.col("a.distance") + F.col("b.distance"))
                    & _sizes_agree(F.col("a.n_shingles"), F.col("b.n_shingles"), likeness)
                    & (~F.col("b.apart") | (F.col("a.early") & (F.col("a.doc_id") < F.col("b.doc_id")))))
             .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")))
@@ -267,10 +268,12 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         groups = connected_components(links)
 
     # Members that are still apart from their head meet those that differ from it in the same way.
-    placed = _with_component(headed.select(F.col("head.doc_id").alias("head"), "doc_id", "n_shingles"),
-                             groups, "doc_id", "component")
+    placed = headed.select(F.col("head.doc_id").alias("head"), F.col("head.n_shingles").alias("head_shingles"),
+                           "doc_id", "n_shingles")
+    placed = _with_component(placed, groups, "doc_id", "component")
     placed = materialize(_with_component(placed, groups, "head", "head_component").select(
-        "head", "doc_id", "n_shingles", "component", (F.col("component") != F.col("head_component")).alias("apart")))
+        "head", "head_shingles", "doc_id", "n_shingles", "component",
+        (F.col("component") != F.col("head_component")).alias("apart")))
     unsettled = placed.join(placed.filter("apart").select("head").distinct(), "head", "left_semi")
     more = materialize(confirmed(_pairs_by_differences(unsettled, candidates.select("doc_id", "text"), likeness)))
     if not more.isEmpty():

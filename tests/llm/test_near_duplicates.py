@@ -85,3 +85,27 @@ def test_variants_below_the_threshold_are_not_all_compared(spark, monkeypatch):
     found = near_duplicates(docs, likeness=Likeness(shingle_words=2)).collect()
     assert {r.doc_id: r.component_id for r in found} == groups_of(links, range(len(variants)))
     assert compared.value < 20 * len(variants)  # of 54,615 pairs
+
+
+def test_variants_with_many_changes_meet_few_others(spark, monkeypatch):
+    rng = random.Random(5)
+    known = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(100)]
+    base = [rng.choice(known) for _ in range(150)]
+    texts = []
+    for i in range(400):  # most are near the base, every fourth is near none, but has its changes in common with many
+        words = list(base)
+        for place in rng.sample(range(len(words)), 21 if i % 4 == 0 else rng.randint(1, 7)):
+            words[place] = rng.choice(known)
+        texts.append(words)
+    sets = [set(zip(t, t[1:])) for t in texts]
+    links = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    compared = spark.sparkContext.accumulator(0)
+
+    def count_and_agree(a, b, likeness):
+        return F.udf(lambda x, y: compared.add(1) is None, "boolean")(a, b)
+
+    monkeypatch.setattr(near_duplicates_module, "_sketches_agree", count_and_agree)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = near_duplicates(docs, likeness=Likeness(shingle_words=2)).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups_of(links, range(len(texts)))
+    assert compared.value < 10 * len(texts)  # of 79,800 pairs
