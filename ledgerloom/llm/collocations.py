@@ -67,9 +67,22 @@ class _Numbers(dict):
         number = self[word] = len(self)
         return number
 
+    def of(self, content: bytes) -> np.ndarray:
+        """The numbers of all words of ``content``, with an end after the last."""
+        words = content.replace(_END, b" \xff ").split()
+        words.append(_END)
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+
+
+def _counted(batches: Iterator[pa.RecordBatch],
+             count: Callable[[_Numbers, str, np.ndarray], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """What ``count`` finds in the texts of each label, given as one array of numbered words, in blocks of bounded
+    size. Nothing of a block is kept while the next one is read."""
+
+    def block() -> Iterator[pa.RecordBatch]:
+        for label in list(found):
+            yield from count(numbers, label, np.concatenate(found.pop(label)))
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Numbers, dict[str, np.ndarray]]]:
-    """The texts of each label as one array of numbered words, in blocks of bounded size."""
     numbers, found, size = _Numbers(), defaultdict(list), 0
     for batch in batches:
         for start in range(0, len(batch), TEXTS_AT_ONCE):
@@ -82,15 +95,13 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Numbers, dict[
                 while at < len(content):  # cut between pieces, so that one long text needs little memory
                     end = content.find(_END, at + BYTES_AT_ONCE)
                     end = len(content) if end < 0 else end
-                    words = content[at:end].replace(_END, b" \xff ").split()
-                    words.append(_END)
-                    found[label].append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+                    words = numbers.of(content[at:end])
+                    found[label].append(words)
                     size, at = size + len(words), end
                     if size > WORDS_AT_ONCE or len(numbers) > DISTINCT_AT_ONCE:
-                        yield numbers, {k: np.concatenate(v) for k, v in found.items()}
-                        numbers, found, size = _Numbers(), defaultdict(list), 0
-    if size:
-        yield numbers, {k: np.concatenate(v) for k, v in found.items()}
+                        yield from block()
+                        numbers, size = _Numbers(), 0
+    yield from block()
 
 
 def _inside(words: np.ndarray, size: int) -> np.ndarray:
@@ -105,20 +116,21 @@ class _Marks:
     def __init__(self, table: np.ndarray):
         self.table = table
 
-    def hashes(self, label: str, numbers: _Numbers, words: np.ndarray, longest: int) -> list[np.ndarray]:
+    def hashes(self, label: str, numbers: _Numbers, words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
         """For 1, 2, ... words, the hash of the phrase that begins at each place."""
         known = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))[words]
         code = np.full(len(words), xxhash.xxh3_64_intdigest(label), np.uint64)
-        out = []
         for i in range(longest):
-            code = (code[:len(words) - i] ^ known[i:]) * np.uint64(0x9E3779B97F4A7C15)
+            code = code[:len(words) - i] ^ known[i:]
+            code *= np.uint64(0x9E3779B97F4A7C15)
             code ^= code >> np.uint64(32)
-            out.append(code)
-        return out
+            yield code
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        bit = hashes >> np.uint64(64 - MARK_BITS)
-        return self.table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
+        bit = (hashes >> np.uint64(64 - MARK_BITS)).astype(np.uint32)
+        marked = self.table.astype("<u8", copy=False).view(np.uint8)[bit >> np.uint32(3)]
+        marked >>= (bit & np.uint32(7)).astype(np.uint8)
+        return marked & np.uint8(1) == 1
 
 
 def _frequent_somewhere(texts: DataFrame, size: int, marks: _Marks, mining: Mining) -> np.ndarray:
@@ -126,17 +138,19 @@ def _frequent_somewhere(texts: DataFrame, size: int, marks: _Marks, mining: Mini
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % mining.shards
-        for numbers, found in _blocks(batches):
-            for label, words in found.items():
-                hashes = marks.hashes(label, numbers, words, size)
-                wanted = _inside(words, size)
-                if size > 1:
-                    known = marks.has(hashes[-2])
+
+        def count(numbers: _Numbers, label: str, words: np.ndarray) -> Iterator[pa.RecordBatch]:
+            wanted = _inside(words, size)
+            for length, hashes in enumerate(marks.hashes(label, numbers, words, size), 1):
+                if length == size - 1:
+                    known = marks.has(hashes)
                     wanted &= known[:-1] & known[1:]
-                phrases, n = np.unique(hashes[-1][wanted] >> np.uint64(64 - SHARD_BITS), return_counts=True)
-                found_here = pa.RecordBatch.from_arrays([phrases.astype(np.int64) * mining.shards + shard, n], ["phrase", "n"])
-                for at in range(0, len(n), PHRASES_AT_ONCE):
-                    yield found_here.slice(at, PHRASES_AT_ONCE)
+            phrases, n = np.unique(hashes[wanted] >> np.uint64(64 - SHARD_BITS), return_counts=True)
+            found_here = pa.RecordBatch.from_arrays([phrases.astype(np.int64) * mining.shards + shard, n], ["phrase", "n"])
+            for at in range(0, len(n), PHRASES_AT_ONCE):
+                yield found_here.slice(at, PHRASES_AT_ONCE)
+
+        return _counted(batches, count)
 
     marked = (texts.mapInArrow(mine, "phrase bigint, n bigint").groupBy("phrase")  # of one shard
               .agg(F.sum("n").alias("n")).filter(F.col("n") >= mining.local_support)
@@ -151,31 +165,28 @@ def _frequent_somewhere(texts: DataFrame, size: int, marks: _Marks, mining: Mini
 def _exact_counts(texts: DataFrame, marks: _Marks, mining: Mining) -> DataFrame:
     """How often each marked phrase occurs, as (label, size, phrase, n). Size 0 counts all words."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(label: str, size: int, phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([label] * len(n), pa.string()), np.full(len(n), size, np.int32),
-                                               pa.array(phrases, pa.binary()), n], ["label", "size", "phrase", "n"])
-
-        for numbers, found in _blocks(batches):
-            names = list(numbers)
-            for label, words in found.items():
-                yield rows(label, 0, [b""], np.array([np.count_nonzero(words)]))
-                keys = np.zeros(len(words), np.int64)
-                for size, hashes in enumerate(marks.hashes(label, numbers, words, mining.longest), 1):
-                    # Equal phrases, and no others, get equal keys, which fit in 63 bits.
-                    keys = keys[:len(hashes)] * len(numbers) + words[size - 1:]
-                    if 3 <= size < mining.longest:
-                        keys = np.unique(keys, return_inverse=True)[1]
-                    places = np.flatnonzero(_inside(words, size) & marks.has(hashes))
-                    places = places[np.argsort(keys[places])]
-                    starts = np.flatnonzero(np.diff(keys[places], prepend=-1))
-                    n = np.diff(starts, append=len(places))
-                    for at in range(0, len(n), PHRASES_AT_ONCE):
-                        some = places[starts[at:at + PHRASES_AT_ONCE]]
-                        parts = [map(names.__getitem__, words[some + i].tolist()) for i in range(size)]
-                        yield rows(label, size, list(map(b" ".join, zip(*parts))), n[at:at + PHRASES_AT_ONCE])
-
-    return (texts.mapInArrow(count, "label string, size int, phrase binary, n bigint")
+    def rows(label: str, size: int, phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([label] * len(n), pa.string()), np.full(len(n), size, np.int32),
+                                           pa.array(phrases, pa.binary()), n], ["label", "size", "phrase", "n"])
+
+    def count(numbers: _Numbers, label: str, words: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield rows(label, 0, [b""], np.array([np.count_nonzero(words)]))
+        names, keys = list(numbers), np.zeros(len(words), np.int64)
+        for size, hashes in enumerate(marks.hashes(label, numbers, words, mining.longest), 1):
+            # Equal phrases, and no others, get equal keys, which fit in 63 bits.
+            keys = keys[:len(hashes)] * len(numbers) + words[size - 1:]
+            if 3 <= size < mining.longest:
+                keys = np.unique(keys, return_inverse=True)[1]
+            places = np.flatnonzero(_inside(words, size) & marks.has(hashes))
+            places = places[np.argsort(keys[places])].astype(np.int32)
+            starts = np.flatnonzero(np.diff(keys[places], prepend=-1))
+            n = np.diff(starts, append=len(places))
+            for at in range(0, len(n), PHRASES_AT_ONCE):
+                some = places[starts[at:at + PHRASES_AT_ONCE]]
+                parts = [map(names.__getitem__, words[some + i].tolist()) for i in range(size)]
+                yield rows(label, size, list(map(b" ".join, zip(*parts))), n[at:at + PHRASES_AT_ONCE])
+
+    return (texts.mapInArrow(lambda batches: _counted(batches, count), "label string, size int, phrase binary, n bigint")
             .groupBy("label", "size", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
             .filter((F.col("size") == 0) | (F.col("n") >= mining.support)))
 

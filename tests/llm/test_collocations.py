@@ -1,11 +1,13 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
 
+from ledgerloom.llm import collocations as collocations_module
 from ledgerloom.llm.collocations import MARK_BITS, Mining, _exact_counts, _Marks, collocations, strongest
 
 
@@ -76,3 +78,24 @@ def test_tasks_pass_phrases_on_in_parts(spark):
     words = pa.RecordBatch.from_pydict({"label": ["en"], "text": [" ".join(map(str, range(120_000)))]})
     sizes = [len(part) for part in task(iter([words]))]
     assert max(sizes) <= 50_000 and sum(sizes) == 1 + 120_000 + 119_999 + 119_998
+
+
+def test_tasks_keep_nothing_of_texts_they_have_counted(spark, monkeypatch):
+    monkeypatch.setattr(collocations_module, "WORDS_AT_ONCE", 100_000)
+    texts = MagicMock()
+    _exact_counts(texts, _Marks(np.zeros(1 << MARK_BITS - 6, np.uint64)), Mining())
+    task = texts.mapInArrow.call_args[0][0]
+    held = []
+
+    def batches():
+        for start in (0, 200_000):
+            held.append(tracemalloc.get_traced_memory()[0])
+            yield pa.RecordBatch.from_pydict({"label": ["en"], "text": [" ".join(map(str, range(start, start + 120_000)))]})
+        held.append(tracemalloc.get_traced_memory()[0])
+
+    tracemalloc.start()
+    try:
+        assert sum(part["n"][0].as_py() for part in task(batches())) == 240_000
+    finally:
+        tracemalloc.stop()
+    assert max(held) - held[0] < 4_000_000  # a block has 120,000 distinct words, which take over 10 MB
